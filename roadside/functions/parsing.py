@@ -52,8 +52,8 @@ def parse_date(c: Column | str) -> tuple[Column, Column]:
     """(date, broken) for a yyyy-MM-dd or M/d/yyyy text."""
     t = strip_space(c)
     value = (
-        F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(US_DATE), F.try_to_date(t, F.lit("M/d/yyyy")))
+        F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy"))
     )
     present = ~is_missing(c)
     return F.when(present, value), present & value.isNull()

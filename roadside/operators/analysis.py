@@ -492,3 +492,11 @@ SELECT stop_duration, first_id, CAST(row_number() OVER (ORDER BY first_id) AS IN
 FROM (SELECT stop_duration, min(id) AS first_id FROM stops WHERE stop_duration IS NOT NULL
       GROUP BY stop_duration) ORDER BY choice_order"""
 
+
+
+# Both layouts as one table, and the same with year and month of stop_date.
+MERGED_STOPS_SQL = STOPS_CTE + "SELECT * FROM stops"
+STOPS_BY_MONTH_SQL = STOPS_CTE + (
+    "SELECT *, CAST(year(stop_date) AS INTEGER) AS stop_year, "
+    "CAST(month(stop_date) AS INTEGER) AS stop_month FROM stops"
+)

@@ -19,7 +19,7 @@ CHUNK_SPAN = 100_000
 def assign_ids(
     df: DataFrame,
     order_by: list[str],
-    start: int | F.Column,
+    start: int,
     id_col: str = "id",
     chunk_span: int = CHUNK_SPAN,
 ) -> DataFrame:
@@ -27,8 +27,6 @@ def assign_ids(
 
     The last order column must be integral. Rows equal in all order columns
     must be interchangeable (exact copies), so that ids are repeatable.
-    `start` may be a literal or a one-row aggregate Column expression such
-    as a scalar sub-result joined in by the caller.
     """
     *lead, last = order_by
     chunk_cols = lead + ["_chunk"]
@@ -40,9 +38,8 @@ def assign_ids(
     ).drop("_chunk_rows")
     in_chunk = Window.partitionBy(*chunk_cols).orderBy(last)
     numbered = keyed.withColumn("_rn", F.row_number().over(in_chunk))
-    start_col = start if isinstance(start, F.Column) else F.lit(start)
     return (
         numbered.join(offsets, chunk_cols)
-        .withColumn(id_col, (start_col + F.col("_offset") + F.col("_rn")).cast("bigint") - 1)
+        .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint") - 1)
         .drop("_chunk", "_offset", "_rn")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadside.functions import count_true
 from roadside.functions.parsing import FIELD_RULES, is_missing, present_text
-from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_TYPES
+from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, STOP_TYPES
 
 DELIVERY = ["file_name", "received_at"]
 FILL_VALUES = {"search_type": "unknown"}
@@ -157,3 +157,144 @@ def earliest_versions(landed: DataFrame) -> DataFrame:
         F.min_by(F.struct(*fields), "received_at").alias("v")
     )
     return first.select("file_name", "line_number", *[F.col(f"v.{c}").alias(c) for c in fields])
+
+
+# ------------------------------------------------------------ reference SQL
+# The parsing rules restated in DuckDB SQL. DuckDB's regex classes are ASCII,
+# so Unicode white space is listed explicitly.
+_WS = r"\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}"
+
+
+def _trim_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR {_trim_sql(c)} IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None'))"
+
+
+def _date_sql(c: str) -> str:
+    t = _trim_sql(c)
+    iso = (f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN "
+           f"[CAST(split_part({t}, '-', 1) AS INTEGER), CAST(split_part({t}, '-', 2) AS INTEGER), "
+           f"CAST(split_part({t}, '-', 3) AS INTEGER)] "
+           f"WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN "
+           f"[CAST(split_part({t}, '/', 3) AS INTEGER), CAST(split_part({t}, '/', 1) AS INTEGER), "
+           f"CAST(split_part({t}, '/', 2) AS INTEGER)] END")
+    return (f"(SELECT CASE WHEN ymd IS NOT NULL AND ymd[2] BETWEEN 1 AND 12 AND ymd[3] >= 1 "
+            f"AND ymd[1] >= 1 "
+            f"AND ymd[3] <= day(last_day(make_date(ymd[1], ymd[2], 1))) "
+            f"THEN make_date(ymd[1], ymd[2], ymd[3]) END FROM (SELECT {iso} AS ymd))")
+
+
+def _time_sql(c: str) -> str:
+    t = _trim_sql(c)
+    h = f"TRY_CAST(regexp_extract({t}, '^(\\d{{1,2}}):(\\d{{2}})(:(\\d{{2}}))?$', 1) AS INTEGER)"
+    m = f"TRY_CAST(regexp_extract({t}, '^(\\d{{1,2}}):(\\d{{2}})(:(\\d{{2}}))?$', 2) AS INTEGER)"
+    s = f"coalesce(TRY_CAST(nullif(regexp_extract({t}, '^(\\d{{1,2}}):(\\d{{2}})(:(\\d{{2}}))?$', 4), '') AS INTEGER), 0)"
+    ok = f"(regexp_full_match({t}, '\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?') AND {h} <= 23 AND {m} <= 59 AND {s} <= 59)"
+    return f"(CASE WHEN {ok} THEN make_timestamp(1970, 1, 1, {h}, {m}, {s}) END)", ok
+
+
+def _int_sql(c: str) -> str:
+    t = _trim_sql(c)
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?\\d+(\\.0)?') THEN "
+            f"TRY_CAST(regexp_extract({t}, '^([+-]?\\d+)', 1) AS INTEGER) END)")
+
+
+def _flag_sql(c: str) -> str:
+    t = f"lower({_trim_sql(c)})"
+    return f"(CASE WHEN {t} IN ('true', '1') THEN true WHEN {t} IN ('false', '0') THEN false END)"
+
+
+def _typed_sql() -> tuple[list[str], list[str]]:
+    typed, bad = [], []
+    for n in CSV_FIELDS:
+        miss = _missing_sql(n)
+        if n == "stop_date":
+            v = _date_sql(n)
+            broken = f"(NOT {miss} AND {v} IS NULL)"
+        elif n == "stop_time":
+            v, ok = _time_sql(n)
+            broken = f"(NOT {miss} AND NOT coalesce({ok}, false))"
+        elif n in ("driver_age_raw", "driver_age"):
+            v = _int_sql(n)
+            broken = f"(NOT {miss} AND {v} IS NULL)"
+        elif n in ("search_conducted", "is_arrested", "drugs_related_stop"):
+            v = _flag_sql(n)
+            broken = f"(NOT {miss} AND {v} IS NULL)"
+        else:
+            v = n
+            broken = None
+        typed.append(f"CASE WHEN {miss} THEN NULL ELSE {v} END AS {n}")
+        if broken:
+            bad.append(f"{broken} AS bad_{n}")
+    return typed, bad
+
+
+_TYPED, _BAD = _typed_sql()
+RULE_FIELDS = list(FIELD_RULES)
+
+# Landed rows parsed: typed fields, raw texts, one bad_<field> flag per rule.
+PARSED_CTE = (
+    "WITH parsed AS (SELECT file_name, line_number, received_at, "
+    + ", ".join(_TYPED)
+    + ", "
+    + ", ".join(_BAD)
+    + ", "
+    + ", ".join(f"{n} AS raw_{n}" for n in CSV_FIELDS)
+    + " FROM stop_csv_drops),\n"
+    + "checked AS (SELECT *, ("
+    + " OR ".join(f"bad_{n}" for n in RULE_FIELDS)
+    + ") AS rejected FROM parsed)\n"
+)
+
+_FILLED = ", ".join(
+    "coalesce(search_type, 'unknown') AS search_type" if n == "search_type" else n
+    for n in CSV_FIELDS
+)
+
+QUARANTINE_INVALID_STOP_ROWS_SQL = PARSED_CTE + " UNION ".join(
+    f"SELECT file_name, line_number, received_at, '{n}' AS column_name, raw_{n} AS raw_value "
+    f"FROM checked WHERE bad_{n}"
+    for n in RULE_FIELDS
+)
+
+PROFILE_STOP_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{n}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE NOT {_missing_sql(n)}) AS present, "
+    f"count(*) FILTER (WHERE {_missing_sql(n)}) AS missing_before, "
+    + ("CAST(0 AS BIGINT)" if n == "search_type" else f"count(*) FILTER (WHERE {_missing_sql(n)})")
+    + " AS missing_after FROM stop_csv_drops"
+    for i, n in enumerate(CSV_FIELDS, start=1)
+)
+
+CSV_DELIVERY_AUDIT_SQL = PARSED_CTE + """,
+d AS (SELECT file_name, received_at, count(*) AS row_count, count(DISTINCT line_number) AS distinct_lines,
+             count(*) FILTER (WHERE rejected) AS rejected_rows,
+             min(line_number) AS first_line, max(line_number) AS last_line
+      FROM checked GROUP BY file_name, received_at),
+w AS (SELECT file_name, received_at, count(*) AS whole
+      FROM (SELECT DISTINCT * FROM stop_csv_drops) GROUP BY file_name, received_at)
+SELECT d.file_name, d.received_at, row_count, distinct_lines, row_count - w.whole AS repeated_rows,
+       rejected_rows, first_line, last_line,
+       d.received_at > min(d.received_at) OVER (PARTITION BY d.file_name) AS redelivery
+FROM d JOIN w USING (file_name, received_at)"""
+
+LATE_CSV_ROWS_BY_FILE_SQL = PARSED_CTE + """
+SELECT file_name, received_at, count(stop_date) AS dated_rows,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) - stop_date > 7) AS late_rows,
+       CAST(max(CAST(received_at AS DATE) - stop_date) AS INTEGER) AS max_lag_days
+FROM parsed GROUP BY file_name, received_at"""
+
+LOAD_STOP_CSV_SQL = PARSED_CTE + f""",
+m AS (SELECT max(id) AS m FROM (SELECT id FROM stop_log UNION ALL SELECT id FROM stop_log_v1))
+SELECT (SELECT m FROM m) + row_number() OVER (ORDER BY received_at, file_name, line_number) AS id,
+       {', '.join(STOP_COLUMN_NAMES[1:]).replace('search_type', "coalesce(search_type, 'unknown') AS search_type")}
+FROM checked WHERE NOT rejected"""
+
+UPSERT_REDELIVERED_STOPS_SQL = PARSED_CTE + f""",
+latest AS (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY received_at DESC) AS rn
+           FROM checked)
+SELECT file_name, line_number, received_at, {_FILLED}
+FROM latest WHERE rn = 1 AND NOT rejected"""
