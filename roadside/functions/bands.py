@@ -56,3 +56,16 @@ def event_time(day: Column | str, ts: Column | str) -> Column:
     NULL when either part is NULL.
     """
     return F.to_timestamp_ntz(_col(day)) + time_since_midnight(ts)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp_ntz, with no time-zone step."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        days * 86_400_000_000
+        + F.hour(t).cast("long") * 3_600_000_000
+        + F.minute(t).cast("long") * 60_000_000
+        + (seconds * 1_000_000).cast("long")
+    )
