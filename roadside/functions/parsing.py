@@ -11,7 +11,7 @@ tokens is NULL. Typed fields must follow their rule:
 * flags: true or false in any case, or 1 or 0.
 
 Surrounding white space is ignored. Other text stays unchanged. Each rule
-returns a (value, broken) pair of Columns; broken is true only for a present
+gives a (value, broken) pair of Columns; broken is true only for a present
 value that does not follow the rule, never for a missing one.
 """
 
@@ -37,10 +37,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_missing_trimmed(t: Column) -> Column:
+    """True when an already trimmed text is NULL or a missing token."""
+    return t.isNull() | t.isin(MISSING_TOKENS)
+
+
 def is_missing(c: Column | str) -> Column:
     """True when NULL or a missing token after trimming white space."""
-    text = _col(c)
-    return text.isNull() | strip_space(text).isin(MISSING_TOKENS)
+    return is_missing_trimmed(strip_space(_col(c)))
 
 
 def present_text(c: Column | str) -> Column:
@@ -48,24 +52,26 @@ def present_text(c: Column | str) -> Column:
     return F.when(~is_missing(c), _col(c))
 
 
-def parse_date(c: Column | str) -> tuple[Column, Column]:
+# Each rule below takes a field's text already trimmed of white space and
+# known to be present (not missing), and returns (value, broken). A rule runs
+# one regular-expression test and cheap string steps, so a field costs one
+# trim and one match.
+
+
+def date_rule(t: Column) -> tuple[Column, Column]:
     """(date, broken) for a yyyy-MM-dd or M/d/yyyy text."""
-    t = strip_space(c)
-    value = (
-        F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy"))
+    value = F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")).when(
+        t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy")
     )
-    present = ~is_missing(c)
-    return F.when(present, value), present & value.isNull()
+    return value, value.isNull()
 
 
-def parse_time(c: Column | str) -> tuple[Column, Column]:
+def time_rule(t: Column) -> tuple[Column, Column]:
     """(timestamp_ntz on 1970-01-01, broken) for an H:mm:ss or H:mm text."""
-    t = strip_space(c)
-    hour = F.regexp_extract(t, CLOCK_TIME, 1).try_cast("int")
-    minute = F.regexp_extract(t, CLOCK_TIME, 2).try_cast("int")
-    sec_text = F.regexp_extract(t, CLOCK_TIME, 3)
-    second = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.try_cast("int"))
+    parts = F.split(t, ":")
+    hour = F.get(parts, 0).try_cast("int")
+    minute = F.get(parts, 1).try_cast("int")
+    second = F.when(F.size(parts) == 3, F.get(parts, 2).try_cast("int")).otherwise(F.lit(0))
     valid = (
         t.rlike(CLOCK_TIME)
         & hour.between(0, 23)
@@ -78,36 +84,46 @@ def parse_time(c: Column | str) -> tuple[Column, Column]:
             F.lit(1970), F.lit(1), F.lit(1), hour, minute, second.cast("decimal(8,6)")
         ),
     )
-    present = ~is_missing(c)
-    return F.when(present, value), present & ~F.coalesce(valid, F.lit(False))
+    return value, ~F.coalesce(valid, F.lit(False))
 
 
-def parse_int(c: Column | str) -> tuple[Column, Column]:
+def int_rule(t: Column) -> tuple[Column, Column]:
     """(int, broken) for an integer text, optionally written with '.0'."""
-    t = strip_space(c)
-    digits = F.regexp_extract(t, WHOLE_NUMBER, 1)
-    value = F.when(t.rlike(WHOLE_NUMBER), digits.try_cast("int"))
-    present = ~is_missing(c)
-    return F.when(present, value), present & value.isNull()
+    value = F.when(t.rlike(WHOLE_NUMBER), F.split(t, r"\.")[0].try_cast("int"))
+    return value, value.isNull()
 
 
-def parse_flag(c: Column | str) -> tuple[Column, Column]:
+def flag_rule(t: Column) -> tuple[Column, Column]:
     """(boolean, broken) for true/false in any case or 1/0."""
-    t = F.lower(strip_space(c))
-    value = F.when(t.isin(TRUE_TEXTS), F.lit(True)).when(
-        t.isin(FALSE_TEXTS), F.lit(False)
-    )
-    present = ~is_missing(c)
-    return F.when(present, value), present & value.isNull()
+    low = F.lower(t)
+    value = F.when(low.isin(TRUE_TEXTS), F.lit(True)).when(low.isin(FALSE_TEXTS), F.lit(False))
+    return value, value.isNull()
+
+
+def _on_text(rule):
+    """Apply a trimmed-text rule to a raw column: missing is NULL, never broken."""
+
+    def apply(c: Column | str) -> tuple[Column, Column]:
+        t = strip_space(_col(c))
+        value, broken = rule(t)
+        present = ~is_missing_trimmed(t)
+        return F.when(present, value), present & broken
+
+    return apply
+
 
+parse_date = _on_text(date_rule)
+parse_time = _on_text(time_rule)
+parse_int = _on_text(int_rule)
+parse_flag = _on_text(flag_rule)
 
 # Which rule each CSV field follows; fields not listed are plain text.
 FIELD_RULES = {
-    "stop_date": parse_date,
-    "stop_time": parse_time,
-    "driver_age_raw": parse_int,
-    "driver_age": parse_int,
-    "search_conducted": parse_flag,
-    "is_arrested": parse_flag,
-    "drugs_related_stop": parse_flag,
+    "stop_date": date_rule,
+    "stop_time": time_rule,
+    "driver_age_raw": int_rule,
+    "driver_age": int_rule,
+    "search_conducted": flag_rule,
+    "is_arrested": flag_rule,
+    "drugs_related_stop": flag_rule,
 }

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 # Java regex class for Unicode white space (includes the no-break space).
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A leading number: optional sign, digits with optional fraction, optional exponent.
 LEADING_NUMBER = r"^" + WHITE_SPACE + r"*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
@@ -18,9 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Trim Unicode white space from both ends (Spark's trim only drops ' ')."""
-    return F.regexp_replace(
-        _col(c), "^" + WHITE_SPACE + "+|" + WHITE_SPACE + "+$", ""
-    )
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def _blank_to_null(c: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.functions import count_true
-from roadside.functions.parsing import FIELD_RULES, is_missing, present_text
+from roadside.functions.parsing import FIELD_RULES, is_missing, is_missing_trimmed
+from roadside.functions.text import strip_space
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, STOP_TYPES
 
 DELIVERY = ["file_name", "received_at"]
@@ -23,20 +24,35 @@ def parse_landed(landed: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed fields plus `rejected_fields`, the names of fields that break a rule.
 
     Extra columns (landing keys) are kept. With keep_text the raw field texts
-    are kept as `raw_<field>`.
+    are kept as `raw_<field>`. Work is staged so each field is trimmed once
+    and matched once: trimmed texts, then missing flags and rule results,
+    then values and the list of broken fields.
     """
     extra = [c for c in landed.columns if c not in CSV_FIELDS]
+    trimmed = landed.select(
+        *extra,
+        *[F.col(n).alias(f"raw_{n}") for n in CSV_FIELDS],
+        *[strip_space(n).alias(f"_t_{n}") for n in CSV_FIELDS],
+    )
+    staged = []
+    for n in CSV_FIELDS:
+        t = F.col(f"_t_{n}")
+        staged.append(is_missing_trimmed(t).alias(f"_m_{n}"))
+        rule = FIELD_RULES.get(n)
+        if rule is not None:
+            value, bad = rule(t)
+            staged += [value.cast(STOP_TYPES[n]).alias(f"_v_{n}"), bad.alias(f"_b_{n}")]
+    checked = trimmed.select(*extra, *[f"raw_{n}" for n in CSV_FIELDS], *staged)
     typed, broken = [], []
-    for name in CSV_FIELDS:
-        rule = FIELD_RULES.get(name)
-        if rule is None:
-            typed.append(present_text(name).alias(name))
+    for n in CSV_FIELDS:
+        missing = F.col(f"_m_{n}")
+        if n in FIELD_RULES:
+            typed.append(F.when(~missing, F.col(f"_v_{n}")).alias(n))
+            broken.append(F.when(~missing & F.col(f"_b_{n}"), F.lit(n)))
         else:
-            value, bad = rule(name)
-            typed.append(value.cast(STOP_TYPES[name]).alias(name))
-            broken.append(F.when(bad, F.lit(name)))
-    raw = [F.col(n).alias(f"raw_{n}") for n in CSV_FIELDS] if keep_text else []
-    return landed.select(
+            typed.append(F.when(~missing, F.col(f"raw_{n}")).alias(n))
+    raw = [f"raw_{n}" for n in CSV_FIELDS] if keep_text else []
+    return checked.select(
         *extra, *typed, *raw, F.array_compact(F.array(*broken)).alias("rejected_fields")
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadside.schema import STOP_COLUMNS
+from roadside.session import shared_root
 
 CURRENT_TABLE = "stop_log"
 LEGACY_TABLE = "stop_log_v1"
@@ -68,9 +69,26 @@ def load_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    Parsing landed text is CPU-bound. A large landing folder already scans
+    as many splits and is left alone. A few small files would be parsed by a
+    handful of tasks, and a plain repartition does not help when a filter on
+    parsed values is pushed below it, so the small input is redistributed
+    and materialized with a reliable checkpoint in the shared folder (which
+    also survives executor loss). The copy is at most cores x split size.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    shared_root(df.sparkSession)
+    return df.repartition(cores).checkpoint(eager=True)
+
+
 def load_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV rows, every field as text, with their landing keys."""
-    return read_table(spark, tables_dir, LANDED_TABLE)
+    return spread_small_input(read_table(spark, tables_dir, LANDED_TABLE))
 
 
 def load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
