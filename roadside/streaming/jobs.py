@@ -16,7 +16,7 @@ from roadside.operators.ids import assign_ids
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, csv_text_schema, stop_schema
 from roadside.session import fresh_path
 from roadside.sources import files
-from roadside.sources.stops import LANDED_TABLE, load_stops
+from roadside.sources.stops import LANDED_TABLE, load_stops, spread_small_input
 from roadside.sources.tables import max_id
 from roadside.streaming import sinks
 
@@ -196,7 +196,7 @@ def stream_dedupe_csv_rows(
     schema = csv_text_schema(with_landing=True)
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
-        first = L.earliest_versions(batch).select(*LANDING_KEYS, *CSV_FIELDS)
+        first = L.earliest_versions(spread_small_input(batch)).select(*LANDING_KEYS, *CSV_FIELDS)
         seen = sinks.read_batches(spark, result, schema, before=batch_id).select("file_name", "line_number")
         sinks.write_batch(first.join(seen, ["file_name", "line_number"], "left_anti"), result, batch_id)
 
@@ -233,7 +233,7 @@ def stream_load_stop_csv(
         earlier = sinks.read_batches(spark, offsets, offset_schema, before=batch_id)
         row = earlier.agg(F.max(F.col("first_id") + F.col("row_count"))).first()
         start = row[0] if row and row[0] is not None else first_id
-        parsed = L.parse_landed(batch, keep_text=True).persist()
+        parsed = L.parse_landed(spread_small_input(batch), keep_text=True).persist()
         try:
             accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
             numbered = assign_ids(accepted, ["received_at", "file_name", "line_number"], start)
@@ -261,11 +261,10 @@ def repeat_alerts(events: DataFrame) -> DataFrame:
     so a bucket sees all rows within 24 hours before any of its own rows and
     no task holds more than two days of one plate.
     """
-    micros = epoch_micros("event_time")
     keyed = events.select("vehicle", "event_time", F.to_date("event_time").alias("day"))
     own = keyed.withColumn("_own", F.lit(True))
     context = keyed.withColumn("day", F.date_add("day", 1)).withColumn("_own", F.lit(False))
-    both = own.unionByName(context).withColumn("_t", micros)
+    both = own.unionByName(context).withColumn("_t", epoch_micros("event_time"))
     w = (
         Window.partitionBy("vehicle", "day")
         .orderBy("_t")
@@ -273,7 +272,7 @@ def repeat_alerts(events: DataFrame) -> DataFrame:
     )
     counted = both.withColumn("stops_in_24h", F.count(F.lit(1)).over(w))
     return counted.filter(F.col("_own") & (F.col("stops_in_24h") >= ALERT_MIN_STOPS)).select(
-        "vehicle", "event_time", "stops_in_24h", "day"
+        "vehicle", "event_time", "stops_in_24h"
     )
 
 
@@ -282,39 +281,48 @@ def stream_repeat_vehicle_alerts(
 ) -> DataFrame:
     """Alerts for plates stopped three times or more within 24 hours.
 
-    Each batch's events are stored by (day, batch). Alerts are recomputed
-    only for the days a batch can change (its rows' days and the days
-    after), from the stored events of those days and the day before, and
-    those days' alert partitions are replaced.
+    Each batch's events are stored by (month, batch). A new stop can change
+    the counts of stops up to 24 hours after it, so alerts are recomputed for
+    the months a batch touches (and the next month when a stop falls on a
+    month's last day), from the stored events of those months and the month
+    before, and those months' alert partitions are replaced. Counts only grow
+    as stops arrive, so a replaced month loses no alert.
     """
     base = output_dir or fresh_path(spark, "stream_repeat_vehicle_alerts")
     events_dir, alerts_dir, checkpoint = f"{base}/events", f"{base}/alerts", f"{base}/_checkpoint"
-    event_schema = "vehicle string, event_time timestamp_ntz, day date, batch long"
+    event_schema = "vehicle string, event_time timestamp_ntz, month date, batch long"
+    alert_schema = "vehicle string, event_time timestamp_ntz, stops_in_24h long, month date"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _with_event_time(_accepted(batch)).select(
+        rows = _with_event_time(_accepted(spread_small_input(batch))).select(
             canonical_plate("vehicle_number").alias("vehicle"), "event_time"
         ).filter(F.col("vehicle").isNotNull())
-        staged = rows.withColumn("day", F.to_date("event_time")).withColumn("batch", F.lit(batch_id))
+        staged = rows.withColumn("month", F.trunc("event_time", "month")).withColumn(
+            "batch", F.lit(batch_id)
+        )
         (
-            staged.write.mode("overwrite")
+            staged.repartition("month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch")
+            .partitionBy("month", "batch")
             .parquet(events_dir)
         )
-        touched = staged.select("day").distinct()
-        affected = touched.unionByName(touched.select(F.date_add("day", 1).alias("day"))).distinct()
-        needed = affected.unionByName(affected.select(F.date_sub("day", 1).alias("day"))).distinct()
+        reach = staged.select(
+            "month", F.trunc(F.date_add(F.to_date("event_time"), 1), "month").alias("next")
+        )
+        affected = reach.select("month").unionByName(reach.select(F.col("next").alias("month"))).distinct()
+        needed = affected.unionByName(affected.select(F.add_months("month", -1).alias("month"))).distinct()
         events = spark.read.schema(event_schema).parquet(events_dir).join(
-            F.broadcast(needed), "day", "left_semi"
+            F.broadcast(needed), "month", "left_semi"
+        )
+        alerts = repeat_alerts(events).withColumn("month", F.trunc("event_time", "month")).join(
+            F.broadcast(affected), "month", "left_semi"
         )
-        # Counts only grow as stops arrive, so an affected day's new alerts
-        # are a superset of its old ones and replacing the day loses nothing.
-        alerts = repeat_alerts(events).join(F.broadcast(affected), "day", "left_semi")
         (
-            alerts.write.mode("overwrite")
+            alerts.repartition("month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
+            .partitionBy("month")
             .parquet(alerts_dir)
         )
 
@@ -322,20 +330,9 @@ def stream_repeat_vehicle_alerts(
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     if not files.exists(spark, alerts_dir):
         return spark.createDataFrame([], "vehicle string, event_time timestamp_ntz, stops_in_24h long")
-    return spark.read.schema("vehicle string, event_time timestamp_ntz, stops_in_24h long, day date").parquet(
-        alerts_dir
-    ).select("vehicle", "event_time", "stops_in_24h")
-
-
-__all__ = [
-    "stream_country_violation_counts",
-    "stream_dedupe_csv_rows",
-    "stream_headline_metrics",
-    "stream_hourly_stop_counts",
-    "stream_load_stop_csv",
-    "stream_repeat_vehicle_alerts",
-    "stream_vehicle_stop_sessions",
-]
+    return spark.read.schema(alert_schema).parquet(alerts_dir).select(
+        "vehicle", "event_time", "stops_in_24h"
+    )
 
 
 # ------------------------------------------------------------ reference SQL
