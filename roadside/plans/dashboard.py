@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,28 +122,38 @@ def run_sql_on_stops(
 
 
 def dashboard_reports(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Refresh the dashboard: write the headline figures and every report.
 
     Each result is written as its own Parquet table under `output_dir`
     (a fresh folder under the shared work folder by default), replacing
-    earlier content. Returns one row per written table: its name, its
-    path and its row count, read back from the written files.
+    earlier content. The writes are independent jobs, submitted from a few
+    threads so Spark runs them side by side. Returns one row per written
+    table: its name, its path and its row count, read from the written files.
     """
     out = output_dir or fresh_path(spark, "dashboard")
     stops = load_stops(spark, tables_dir)
     results = {"headline_metrics": R.headline_metrics(stops)}
     results.update({name: f(stops) for name, f in R.REPORTS.items()})
-    written = []
-    for name, df in results.items():
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
         path = f"{out}/{name}"
         df.coalesce(1).write.mode("overwrite").parquet(path)
-        written.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
-        )
+        return path
+
+    with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+        paths = dict(zip(results, pool.map(write, results.items())))
+    written = [
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
+        for name, path in paths.items()
+    ]
     summary = written[0]
     for df in written[1:]:
         summary = summary.unionByName(df)
