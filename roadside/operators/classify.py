@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
@@ -76,9 +77,9 @@ def _features(joined: DataFrame) -> DataFrame:
 
 
 def _pipeline(label: str, labels: list[str]) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"_{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     assembler = VectorAssembler(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL] + NUMERIC,
         outputCol="_features",
@@ -88,7 +89,7 @@ def _pipeline(label: str, labels: list[str]) -> Pipeline:
         featuresCol="_features",
         labelCol="_label",
         predictionCol="_prediction",
-        maxDepth=8,
+        maxDepth=6,
         maxBins=256,
         minInstancesPerNode=50,
         minInfoGain=1e-4,
@@ -96,47 +97,53 @@ def _pipeline(label: str, labels: list[str]) -> Pipeline:
     )
     back = IndexToString(inputCol="_prediction", outputCol="_predicted", labels=labels)
     keep = SQLTransformer(statement="SELECT * FROM __THIS__")
-    return Pipeline(stages=[*indexers, assembler, tree, back, keep])
-
-
-def _accuracy(df: DataFrame, label: str, predicted: F.Column) -> tuple[int, int]:
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == predicted).alias("ok")
-    ).first()
-    return int(row["n"]), int(row["ok"] or 0)
+    return Pipeline(stages=[indexer, assembler, tree, back, keep])
 
 
 def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
-    """Fit a tree for `label` on training ids; keep it only if it beats the prior."""
+    """Fit a tree for `label` on training ids; keep it only if it beats the prior.
+
+    The feature rows are persisted (memory, spilling to disk) while the
+    indexers, the tree and the scoring pass reuse them, and released after.
+    """
     plates = plate_counts(stops)
     examples = _features(
-        stops.filter(F.col(label).isNotNull()).withColumn("_plate", canonical_plate("vehicle_number")).join(
-            plates, "_plate", "left"
+        stops.filter(F.col(label).isNotNull())
+        .withColumn("_plate", canonical_plate("vehicle_number"))
+        .join(plates, "_plate", "left")
+        .withColumn("_bucket", F.col("id") % TEST_EVERY)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = examples.filter(~F.col("_bucket").isin(0, VALIDATION_REMAINDER))
+        label_index = StringIndexer(inputCol=label, outputCol="_label").fit(train)
+        labels = list(label_index.labels)
+        majority = (
+            train.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label)).first()[0]
         )
-    )
-    bucket = F.col("id") % TEST_EVERY
-    train = examples.filter((bucket != 0) & (bucket != VALIDATION_REMAINDER))
-    valid = examples.filter(bucket == VALIDATION_REMAINDER)
-    test = examples.filter(bucket == 0)
-    label_index = StringIndexer(inputCol=label, outputCol="_label").fit(train)
-    labels = list(label_index.labels)
-    counts = train.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label))
-    majority = counts.first()[0]
-    model = _pipeline(label, labels).fit(label_index.transform(train))
-    n_v, tree_ok_v = _accuracy(model.transform(valid), label, F.col("_predicted"))
-    _, prior_ok_v = _accuracy(valid, label, F.lit(majority))
-    chosen = model if tree_ok_v >= prior_ok_v else None
-    n_t, prior_ok_t = _accuracy(test, label, F.lit(majority))
-    if chosen is None:
-        ok_t = prior_ok_t
-    else:
-        _, ok_t = _accuracy(chosen.transform(test), label, F.col("_predicted"))
+        model = _pipeline(label, labels).fit(label_index.transform(train))
+        held_out = model.transform(examples.filter(F.col("_bucket").isin(0, VALIDATION_REMAINDER)))
+        valid = F.col("_bucket") == VALIDATION_REMAINDER
+        test = F.col("_bucket") == 0
+        tree_ok = F.col(label) == F.col("_predicted")
+        prior_ok = F.col(label) == F.lit(majority)
+        r = held_out.agg(
+            F.count_if(valid & tree_ok).alias("tree_valid"),
+            F.count_if(valid & prior_ok).alias("prior_valid"),
+            F.count_if(test).alias("n_test"),
+            F.count_if(test & tree_ok).alias("tree_test"),
+            F.count_if(test & prior_ok).alias("prior_test"),
+        ).first()
+    finally:
+        examples.unpersist()
+    use_tree = r["tree_valid"] >= r["prior_valid"]
+    n_t = int(r["n_test"])
+    ok_t = r["tree_test"] if use_tree else r["prior_test"]
     return TrainedPredictor(
         label=label,
-        model=chosen,
+        model=model if use_tree else None,
         majority=majority,
         test_accuracy=ok_t / n_t if n_t else 0.0,
-        baseline_accuracy=prior_ok_t / n_t if n_t else 0.0,
+        baseline_accuracy=r["prior_test"] / n_t if n_t else 0.0,
         test_rows=n_t,
     )
 
