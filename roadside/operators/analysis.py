@@ -444,19 +444,21 @@ SELECT country_key, raw_value, count(*) AS occurrences FROM keyed
 WHERE country_key IS NOT NULL AND country_key <> '' GROUP BY 1, 2"""
 
 
-def profile_stop_table(stops: DataFrame) -> DataFrame:
-    """Per column: position, type name, rows, non-NULL and NULL counts.
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column of any frame: position, type name, rows, non-NULL and NULL counts.
 
     One aggregation computes every count; a stack turns it into rows.
     """
-    counts = stops.agg(
-        _n().alias("_rows"), *[F.count(F.col(c)).alias(f"_nn_{c}") for c in STOP_COLUMN_NAMES]
+    fields = df.schema.fields
+    counts = df.agg(
+        _n().alias("_rows"),
+        *[F.count(F.col(f"`{f.name}`")).alias(f"_nn_{i}") for i, f in enumerate(fields)],
     )
     stack_args = ", ".join(
-        f"{i}, '{c}', '{t}', _nn_{c}" for i, (c, t) in enumerate(STOP_COLUMNS, start=1)
+        f"{i + 1}, '{f.name}', '{f.dataType.simpleString()}', _nn_{i}" for i, f in enumerate(fields)
     )
     return counts.selectExpr(
-        f"stack({len(STOP_COLUMNS)}, {stack_args}) AS (position, column_name, data_type, non_null_count)",
+        f"stack({len(fields)}, {stack_args}) AS (position, column_name, data_type, non_null_count)",
         "_rows AS row_count",
     ).select(
         F.col("position").cast("int"),
@@ -468,6 +470,11 @@ def profile_stop_table(stops: DataFrame) -> DataFrame:
     )
 
 
+def profile_stop_table(stops: DataFrame) -> DataFrame:
+    """Profile of the stop table in its declared 17-column layout."""
+    return profile_columns(stops.select(*STOP_COLUMN_NAMES))
+
+
 PROFILE_STOP_TABLE_SQL = STOPS_CTE + " " + " UNION ALL ".join(
     f"SELECT {i} AS position, '{c}' AS column_name, '{t}' AS data_type, count(*) AS row_count, "
     f"count({c}) AS non_null_count, count(*) - count({c}) AS null_count FROM stops"
