@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadside.operators import analysis as A
 from roadside.operators import vehicles as V
+from roadside.schema import ADDED_COLUMNS, STOP_TYPES
 from roadside.sources.stops import (
     CURRENT_TABLE,
     conform_layout,
+    merge_layouts,
     load_landed,
     load_requests,
     load_stops,
     read_table,
 )
+from roadside.sources.tables import add_columns
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +99,19 @@ def stop_duration_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.stop_duration_choices(load_stops(spark, tables_dir))
 
 
-def merge_legacy_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both stop-table layouts read as one table in the current layout."""
-    return load_stops(spark, tables_dir)
+def merge_legacy_layout(
+    spark: SparkSession, tables_dir: str, table: str | None = None
+) -> DataFrame:
+    """Both stop-table layouts read as one table in the current layout.
+
+    With `table`, a catalog table in the first layout is first given the
+    three later columns (only those it lacks, so a rerun changes nothing),
+    and its rows are read together with the current-layout rows.
+    """
+    if table is None:
+        return load_stops(spark, tables_dir)
+    add_columns(spark, table, [(n, STOP_TYPES[n]) for n in ADDED_COLUMNS])
+    return merge_layouts(read_table(spark, tables_dir, CURRENT_TABLE), spark.table(table))
 
 
 def normalize_vehicle_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,3 +142,18 @@ def test_partitioned_by_month_round_trip(spark, sf0001):
     assert_same_rows(spark_rows(back), spark_rows(expected))
     plan = back.filter(F.col("stop_year") == 2020)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_merge_upgrades_a_legacy_catalog_table(spark, sf0001):
+    from roadside.plans.analysis import merge_legacy_layout
+
+    folder = tempfile.mkdtemp(prefix="v1-", dir=spark.conf.get("spark.checkpoint.dir"))
+    name = "first_layout_" + os.path.basename(folder).replace("-", "_")
+    legacy = spark.read.parquet(os.path.join(sf0001, "stop_log_v1.parquet"))
+    legacy.write.option("path", folder).saveAsTable(name)
+    merged = merge_legacy_layout(spark, sf0001, table=name)
+    again = merge_legacy_layout(spark, sf0001, table=name)
+    expected = spark_rows(load_stops(spark, sf0001))
+    assert_same_rows(spark_rows(merged), expected)
+    assert_same_rows(spark_rows(again), expected)
+    assert {"driver_age_raw", "driver_race", "violation_raw"} <= set(spark.table(name).columns)
