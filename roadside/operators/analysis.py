@@ -507,3 +507,34 @@ STOPS_BY_MONTH_SQL = STOPS_CTE + (
     "SELECT *, CAST(year(stop_date) AS INTEGER) AS stop_year, "
     "CAST(month(stop_date) AS INTEGER) AS stop_month FROM stops"
 )
+
+
+def stop_outcome_variants(*frames: DataFrame) -> DataFrame:
+    """Spellings of each stop outcome across frames with a stop_outcome column.
+
+    The key is the text trimmed of white space and lower-cased; NULL and blank
+    outcomes are left out. Shows which spellings the headline warning count
+    (any text containing 'warning') gathers under one outcome.
+    """
+    from roadside.functions.text import strip_space
+
+    texts = frames[0].select("stop_outcome")
+    for f in frames[1:]:
+        texts = texts.unionByName(f.select("stop_outcome"))
+    key = F.lower(strip_space("stop_outcome"))
+    return (
+        texts.withColumn("outcome_key", F.when(key != "", key))
+        .filter(F.col("outcome_key").isNotNull())
+        .groupBy("outcome_key", F.col("stop_outcome").alias("raw_value"))
+        .agg(_n().alias("occurrences"))
+        .withColumn("mentions_warning", F.col("outcome_key").contains("warning"))
+    )
+
+
+STOP_OUTCOME_VARIANTS_SQL = """
+WITH t AS (SELECT stop_outcome FROM stop_log UNION ALL SELECT stop_outcome FROM stop_log_v1
+           UNION ALL SELECT stop_outcome FROM stop_csv_drops),
+k AS (SELECT nullif(lower(regexp_replace(stop_outcome, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+$', '', 'g')), '') AS outcome_key,
+             stop_outcome AS raw_value FROM t)
+SELECT outcome_key, raw_value, count(*) AS occurrences, outcome_key LIKE '%warning%' AS mentions_warning
+FROM k WHERE outcome_key IS NOT NULL GROUP BY 1, 2"""

@@ -160,12 +160,6 @@ def latest_versions(landed: DataFrame) -> DataFrame:
     return best.select("file_name", "line_number", *[F.col(f"v.{c}").alias(c) for c in fields])
 
 
-def current_lines(landed: DataFrame) -> DataFrame:
-    """One current, accepted version per landed line (later deliveries win)."""
-    latest = latest_versions(landed)
-    return accepted_rows(latest).select("file_name", "line_number", "received_at", *CSV_FIELDS)
-
-
 def earliest_versions(landed: DataFrame) -> DataFrame:
     """The first delivered occurrence of each (file_name, line_number), unparsed."""
     fields = [c for c in landed.columns if c not in ("file_name", "line_number")]

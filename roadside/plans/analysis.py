@@ -91,6 +91,10 @@ def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.country_name_variants(load_stops(spark, tables_dir), load_landed(spark, tables_dir))
 
 
+def stop_outcome_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.stop_outcome_variants(load_stops(spark, tables_dir), load_landed(spark, tables_dir))
+
+
 def profile_stop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.profile_stop_table(load_stops(spark, tables_dir))
 

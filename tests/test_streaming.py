@@ -47,6 +47,11 @@ def test_single_batch_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(sf001, sql))
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
+def test_single_batch_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(spark_rows(job(spark, odd_dir)), duck_rows(odd_dir, sql))
+
+
 def _run_in_batches(spark, job, arrivals_dir, output_dir, files_per_batch, tables_dir=None):
     """Run a stream over the arrival files, a few per batch, restarting each time."""
     source = os.path.join(arrivals_dir, "drop_*.parquet")
