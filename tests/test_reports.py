@@ -61,3 +61,21 @@ def test_report_by_title(spark, sf001):
 def test_run_sql_on_stops(spark, sf001):
     df = D.run_sql_on_stops(spark, sf001, "SELECT count(*) AS n FROM stops")
     assert df.first()["n"] == D.headline_metrics(spark, sf001).first()["total_stops"]
+
+
+def test_dashboard_tables_equal_the_reports(spark, sf0001):
+    import os
+    import tempfile
+
+    from roadside.sources.stops import load_stops
+
+    out = os.path.join(tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir")), "dash")
+    summary = {r["table_name"]: (r["path"], r["rows"]) for r in D.dashboard_reports(spark, sf0001, out).collect()}
+    assert set(summary) == {"headline_metrics", *R.REPORTS}
+    stops = load_stops(spark, sf0001)
+    for name, report in [("headline_metrics", R.headline_metrics), *R.REPORTS.items()]:
+        path, count = summary[name]
+        expected = spark_rows(report(stops))
+        written = spark_rows(spark.read.parquet(path))
+        assert count == len(expected)
+        assert_same_rows(written, expected, ordered=True)
