@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from roadside.functions import canonical_plate, count_true
 from roadside.functions.bands import epoch_micros, event_time
 from roadside.operators import landing as L
-from roadside.operators import reports as R
 from roadside.operators.ids import assign_ids
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, csv_text_schema, stop_schema
 from roadside.session import fresh_path
@@ -47,6 +46,19 @@ def _accepted(stream: DataFrame) -> DataFrame:
     return L.accepted_rows(L.parse_landed(stream))
 
 
+def _parsed_in_parallel(stream: DataFrame) -> DataFrame:
+    """Parse streamed rows after spreading them round-robin over all cores.
+
+    Callers count accepted rows inside their aggregates rather than filtering
+    first: a filter on parse results would be moved below the redistribution
+    and the parse with it.
+    """
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    return L.parse_landed(stream.repartition(cores)).withColumn(
+        "_accepted", F.size("rejected_fields") == 0
+    )
+
+
 def _with_event_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_time", event_time("stop_date", "stop_time")).filter(
         F.col("event_time").isNotNull()
@@ -84,7 +96,13 @@ def stream_headline_metrics(
 ) -> DataFrame:
     """Running total stops, warnings and arrests; a snapshot after every batch."""
     result, checkpoint = _dirs(spark, "stream_headline_metrics", output_dir)
-    figures = R.headline_metrics(_accepted(landing_stream(spark, source or landing_path(tables_dir))))
+    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
+    ok = F.col("_accepted")
+    figures = parsed.agg(
+        count_true(ok).alias("total_stops"),
+        count_true(ok & F.lower("stop_outcome").contains("warning")).alias("total_warnings"),
+        count_true(ok & F.col("is_arrested")).alias("total_arrests"),
+    )
     _snapshot_job(spark, figures, result, checkpoint, True)
     return sinks.read_latest(spark, result, "total_stops long, total_warnings long, total_arrests long")
 
@@ -94,10 +112,12 @@ def stream_country_violation_counts(
 ) -> DataFrame:
     """Running stops and arrests per (country, violation)."""
     result, checkpoint = _dirs(spark, "stream_country_violation_counts", output_dir)
+    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
+    ok = F.col("_accepted")
     counts = (
-        _accepted(landing_stream(spark, source or landing_path(tables_dir)))
-        .groupBy("country_name", "violation")
-        .agg(F.count(F.lit(1)).alias("stops"), count_true("is_arrested").alias("arrests"))
+        parsed.groupBy("country_name", "violation")
+        .agg(count_true(ok).alias("stops"), count_true(ok & F.col("is_arrested")).alias("arrests"))
+        .filter(F.col("stops") > 0)
     )
     _snapshot_job(spark, counts, result, checkpoint, True)
     return sinks.read_latest(
