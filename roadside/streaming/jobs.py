@@ -59,6 +59,24 @@ def _parsed_in_parallel(stream: DataFrame) -> DataFrame:
     )
 
 
+def _timed_rows_in_parallel(stream: DataFrame) -> DataFrame:
+    """Accepted streamed rows with an event time, parsed on all cores.
+
+    A flat-map (explode of a one- or zero-element array) keeps only accepted
+    rows with both date and time. Unlike a filter, a generator is not moved
+    below the round-robin redistribution, so the parse stays parallel.
+    """
+    parsed = _parsed_in_parallel(stream)
+    t = event_time("stop_date", "stop_time")
+    keep = F.col("_accepted") & t.isNotNull()
+    return parsed.select(
+        "*",
+        F.explode(F.when(keep, F.array(t)).otherwise(F.array().cast("array<timestamp_ntz>"))).alias(
+            "event_time"
+        ),
+    )
+
+
 def _with_event_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_time", event_time("stop_date", "stop_time")).filter(
         F.col("event_time").isNotNull()
@@ -134,7 +152,7 @@ def stream_vehicle_stop_sessions(
     state store, so a late stop still extends or joins sessions correctly.
     """
     result, checkpoint = _dirs(spark, "stream_vehicle_stop_sessions", output_dir)
-    rows = _with_event_time(_accepted(landing_stream(spark, source or landing_path(tables_dir))))
+    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
     sessions = (
         rows.withColumn("vehicle", canonical_plate("vehicle_number"))
         .filter(F.col("vehicle").isNotNull())
@@ -170,7 +188,7 @@ def stream_hourly_stop_counts(
     """
     result, checkpoint = _dirs(spark, "stream_hourly_stop_counts", output_dir)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, stops long, arrests long"
-    rows = _with_event_time(_accepted(landing_stream(spark, source or landing_path(tables_dir))))
+    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
     # Watermarks need a TIMESTAMP column: the same instant read as UTC, built
     # from time-zone-free epoch microseconds, so hour windows align on UTC
     # hours, which are the NTZ hours. The reported bounds come from the NTZ time.
