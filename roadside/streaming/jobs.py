@@ -22,7 +22,6 @@ from roadside.streaming import sinks
 # A new session starts at a gap of two hours or more. Spark merges events
 # whose gap is at most the session gap, so the gap is one microsecond less.
 SESSION_GAP = "7199999999 microseconds"
-SESSION_GAP_MICROS = 7_199_999_999
 # Rows up to this far behind the latest event time are always counted.
 ALLOWED_LATENESS = "30 days 1 hour"
 ALERT_WINDOW_MICROS = 24 * 3600 * 1_000_000
@@ -34,11 +33,15 @@ def landing_path(tables_dir: str) -> str:
     return os.path.join(tables_dir, f"{LANDED_TABLE}*.parquet")
 
 
-def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed rows as a stream of files in arrival order."""
+def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed rows as a stream of files in arrival order.
+
+    `files_per_batch` caps the files taken into one micro-batch (all that
+    have landed by default).
+    """
     reader = spark.readStream.schema(csv_text_schema(with_landing=True))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
@@ -110,11 +113,15 @@ def _snapshot_job(spark, frame: DataFrame, result: str, checkpoint: str, availab
 
 
 def stream_headline_metrics(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running total stops, warnings and arrests; a snapshot after every batch."""
     result, checkpoint = _dirs(spark, "stream_headline_metrics", output_dir)
-    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
+    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     ok = F.col("_accepted")
     figures = parsed.agg(
         count_true(ok).alias("total_stops"),
@@ -126,11 +133,15 @@ def stream_headline_metrics(
 
 
 def stream_country_violation_counts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running stops and arrests per (country, violation)."""
     result, checkpoint = _dirs(spark, "stream_country_violation_counts", output_dir)
-    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
+    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     ok = F.col("_accepted")
     counts = (
         parsed.groupBy("country_name", "violation")
@@ -144,7 +155,11 @@ def stream_country_violation_counts(
 
 
 def stream_vehicle_stop_sessions(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Per plate, sessions of stops separated by two hours or more.
 
@@ -152,7 +167,7 @@ def stream_vehicle_stop_sessions(
     state store, so a late stop still extends or joins sessions correctly.
     """
     result, checkpoint = _dirs(spark, "stream_vehicle_stop_sessions", output_dir)
-    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
+    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     sessions = (
         rows.withColumn("vehicle", canonical_plate("vehicle_number"))
         .filter(F.col("vehicle").isNotNull())
@@ -179,7 +194,11 @@ def stream_vehicle_stop_sessions(
 
 
 def stream_hourly_stop_counts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stops and arrests per event-time hour, tolerating 30 days of lateness.
 
@@ -188,7 +207,7 @@ def stream_hourly_stop_counts(
     """
     result, checkpoint = _dirs(spark, "stream_hourly_stop_counts", output_dir)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, stops long, arrests long"
-    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir)))
+    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     # Watermarks need a TIMESTAMP column: the same instant read as UTC, built
     # from time-zone-free epoch microseconds, so hour windows align on UTC
     # hours, which are the NTZ hours. The reported bounds come from the NTZ time.
@@ -222,7 +241,11 @@ def stream_hourly_stop_counts(
 
 
 def stream_dedupe_csv_rows(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pass each (file_name, line_number) once: its earliest delivery wins.
 
@@ -238,7 +261,7 @@ def stream_dedupe_csv_rows(
         seen = sinks.read_batches(spark, result, schema, before=batch_id).select("file_name", "line_number")
         sinks.write_batch(first.join(seen, ["file_name", "line_number"], "left_anti"), result, batch_id)
 
-    stream = landing_stream(spark, source or landing_path(tables_dir))
+    stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
     _run(stream.writeStream.foreachBatch(dedupe), checkpoint)
     return sinks.read_batches(spark, result, schema)
 
@@ -247,7 +270,11 @@ STREAM_LOAD_COLUMNS = ["id", *LANDING_KEYS, *CSV_FIELDS]
 
 
 def stream_load_stop_csv(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load landed rows continuously: accepted rows appended with new ids.
 
@@ -286,7 +313,7 @@ def stream_load_stop_csv(
         finally:
             parsed.unpersist()
 
-    stream = landing_stream(spark, source or landing_path(tables_dir))
+    stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
     _run(stream.writeStream.foreachBatch(load), checkpoint)
     return sinks.read_batches(spark, table, table_schema).select(*STREAM_LOAD_COLUMNS)
 
@@ -315,7 +342,11 @@ def repeat_alerts(events: DataFrame) -> DataFrame:
 
 
 def stream_repeat_vehicle_alerts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Alerts for plates stopped three times or more within 24 hours.
 
@@ -364,7 +395,7 @@ def stream_repeat_vehicle_alerts(
             .parquet(alerts_dir)
         )
 
-    stream = landing_stream(spark, source or landing_path(tables_dir))
+    stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     if not files.exists(spark, alerts_dir):
         return spark.createDataFrame([], "vehicle string, event_time timestamp_ntz, stops_in_24h long")

@@ -53,18 +53,9 @@ def test_single_batch_on_odd_rows(spark, odd_dir, job, sql):
 
 
 def _run_in_batches(spark, job, arrivals_dir, output_dir, files_per_batch, tables_dir=None):
-    """Run a stream over the arrival files, a few per batch, restarting each time."""
+    """Run a stream over the arrival files, a few per micro-batch."""
     source = os.path.join(arrivals_dir, "drop_*.parquet")
-    stream = S.landing_stream  # the jobs read through this reader
-
-    def limited(spark_, path, max_files_per_trigger=None):
-        return stream(spark_, path, files_per_batch)
-
-    S.landing_stream = limited
-    try:
-        return job(spark, tables_dir, output_dir=output_dir, source=source)
-    finally:
-        S.landing_stream = stream
+    return job(spark, tables_dir, output_dir=output_dir, source=source, files_per_batch=files_per_batch)
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] is not S.stream_hourly_stop_counts],
