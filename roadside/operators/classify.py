@@ -2,7 +2,7 @@
 
 Features are fields a form also carries: gender, age, race, search and its
 type, drugs, duration, country, hour of day, plus how often the vehicle's
-canonical plate was stopped before. The labels and flags that give the
+canonical plate appears among the stops. The labels and flags that give the
 answer away (is_arrested, stop_outcome, violation, violation_raw) are never
 features.
 
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,23 +60,26 @@ def plate_counts(stops: DataFrame) -> DataFrame:
 
 
 def _features(joined: DataFrame) -> DataFrame:
-    out = joined
-    out = out.withColumn("driver_gender", form_gender("driver_gender"))
-    out = out.withColumn("driver_age", F.coalesce(F.col("driver_age").cast("double"), F.lit(-1.0)))
-    out = out.withColumn("stop_hour", F.coalesce(F.hour("stop_time").cast("double"), F.lit(-1.0)))
-    out = out.withColumn(
-        "search_flag", F.coalesce(F.col("search_conducted").cast("double"), F.lit(-1.0))
+    """Feature columns; unknown numbers become -1 and unknown texts '(missing)'."""
+    unknown = F.lit(-1.0)
+    return joined.withColumns(
+        {
+            "driver_gender": F.coalesce(form_gender("driver_gender"), F.lit("(missing)")),
+            "driver_age": F.coalesce(F.col("driver_age").cast("double"), unknown),
+            "stop_hour": F.coalesce(F.hour("stop_time").cast("double"), unknown),
+            "search_flag": F.coalesce(F.col("search_conducted").cast("double"), unknown),
+            "drugs_flag": F.coalesce(F.col("drugs_related_stop").cast("double"), unknown),
+            "plate_stops": F.coalesce(F.col("plate_stops"), F.lit(0.0)),
+            **{
+                c: F.coalesce(F.col(c), F.lit("(missing)"))
+                for c in CATEGORICAL
+                if c != "driver_gender"
+            },
+        }
     )
-    out = out.withColumn(
-        "drugs_flag", F.coalesce(F.col("drugs_related_stop").cast("double"), F.lit(-1.0))
-    )
-    out = out.withColumn("plate_stops", F.coalesce(F.col("plate_stops"), F.lit(0.0)))
-    for c in CATEGORICAL:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("(missing)")))
-    return out
 
 
-def _pipeline(label: str, labels: list[str]) -> Pipeline:
+def _pipeline(labels: list[str]) -> Pipeline:
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"_{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -96,8 +99,7 @@ def _pipeline(label: str, labels: list[str]) -> Pipeline:
         seed=7,
     )
     back = IndexToString(inputCol="_prediction", outputCol="_predicted", labels=labels)
-    keep = SQLTransformer(statement="SELECT * FROM __THIS__")
-    return Pipeline(stages=[indexer, assembler, tree, back, keep])
+    return Pipeline(stages=[indexer, assembler, tree, back])
 
 
 def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
@@ -120,7 +122,7 @@ def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
         majority = (
             train.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label)).first()[0]
         )
-        model = _pipeline(label, labels).fit(label_index.transform(train))
+        model = _pipeline(labels).fit(label_index.transform(train))
         held_out = model.transform(examples.filter(F.col("_bucket").isin(0, VALIDATION_REMAINDER)))
         valid = F.col("_bucket") == VALIDATION_REMAINDER
         test = F.col("_bucket") == 0
