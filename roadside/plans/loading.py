@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,8 @@ from roadside.sources.tables import max_id
 LOAD_ORDER = ["received_at", "file_name", "line_number"]
 
 
-def numbered_accepted_rows(landed: DataFrame, after_id: int) -> DataFrame:
-    """Accepted, filled rows with ids after `after_id`, plus their landing keys."""
-    accepted = L.accepted_rows(L.parse_landed(landed))
+def numbered_accepted_rows(accepted: DataFrame, after_id: int) -> DataFrame:
+    """Accepted rows with consecutive ids after `after_id` in load order."""
     return assign_ids(accepted, LOAD_ORDER, after_id + 1)
 
 
@@ -48,13 +48,18 @@ def load_stop_csv(
         last = max(last, max_id(spark.read.schema(stop_schema()).parquet(table_dir)))
     else:
         spark.createDataFrame([], stop_schema()).write.mode("append").parquet(table_dir)
-    parsed = L.parse_landed(landed, keep_text=True)
-    L.rejected_rows(parsed).select(
-        *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], "rejected_fields"
-    ).write.mode("append").parquet(quarantine_dir)
-    new_rows = assign_ids(L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS])),
-                          LOAD_ORDER, last + 1)
-    new_rows.select(*STOP_COLUMN_NAMES).write.mode("append").parquet(table_dir)
+    # Parsed once and kept (spilling to disk) for the quarantine write and
+    # the two passes of id numbering; a lost block is recomputed from lineage.
+    parsed = L.parse_landed(landed, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        L.rejected_rows(parsed).select(
+            *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], "rejected_fields"
+        ).write.mode("append").parquet(quarantine_dir)
+        accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
+        new_rows = assign_ids(accepted, LOAD_ORDER, last + 1)
+        new_rows.select(*STOP_COLUMN_NAMES).write.mode("append").parquet(table_dir)
+    finally:
+        parsed.unpersist()
     return spark.read.schema(stop_schema()).parquet(table_dir).filter(F.col("id") > last)
 
 
@@ -143,17 +148,23 @@ def resume_stop_load(
     table_dir = table_dir or fresh_path(spark, "resumable_stop_table")
     committed_dir = f"{table_dir}/deliveries"
     landed = load_landed(spark, tables_dir)
-    rows = numbered_accepted_rows(landed, max_id(load_stops(spark, tables_dir)))
-    key = F.substring(
-        F.sha2(F.concat_ws("|", "file_name", F.col("received_at").cast("string")), 256), 1, 32
-    )
-    rows = rows.withColumn("delivery", key)
-    done = [f.split("=", 1)[1] for f in files.list_folders(spark, committed_dir)]
-    if done:
-        done_df = spark.createDataFrame([(d,) for d in done], "delivery string")
-        rows = rows.join(done_df, "delivery", "left_anti")
-    attempt = f"{table_dir}/_attempts/{uuid.uuid4().hex}"
-    rows.select(*STOP_COLUMN_NAMES, "delivery").write.partitionBy("delivery").parquet(attempt)
+    accepted = L.accepted_rows(L.parse_landed(landed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = numbered_accepted_rows(accepted, max_id(load_stops(spark, tables_dir)))
+        key = F.substring(
+            F.sha2(F.concat_ws("|", "file_name", F.col("received_at").cast("string")), 256), 1, 32
+        )
+        rows = rows.withColumn("delivery", key)
+        done = [f.split("=", 1)[1] for f in files.list_folders(spark, committed_dir)]
+        if done:
+            done_df = spark.createDataFrame([(d,) for d in done], "delivery string")
+            rows = rows.join(done_df, "delivery", "left_anti")
+        attempt = f"{table_dir}/_attempts/{uuid.uuid4().hex}"
+        rows.select(*STOP_COLUMN_NAMES, "delivery").sortWithinPartitions("delivery").write.partitionBy(
+            "delivery"
+        ).parquet(attempt)
+    finally:
+        accepted.unpersist()
     commits = 0
     for folder in sorted(files.list_folders(spark, attempt)):
         if not folder.startswith("delivery="):
