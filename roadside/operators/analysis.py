@@ -482,11 +482,16 @@ PROFILE_STOP_TABLE_SQL = STOPS_CTE + " " + " UNION ALL ".join(
 )
 
 
-def stop_duration_choices(stops: DataFrame) -> DataFrame:
-    """Distinct non-NULL duration labels in order of first appearance (id)."""
+def first_appearance_order(stops: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL values of a column in order of first appearance (id).
+
+    Columns: the value, first_id (smallest id holding it) and choice_order
+    (1, 2, ... by first_id). The numbering window runs over one row per
+    distinct value.
+    """
     firsts = (
-        stops.filter(F.col("stop_duration").isNotNull())
-        .groupBy("stop_duration")
+        stops.filter(F.col(column).isNotNull())
+        .groupBy(column)
         .agg(F.min("id").alias("first_id"))
     )
     return firsts.withColumn(
@@ -494,6 +499,11 @@ def stop_duration_choices(stops: DataFrame) -> DataFrame:
     ).orderBy("choice_order")
 
 
+def stop_duration_choices(stops: DataFrame) -> DataFrame:
+    """The duration labels a form offers, in order of first appearance."""
+    return first_appearance_order(stops, "stop_duration")
+
+
 STOP_DURATION_CHOICES_SQL = STOPS_CTE + """
 SELECT stop_duration, first_id, CAST(row_number() OVER (ORDER BY first_id) AS INTEGER) AS choice_order
 FROM (SELECT stop_duration, min(id) AS first_id FROM stops WHERE stop_duration IS NOT NULL
