@@ -18,7 +18,8 @@ from roadside.operators.ids import assign_ids
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, stop_schema
 from roadside.session import fresh_path
 from roadside.sources import files
-from roadside.sources.stops import load_landed, load_stops
+from roadside.sources.csv import read_csv_text
+from roadside.sources.stops import load_landed, load_stops, spread_small_input
 from roadside.sources.tables import max_id
 
 LOAD_ORDER = ["received_at", "file_name", "line_number"]
@@ -29,21 +30,22 @@ def numbered_accepted_rows(accepted: DataFrame, after_id: int) -> DataFrame:
     return assign_ids(accepted, LOAD_ORDER, after_id + 1)
 
 
-def load_stop_csv(
+def load_landed_rows(
     spark: SparkSession,
-    tables_dir: str,
+    landed: DataFrame,
+    stored: DataFrame,
     table_dir: str | None = None,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Load landed rows into a stop table folder; return this run's new rows.
 
-    Ids start after the largest id of the stored stop tables and of the
-    target folder, so repeated loads never reuse an id.
+    Ids start after the largest id of `stored` and of the target folder, so
+    repeated loads never reuse an id. Rejected rows go to the quarantine
+    folder with their text unchanged and the names of their broken fields.
     """
     table_dir = table_dir or fresh_path(spark, "stop_table")
     quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
-    landed = load_landed(spark, tables_dir)
-    last = max_id(load_stops(spark, tables_dir))
+    last = max_id(stored)
     if files.exists(spark, table_dir):
         last = max(last, max_id(spark.read.schema(stop_schema()).parquet(table_dir)))
     else:
@@ -63,6 +65,30 @@ def load_stop_csv(
     return spark.read.schema(stop_schema()).parquet(table_dir).filter(F.col("id") > last)
 
 
+def load_stop_csv(
+    spark: SparkSession,
+    tables_dir: str,
+    table_dir: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Load the landed rows table into a stop table folder (see load_landed_rows)."""
+    return load_landed_rows(
+        spark, load_landed(spark, tables_dir), load_stops(spark, tables_dir), table_dir, quarantine_dir
+    )
+
+
+def load_csv_files(
+    spark: SparkSession,
+    csv_path: str,
+    tables_dir: str,
+    table_dir: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Load CSV files (header plus 16 text fields) into a stop table folder."""
+    landed = spread_small_input(read_csv_text(spark, csv_path))
+    return load_landed_rows(spark, landed, load_stops(spark, tables_dir), table_dir, quarantine_dir)
+
+
 def quarantine_invalid_stop_rows(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:

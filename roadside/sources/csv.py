@@ -3,31 +3,52 @@
 Every field is read as text with the declared 16-column schema, so nothing
 is guessed: flags such as 1/0 and dates in two formats survive until the
 parsing rules (roadside.functions.parsing) decide. Each row carries the file
-it came from and that file's modification time as its delivery.
+it came from, that file's modification time as its delivery time, and its
+line number in the file (the header is line 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadside.schema import CSV_FIELDS, csv_text_schema
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header, all 16 fields as text, plus file and time."""
-    df = (
+    """CSV files with a header: landing keys plus all 16 fields as text.
+
+    Line numbers assume one record per line (no quoted line breaks) and no
+    blank lines. Spark reads a large file as several splits; rows are
+    numbered by their position inside their split plus the rows of the
+    file's earlier splits, taken from a table with one row per split.
+    """
+    raw = (
         spark.read.schema(csv_text_schema())
         .option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.col("_metadata.file_modification_time").alias("_modified"),
+            F.monotonically_increasing_id().alias("_pos"),
+            *CSV_FIELDS,
+        )
     )
-    return df.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.to_timestamp_ntz(
-            F.date_format(F.col("_metadata.file_modification_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        ).alias("received_at"),
+    splits = raw.groupBy("file_name", "_split").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_split")
+    splits = splits.withColumn("_before", F.sum("_rows").over(earlier) - F.col("_rows"))
+    numbered = raw.join(splits, ["file_name", "_split"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + (F.col("_pos") - F.col("_first")) + 2).alias("line_number"),
+        F.to_timestamp_ntz(F.date_format("_modified", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias(
+            "received_at"
+        ),
         *CSV_FIELDS,
     )
 

@@ -111,6 +111,41 @@ def test_csv_files_read_as_text(spark, sf0001):
     assert dict(back.dtypes)["received_at"] == "timestamp_ntz"
 
 
+def test_csv_line_numbers_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="lines-", dir=spark.conf.get("spark.checkpoint.dir"))
+    # Made-up lines; the second file is long enough to be read in several splits.
+    header = ",".join(L.CSV_FIELDS)
+    for name, count in (("a.csv", 5), ("b.csv", 3000)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(header + "\n")
+            for i in range(count):
+                f.write(",".join([f"{name}-{i + 2}"] + ["x"] * (len(L.CSV_FIELDS) - 1)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        back = read_csv_text(spark, folder)
+        rows = back.select("file_name", "line_number", "stop_date").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3005
+    for r in rows:
+        assert r["stop_date"] == f"{os.path.basename(r['file_name'])}-{r['line_number']}"
+
+
+def test_load_from_csv_files_equals_load_from_landed_rows(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="files-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landed = spark.read.parquet(os.path.join(sf0001, "stop_csv_drops.parquet"))
+    one_file = landed.filter(F.col("file_name") == landed.first()["file_name"]).orderBy("line_number")
+    one_file = one_file.filter(F.col("received_at") == one_file.first()["received_at"])
+    from roadside.sources.csv import write_csv_text
+
+    write_csv_text(one_file.coalesce(1), os.path.join(folder, "drop"))
+    from_files = LJ.load_csv_files(spark, os.path.join(folder, "drop"), sf0001)
+    expected = L.accepted_rows(L.parse_landed(one_file)).orderBy("line_number")
+    got = from_files.orderBy("id")
+    cols = [c for c in L.CSV_FIELDS]
+    assert [tuple(r) for r in got.select(*cols).collect()] == [tuple(r) for r in expected.select(*cols).collect()]
+
+
 def test_table_columns_added_once(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="legacy-", dir=spark.conf.get("spark.checkpoint.dir"))
     name = "legacy_stops_" + os.path.basename(folder).replace("-", "_")
