@@ -54,7 +54,15 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_text(df: DataFrame, path: str) -> None:
-    """Write the 16 CSV fields as text files with a header."""
-    df.select(*[F.col(c).cast("string") for c in CSV_FIELDS]).write.mode("overwrite").option(
-        "header", True
-    ).csv(path)
+    """Write the 16 CSV fields as text files with a header, text unchanged.
+
+    Spark's CSV writer trims surrounding spaces unless told not to.
+    """
+    (
+        df.select(*[F.col(c).cast("string") for c in CSV_FIELDS])
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
