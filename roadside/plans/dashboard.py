@@ -112,6 +112,12 @@ DEFAULT_STOPS_SQL = (
     "FROM stops GROUP BY violation ORDER BY stops DESC, violation"
 )
 
+# The default query restated for DuckDB over the two layouts.
+DEFAULT_STOPS_REFERENCE_SQL = R.STOPS_CTE + (
+    "SELECT violation, count(*) AS stops, count(*) FILTER (WHERE is_arrested) AS arrests "
+    "FROM stops GROUP BY violation"
+)
+
 
 def run_sql_on_stops(
     spark: SparkSession, tables_dir: str, query: str = DEFAULT_STOPS_SQL

@@ -58,6 +58,10 @@ def test_report_by_title(spark, sf001):
         D.run_report_by_title(spark, sf001, "no such report")
 
 
+def test_default_sql_matches_reference(spark, sf001):
+    assert_same_rows(spark_rows(D.run_sql_on_stops(spark, sf001)), duck_rows(sf001, D.DEFAULT_STOPS_REFERENCE_SQL))
+
+
 def test_run_sql_on_stops(spark, sf001):
     df = D.run_sql_on_stops(spark, sf001, "SELECT count(*) AS n FROM stops")
     assert df.first()["n"] == D.headline_metrics(spark, sf001).first()["total_stops"]
