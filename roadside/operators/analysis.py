@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from roadside.functions import count_true, pct, pct_units, time_of_day
 from roadside.functions.text import country_key
-from roadside.operators.oracle_sql import STOPS_CTE, TIME_OF_DAY_SQL, pct_sql
+from roadside.operators.oracle_sql import (
+    STOPS_CTE,
+    TIME_OF_DAY_SQL,
+    country_key_sql,
+    pct_sql,
+    trim_sql,
+)
 from roadside.schema import STOP_COLUMNS, STOP_COLUMN_NAMES
 
 
@@ -435,13 +441,12 @@ def country_name_variants(*frames: DataFrame) -> DataFrame:
     )
 
 
-COUNTRY_NAME_VARIANTS_SQL = """
+COUNTRY_NAME_VARIANTS_SQL = f"""
 WITH names AS (SELECT country_name FROM stop_log UNION ALL SELECT country_name FROM stop_log_v1
                UNION ALL SELECT country_name FROM stop_csv_drops),
-keyed AS (SELECT upper(regexp_replace(country_name, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+$', '', 'g')) AS country_key,
-                 country_name AS raw_value FROM names)
+keyed AS (SELECT {country_key_sql('country_name')} AS country_key, country_name AS raw_value FROM names)
 SELECT country_key, raw_value, count(*) AS occurrences FROM keyed
-WHERE country_key IS NOT NULL AND country_key <> '' GROUP BY 1, 2"""
+WHERE country_key IS NOT NULL GROUP BY 1, 2"""
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -541,10 +546,9 @@ def stop_outcome_variants(*frames: DataFrame) -> DataFrame:
     )
 
 
-STOP_OUTCOME_VARIANTS_SQL = """
+STOP_OUTCOME_VARIANTS_SQL = f"""
 WITH t AS (SELECT stop_outcome FROM stop_log UNION ALL SELECT stop_outcome FROM stop_log_v1
            UNION ALL SELECT stop_outcome FROM stop_csv_drops),
-k AS (SELECT nullif(lower(regexp_replace(stop_outcome, '^[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+|[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]+$', '', 'g')), '') AS outcome_key,
-             stop_outcome AS raw_value FROM t)
+k AS (SELECT nullif(lower({trim_sql('stop_outcome')}), '') AS outcome_key, stop_outcome AS raw_value FROM t)
 SELECT outcome_key, raw_value, count(*) AS occurrences, outcome_key LIKE '%warning%' AS mentions_warning
 FROM k WHERE outcome_key IS NOT NULL GROUP BY 1, 2"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadside.functions import count_true
 from roadside.functions.parsing import FIELD_RULES, is_missing, is_missing_trimmed
 from roadside.functions.text import strip_space
+from roadside.operators.oracle_sql import trim_sql
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, STOP_TYPES
 
 DELIVERY = ["file_name", "received_at"]
@@ -170,21 +171,15 @@ def earliest_versions(landed: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ reference SQL
-# The parsing rules restated in DuckDB SQL. DuckDB's regex classes are ASCII,
-# so Unicode white space is listed explicitly.
-_WS = r"\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}"
-
-
-def _trim_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+# The parsing rules restated in DuckDB SQL.
 
 
 def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR {_trim_sql(c)} IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None'))"
+    return f"({c} IS NULL OR {trim_sql(c)} IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None'))"
 
 
 def _date_sql(c: str) -> str:
-    t = _trim_sql(c)
+    t = trim_sql(c)
     iso = (f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN "
            f"[CAST(split_part({t}, '-', 1) AS INTEGER), CAST(split_part({t}, '-', 2) AS INTEGER), "
            f"CAST(split_part({t}, '-', 3) AS INTEGER)] "
@@ -198,7 +193,7 @@ def _date_sql(c: str) -> str:
 
 
 def _time_sql(c: str) -> str:
-    t = _trim_sql(c)
+    t = trim_sql(c)
     h = f"TRY_CAST(regexp_extract({t}, '^(\\d{{1,2}}):(\\d{{2}})(:(\\d{{2}}))?$', 1) AS INTEGER)"
     m = f"TRY_CAST(regexp_extract({t}, '^(\\d{{1,2}}):(\\d{{2}})(:(\\d{{2}}))?$', 2) AS INTEGER)"
     s = f"coalesce(TRY_CAST(nullif(regexp_extract({t}, '^(\\d{{1,2}}):(\\d{{2}})(:(\\d{{2}}))?$', 4), '') AS INTEGER), 0)"
@@ -207,13 +202,13 @@ def _time_sql(c: str) -> str:
 
 
 def _int_sql(c: str) -> str:
-    t = _trim_sql(c)
+    t = trim_sql(c)
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?\\d+(\\.0)?') THEN "
             f"TRY_CAST(regexp_extract({t}, '^([+-]?\\d+)', 1) AS INTEGER) END)")
 
 
 def _flag_sql(c: str) -> str:
-    t = f"lower({_trim_sql(c)})"
+    t = f"lower({trim_sql(c)})"
     return f"(CASE WHEN {t} IN ('true', '1') THEN true WHEN {t} IN ('false', '0') THEN false END)"
 
 

@@ -46,3 +46,25 @@ TIME_OF_DAY_SQL = """CASE WHEN hour(stop_time) BETWEEN 18 AND 23 THEN 'Evening (
   WHEN hour(stop_time) BETWEEN 0 AND 5 THEN 'Night (12 AM - 5 AM)'
   WHEN hour(stop_time) BETWEEN 6 AND 11 THEN 'Morning (6 AM - 11 AM)'
   ELSE 'Afternoon (12 PM - 5 PM)' END"""
+
+
+# DuckDB's regex classes are ASCII, so the Unicode White_Space characters are
+# listed: \s, next line, no-break space, ogham space mark, en quad to hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE_SQL = r"\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+
+def trim_sql(c: str) -> str:
+    """Text trimmed of Unicode white space at both ends."""
+    return f"regexp_replace({c}, '^[{WHITE_SPACE_SQL}]+|[{WHITE_SPACE_SQL}]+$', '', 'g')"
+
+
+def plate_sql(c: str) -> str:
+    """Canonical plate: upper-cased, white space and '-' removed, blank as NULL."""
+    return f"nullif(regexp_replace(upper({c}), '[{WHITE_SPACE_SQL}-]+', '', 'g'), '')"
+
+
+def country_key_sql(c: str) -> str:
+    """Country key: trimmed, upper-cased, blank as NULL."""
+    return f"nullif(upper({trim_sql(c)}), '')"

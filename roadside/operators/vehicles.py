@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadside.functions import canonical_plate, count_true, country_key, pct
 from roadside.functions.bands import time_since_midnight
-from roadside.operators.oracle_sql import STOPS_CTE, pct_sql
+from roadside.operators.oracle_sql import STOPS_CTE, country_key_sql, pct_sql, plate_sql
 
 # Number of salted sub-groups used to rank candidates within a large group.
 TOP_K_SALT = 64
@@ -210,33 +210,23 @@ def request_vehicle_history(requests: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL. DuckDB's regex classes are ASCII, so the canonical plate
-# lists the Unicode white-space characters explicitly.
-_WS = r"\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}"
-PLATE_SQL = "nullif(regexp_replace(upper({c}), '[" + _WS + "-]+', '', 'g'), '')"
-COUNTRY_KEY_SQL = (
-    "nullif(upper(regexp_replace({c}, '^[" + _WS + "]+|[" + _WS + "]+$', '', 'g')), '')"
-)
-
-
-def _plate(c: str) -> str:
-    return PLATE_SQL.replace("{c}", c)
+# Reference SQL.
 
 
 VEHICLE_STOP_SUMMARY_SQL = STOPS_CTE + f"""
-SELECT {_plate('vehicle_number')} AS vehicle, count(*) AS stops,
+SELECT {plate_sql('vehicle_number')} AS vehicle, count(*) AS stops,
        count(*) FILTER (WHERE is_arrested) AS arrests,
        count(*) FILTER (WHERE search_conducted) AS searches,
        count(*) FILTER (WHERE drugs_related_stop) AS drug_stops,
        min(stop_date) AS first_stop_date, max(stop_date) AS last_stop_date,
        count(DISTINCT vehicle_number) AS spellings
-FROM stops WHERE {_plate('vehicle_number')} IS NOT NULL GROUP BY 1"""
+FROM stops WHERE {plate_sql('vehicle_number')} IS NOT NULL GROUP BY 1"""
 
 REPEAT_VEHICLE_OFFENDERS_SQL = STOPS_CTE + f"""
 SELECT vehicle, stops, arrests, {pct_sql('arrests', 'stops')} AS arrest_rate_percent
-FROM (SELECT {_plate('vehicle_number')} AS vehicle, count(*) AS stops,
+FROM (SELECT {plate_sql('vehicle_number')} AS vehicle, count(*) AS stops,
              count(*) FILTER (WHERE is_arrested) AS arrests
-      FROM stops WHERE {_plate('vehicle_number')} IS NOT NULL GROUP BY 1 HAVING count(*) >= 5)
+      FROM stops WHERE {plate_sql('vehicle_number')} IS NOT NULL GROUP BY 1 HAVING count(*) >= 5)
 ORDER BY stops DESC, vehicle"""
 
 STOPS_PER_VEHICLE_HISTOGRAM_SQL = STOPS_CTE + """
@@ -248,7 +238,7 @@ GROUP BY stop_count"""
 MULTI_COUNTRY_VEHICLES_SQL = STOPS_CTE + f"""
 SELECT vehicle, list_sort(list_distinct(list(ck) FILTER (WHERE ck IS NOT NULL))) AS countries,
        count(*) AS stops
-FROM (SELECT {_plate('vehicle_number')} AS vehicle, {COUNTRY_KEY_SQL.replace("{c}", "country_name")} AS ck
+FROM (SELECT {plate_sql('vehicle_number')} AS vehicle, {country_key_sql('country_name')} AS ck
       FROM stops)
 WHERE vehicle IS NOT NULL GROUP BY vehicle
 HAVING count(DISTINCT ck) >= 2"""
@@ -265,7 +255,7 @@ VEHICLE_STOP_HISTORY_SQL = STOPS_CTE + f"""
 SELECT id, vehicle, row_number() OVER w AS stop_seq, stop_date,
        lag(stop_date) OVER w AS prev_stop_date,
        CAST(stop_date - lag(stop_date) OVER w AS INTEGER) AS days_since_prev
-FROM (SELECT id, {_plate('vehicle_number')} AS vehicle, stop_date,
+FROM (SELECT id, {plate_sql('vehicle_number')} AS vehicle, stop_date,
              stop_time - date_trunc('day', stop_time) AS tod FROM stops)
 WHERE vehicle IS NOT NULL AND stop_date IS NOT NULL
 WINDOW w AS (PARTITION BY vehicle ORDER BY stop_date, tod ASC NULLS FIRST, id)"""
@@ -274,15 +264,15 @@ NORMALIZE_VEHICLE_NUMBERS_SQL = f"""
 WITH t AS (SELECT vehicle_number FROM stop_log UNION ALL SELECT vehicle_number FROM stop_log_v1
            UNION ALL SELECT vehicle_number FROM stop_csv_drops
            UNION ALL SELECT vehicle_number FROM prediction_requests)
-SELECT vehicle_number AS raw_value, {_plate('vehicle_number')} AS canonical, count(*) AS occurrences
+SELECT vehicle_number AS raw_value, {plate_sql('vehicle_number')} AS canonical, count(*) AS occurrences
 FROM t WHERE vehicle_number IS NOT NULL GROUP BY vehicle_number"""
 
 REQUEST_VEHICLE_HISTORY_SQL = STOPS_CTE + f""",
-p AS (SELECT {_plate('vehicle_number')} AS vehicle, count(*) AS n,
+p AS (SELECT {plate_sql('vehicle_number')} AS vehicle, count(*) AS n,
              count(*) FILTER (WHERE is_arrested) AS a, count(*) FILTER (WHERE search_conducted) AS s,
              max(stop_date) AS last_stop_date
-      FROM stops WHERE {_plate('vehicle_number')} IS NOT NULL GROUP BY 1)
+      FROM stops WHERE {plate_sql('vehicle_number')} IS NOT NULL GROUP BY 1)
 SELECT r.request_id, coalesce(p.n, 0) AS prior_stops, coalesce(p.a, 0) AS prior_arrests,
        coalesce(p.s, 0) AS prior_searches, p.last_stop_date
-FROM prediction_requests r LEFT JOIN p ON p.vehicle = {_plate('r.vehicle_number')}"""
+FROM prediction_requests r LEFT JOIN p ON p.vehicle = {plate_sql('r.vehicle_number')}"""
 

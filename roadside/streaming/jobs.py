@@ -12,6 +12,7 @@ from roadside.functions import canonical_plate, count_true
 from roadside.functions.bands import epoch_micros, event_time
 from roadside.operators import landing as L
 from roadside.operators.ids import assign_ids
+from roadside.operators.oracle_sql import plate_sql
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, csv_text_schema, stop_schema
 from roadside.session import fresh_path
 from roadside.sources import files
@@ -412,7 +413,7 @@ _EVENTS = (
     "(SELECT *, CAST(stop_date AS TIMESTAMP) + (stop_time - date_trunc('day', stop_time)) AS event_time "
     f"FROM {_ACCEPTED} WHERE stop_date IS NOT NULL AND stop_time IS NOT NULL)"
 )
-_PLATE = "nullif(regexp_replace(upper(vehicle_number), '[" + L._WS + "-]+', '', 'g'), '')"
+_PLATE = plate_sql("vehicle_number")
 
 STREAM_HEADLINE_METRICS_SQL = _PARSED + f"""
 SELECT count(*) AS total_stops,
