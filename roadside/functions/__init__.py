@@ -4,7 +4,6 @@ from roadside.functions.rates import (
     count_false,
     count_true,
     pct,
-    pct_hundredths,
     pct_units,
     rounded_ratio,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "count_true",
     "pct_units",
     "pct",
-    "pct_hundredths",
     "rounded_ratio",
     "age_group",
     "quarter_hour",

@@ -42,10 +42,6 @@ def pct_units(n: Column | str, d: Column | str, scale: int = 2) -> Column:
     return rounded_units(_col(n).cast("decimal(38,0)") * 100, d, scale)
 
 
-# Kept as the name used for two-place percentages.
-pct_hundredths = pct_units
-
-
 def pct(n: Column | str, d: Column | str, scale: int = 2) -> Column:
     """100 * n / d rounded half away from zero to `scale` places, as double."""
     return (pct_units(n, d, scale) / F.lit(10**scale)).cast("double")
