@@ -1,19 +1,38 @@
 """Consecutive ids in a given row order, without a single-partition window.
 
-A global row_number() moves every row into one task. Instead rows are cut
-into chunks (the leading order columns plus the last, numeric, order column
-divided into ranges), each chunk is counted, the chunk counts (one row per
-chunk) get running offsets, and rows are numbered inside their chunk. The
-offset table is small and joins back on the chunk key.
+A global row_number() moves every row into one task. Instead:
+
+1. identical rows collapse into one row with its number of copies (partial
+   aggregation first, so a group of copies never meets in one task as rows);
+2. distinct rows are cut into chunks (the leading order columns plus ranges
+   of the last, numeric, order column); chunk totals get running offsets in
+   a table with one row per chunk;
+3. inside a chunk, each distinct row's first id is the chunk offset plus the
+   copies of the rows before it;
+4. copies are expanded back: small groups in place, large groups in blocks
+   that are spread over tasks before they are expanded.
+
+Rows equal in every column are interchangeable, so which copy receives which
+id does not matter; rows with equal order keys but different content are
+ordered by a hash of their other columns, which keeps the ids repeatable.
+Compared with numbering rows directly, this costs one more shuffle (of the
+distinct rows) and removes the one-task hot spot of a large group of copies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows of the last order column that share one numbering chunk.
+# Values of the last order column that share one numbering chunk.
 CHUNK_SPAN = 100_000
+# Copies of one row expanded by one task.
+COPY_BLOCK = 1_000_000
+
+
+def _orderable(field: T.StructField) -> bool:
+    return not isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
 
 
 def assign_ids(
@@ -22,24 +41,59 @@ def assign_ids(
     start: int,
     id_col: str = "id",
     chunk_span: int = CHUNK_SPAN,
+    copy_block: int = COPY_BLOCK,
 ) -> DataFrame:
     """Add `id_col` = start, start + 1, ... in the order of `order_by`.
 
-    The last order column must be integral. Rows equal in all order columns
-    must be interchangeable (exact copies), so that ids are repeatable.
+    The last order column must be integral.
     """
     *lead, last = order_by
-    chunk_cols = lead + ["_chunk"]
-    keyed = df.withColumn("_chunk", F.floor(F.col(last) / chunk_span))
-    counts = keyed.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_chunk_rows"))
+    others = [f.name for f in df.schema.fields if f.name not in order_by and _orderable(f)]
+    chunk_cols = [*lead, "_chunk"]
+    distinct = (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_chunk", F.floor(F.col(last) / chunk_span))
+    )
+    totals = distinct.groupBy(*chunk_cols).agg(F.sum("_copies").alias("_chunk_rows"))
     running = Window.orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.withColumn(
-        "_offset", F.sum("_chunk_rows").over(running) - F.col("_chunk_rows")
-    ).drop("_chunk_rows")
-    in_chunk = Window.partitionBy(*chunk_cols).orderBy(last)
-    numbered = keyed.withColumn("_rn", F.row_number().over(in_chunk))
+    offsets = totals.select(
+        *chunk_cols, (F.sum("_chunk_rows").over(running) - F.col("_chunk_rows")).alias("_offset")
+    )
+    # Distinct rows sharing an order key are ordered by a hash of their other
+    # columns: cheaper to sort than the columns themselves, and repeatable.
+    tie = F.xxhash64(*others) if others else F.lit(0)
+    before = Window.partitionBy(*chunk_cols).orderBy(last, tie).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    firsts = distinct.join(offsets, chunk_cols).withColumn(
+        "_first",
+        F.lit(start) + F.col("_offset") + F.coalesce(F.sum("_copies").over(before), F.lit(0)),
+    )
+    small = firsts.filter(F.col("_copies") <= copy_block).withColumn(
+        "_k", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    )
+    block = F.lit(copy_block).cast("long")
+    large = (
+        firsts.filter(F.col("_copies") > copy_block)
+        .withColumn(
+            "_b",
+            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / block))),
+        )
+        .repartition(F.col("_first"), F.col("_b"))
+        .withColumn(
+            "_k",
+            F.explode(
+                F.sequence(
+                    F.col("_b") * block,
+                    F.least((F.col("_b") + 1) * block, F.col("_copies")) - 1,
+                )
+            ),
+        )
+        .drop("_b")
+    )
     return (
-        numbered.join(offsets, chunk_cols)
-        .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint") - 1)
-        .drop("_chunk", "_offset", "_rn")
+        small.unionByName(large)
+        .withColumn(id_col, (F.col("_first") + F.col("_k")).cast("bigint"))
+        .drop("_copies", "_chunk", "_offset", "_first", "_k")
     )

@@ -192,3 +192,19 @@ def test_merge_upgrades_a_legacy_catalog_table(spark, sf0001):
     assert_same_rows(spark_rows(merged), expected)
     assert_same_rows(spark_rows(again), expected)
     assert {"driver_age_raw", "driver_race", "violation_raw"} <= set(spark.table(name).columns)
+
+
+def test_ids_with_a_hot_group_of_copies(spark):
+    from roadside.operators.ids import assign_ids
+
+    # Made-up rows: one line copied 5000 times among 300 distinct lines.
+    hot = [("f.csv", 7, "same")] * 5000
+    rest = [("f.csv", i, f"line {i}") for i in range(300) if i != 7]
+    rest += [("g.csv", i, f"other {i}") for i in range(40)]
+    df = spark.createDataFrame(hot + rest, "file_name string, line_number long, text string").repartition(6)
+    got = assign_ids(df, ["file_name", "line_number"], 101, chunk_span=50, copy_block=700).collect()
+    assert len(got) == len(hot) + len(rest)
+    assert sorted(r["id"] for r in got) == list(range(101, 101 + len(got)))
+    order = sorted(got, key=lambda r: r["id"])
+    keys = [(r["file_name"], r["line_number"]) for r in order]
+    assert keys == sorted(keys)
