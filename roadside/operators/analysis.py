@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.functions import count_true, pct, pct_units, time_of_day
-from roadside.functions.text import country_key
+from roadside.functions.text import country_key, strip_space
 from roadside.operators.oracle_sql import (
     STOPS_CTE,
     TIME_OF_DAY_SQL,
@@ -405,8 +405,6 @@ HAVING count(*) >= 2"""
 
 def outcome_arrest_conflicts(stops: DataFrame) -> DataFrame:
     """Stops whose arrest flag and recorded outcome disagree."""
-    from roadside.functions.text import strip_space
-
     arrest_outcome = F.lower(strip_space("stop_outcome")) == "arrest"
     flag = F.col("is_arrested")
     conflict = F.when(
@@ -531,8 +529,6 @@ def stop_outcome_variants(*frames: DataFrame) -> DataFrame:
     outcomes are left out. Shows which spellings the headline warning count
     (any text containing 'warning') gathers under one outcome.
     """
-    from roadside.functions.text import strip_space
-
     texts = frames[0].select("stop_outcome")
     for f in frames[1:]:
         texts = texts.unionByName(f.select("stop_outcome"))

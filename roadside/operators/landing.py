@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.functions import count_true
-from roadside.functions.parsing import FIELD_RULES, is_missing, is_missing_trimmed
+from roadside.functions.parsing import FIELD_RULES, is_missing, is_missing_trimmed, parse_date
 from roadside.functions.text import strip_space
 from roadside.operators.oracle_sql import trim_sql
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, STOP_TYPES
@@ -132,8 +132,6 @@ def delivery_audit(landed: DataFrame) -> DataFrame:
 
 def late_rows_by_delivery(landed: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per delivery: dated rows, rows more than `late_after_days` late, max lag."""
-    from roadside.functions.parsing import parse_date
-
     stop_date, _ = parse_date("stop_date")
     lag = F.datediff(F.to_date("received_at"), stop_date)
     return (
