@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("tables_dir", help="folder holding the <table>.parquet files")
-    run.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    run.add_argument("--out", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = catalog[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

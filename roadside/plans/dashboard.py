@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadside.operators import reports as R
-from roadside.session import fresh_path
+from roadside.session import fresh_path, run_id
 from roadside.sources.stops import load_stops
 
 STOPS_VIEW = "stops"
@@ -135,13 +135,13 @@ def dashboard_reports(
 ) -> DataFrame:
     """Refresh the dashboard: write the headline figures and every report.
 
-    Each result is written as its own Parquet table under `output_dir`
-    (a fresh folder under the shared work folder by default), replacing
-    earlier content. The writes are independent jobs, submitted from a few
+    Each result is written as its own Parquet table in a new run folder
+    under `output_dir` (a fresh folder under the shared work folder by
+    default); earlier refreshes are left in place. The writes are independent jobs, submitted from a few
     threads so Spark runs them side by side. Returns one row per written
     table: its name, its path and its row count, read from the written files.
     """
-    out = output_dir or fresh_path(spark, "dashboard")
+    out = f"{output_dir or fresh_path(spark, 'dashboard')}/run={run_id()}"
     stops = load_stops(spark, tables_dir)
     results = {"headline_metrics": R.headline_metrics(stops)}
     results.update({name: f(stops) for name, f in R.REPORTS.items()})
@@ -149,7 +149,7 @@ def dashboard_reports(
     def write(item: tuple[str, DataFrame]) -> str:
         name, df = item
         path = f"{out}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.coalesce(1).write.parquet(path)
         return path
 
     with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadside.operators import classify as C
-from roadside.session import fresh_path
+from roadside.session import fresh_path, run_id
 from roadside.sources.stops import load_requests, load_stops
 
 
@@ -14,15 +14,15 @@ def _train_and_predict(
 ) -> DataFrame:
     stops = load_stops(spark, tables_dir)
     trained = C.train_predictor(stops, label)
-    model_dir = model_dir or fresh_path(spark, f"{label}_classifier")
+    run_dir = f"{model_dir or fresh_path(spark, f'{label}_classifier')}/run={run_id()}"
     if trained.model is not None:
-        trained.model.write().overwrite().save(f"{model_dir}/model")
+        trained.model.write().save(f"{run_dir}/model")
     spark.createDataFrame(
         [(label, trained.test_rows, trained.test_accuracy, trained.baseline_accuracy,
           trained.model is not None, trained.majority)],
         "label string, test_rows long, test_accuracy double, baseline_accuracy double, "
         "uses_tree boolean, majority_label string",
-    ).write.mode("overwrite").parquet(f"{model_dir}/holdout_report")
+    ).write.parquet(f"{run_dir}/holdout_report")
     features = C.form_features(load_requests(spark, tables_dir), stops)
     return trained.predict(features, output)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadside.operators import landing as L
 from roadside.operators.ids import assign_ids
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, stop_schema
-from roadside.session import fresh_path
+from roadside.session import fresh_path, run_id
 from roadside.sources import files
 from roadside.sources.csv import read_csv_text
 from roadside.sources.stops import load_landed, load_stops, spread_small_input
@@ -98,7 +98,7 @@ def quarantine_invalid_stop_rows(
     rejected = L.rejected_rows(L.parse_landed(landed, keep_text=True)).select(
         *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS]
     )
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    rejected.write.parquet(f"{quarantine_dir}/run={run_id()}")
     return L.invalid_fields(landed)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "roadside", *parts)
 
 
+def run_id() -> str:
+    """A unique name for one run's output folder, sorting in time order."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return work_path(spark, *parts, uuid.uuid4().hex)

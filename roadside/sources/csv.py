@@ -60,8 +60,7 @@ def write_csv_text(df: DataFrame, path: str) -> None:
     """
     (
         df.select(*[F.col(c).cast("string") for c in CSV_FIELDS])
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -58,7 +58,7 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 def write_partitioned(
     df: DataFrame, path: str, partition_cols: list[str], max_records_per_file: int = 5_000_000
 ) -> None:
-    """Overwrite a folder partitioned by `partition_cols`.
+    """Write a new folder partitioned by `partition_cols`.
 
     Rows are sorted by the partition keys inside each task, so every task
     writes one file per partition value at a time instead of keeping one
@@ -66,8 +66,7 @@ def write_partitioned(
     """
     (
         df.sortWithinPartitions(*partition_cols)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
+        .write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)
         .parquet(path)
     )

@@ -308,9 +308,10 @@ def stream_load_stop_csv(
             sinks.write_batch(
                 spark.createDataFrame([(start, n)], offset_schema).coalesce(1), offsets, batch_id
             )
-            L.rejected_rows(parsed).select(
+            rejected = L.rejected_rows(parsed).select(
                 *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS]
-            ).write.mode("overwrite").parquet(sinks.batch_folder(quarantine, batch_id))
+            )
+            sinks.write_batch(rejected, quarantine, batch_id)
         finally:
             parsed.unpersist()
 
@@ -351,32 +352,26 @@ def stream_repeat_vehicle_alerts(
 ) -> DataFrame:
     """Alerts for plates stopped three times or more within 24 hours.
 
-    Each batch's events are stored by (month, batch). A new stop can change
-    the counts of stops up to 24 hours after it, so alerts are recomputed for
-    the months a batch touches (and the next month when a stop falls on a
-    month's last day), from the stored events of those months and the month
-    before, and those months' alert partitions are replaced. Counts only grow
-    as stops arrive, so a replaced month loses no alert.
+    Each batch's events are stored under the batch, by month. A new stop can
+    change the counts of stops up to 24 hours after it, so alerts are
+    recomputed for the months a batch touches (and the next month when a
+    stop falls on a month's last day), from the stored events of those
+    months and the month before, and stored under the batch by month. The
+    current alerts of a month are those of the latest batch that recomputed
+    it. Counts only grow as stops arrive, so a newer version of a month
+    holds every alert of the older ones.
     """
     base = output_dir or fresh_path(spark, "stream_repeat_vehicle_alerts")
     events_dir, alerts_dir, checkpoint = f"{base}/events", f"{base}/alerts", f"{base}/_checkpoint"
-    event_schema = "vehicle string, event_time timestamp_ntz, month date, batch long"
-    alert_schema = "vehicle string, event_time timestamp_ntz, stops_in_24h long, month date"
+    event_schema = "vehicle string, event_time timestamp_ntz, batch long, month date"
+    alert_schema = "vehicle string, event_time timestamp_ntz, stops_in_24h long, batch long, month date"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = _with_event_time(_accepted(spread_small_input(batch))).select(
             canonical_plate("vehicle_number").alias("vehicle"), "event_time"
         ).filter(F.col("vehicle").isNotNull())
-        staged = rows.withColumn("month", F.trunc("event_time", "month")).withColumn(
-            "batch", F.lit(batch_id)
-        )
-        (
-            staged.repartition("month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch")
-            .parquet(events_dir)
-        )
+        staged = rows.withColumn("month", F.trunc("event_time", "month"))
+        sinks.write_batch(staged.repartition("month"), events_dir, batch_id, ["month"])
         reach = staged.select(
             "month", F.trunc(F.date_add(F.to_date("event_time"), 1), "month").alias("next")
         )
@@ -388,19 +383,15 @@ def stream_repeat_vehicle_alerts(
         alerts = repeat_alerts(events).withColumn("month", F.trunc("event_time", "month")).join(
             F.broadcast(affected), "month", "left_semi"
         )
-        (
-            alerts.repartition("month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(alerts_dir)
-        )
+        sinks.write_batch(alerts.repartition("month"), alerts_dir, batch_id, ["month"])
 
     stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
     _run(stream.writeStream.foreachBatch(process), checkpoint)
-    if not files.exists(spark, alerts_dir):
+    if not sinks.batch_ids(spark, alerts_dir):
         return spark.createDataFrame([], "vehicle string, event_time timestamp_ntz, stops_in_24h long")
-    return spark.read.schema(alert_schema).parquet(alerts_dir).select(
+    versions = spark.read.schema(alert_schema).parquet(alerts_dir)
+    latest = versions.groupBy("month").agg(F.max("batch").alias("batch"))
+    return versions.join(latest, ["month", "batch"], "left_semi").select(
         "vehicle", "event_time", "stops_in_24h"
     )
 

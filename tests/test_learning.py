@@ -35,5 +35,6 @@ def test_one_prediction_per_form(spark, sf001, job, label, column):
     assert len({r[0] for r in rows}) == len(rows)
     seen = {r[0] for r in load_stops(spark, sf001).select(label).distinct().collect()}
     assert {r[1] for r in rows} <= seen
-    report = spark.read.parquet(os.path.join(model_dir, "holdout_report")).first()
+    (run,) = [d for d in os.listdir(model_dir) if d.startswith("run=")]
+    report = spark.read.parquet(os.path.join(model_dir, run, "holdout_report")).first()
     assert report["test_accuracy"] >= report["baseline_accuracy"]

@@ -95,3 +95,17 @@ def test_stream_load_ids_and_rows(spark, sf001, arrivals):
     expected = duck_rows(sf001, L.LOAD_STOP_CSV_SQL)
     assert min(ids) > max(r[0] for r in expected) - len(expected)
     assert_same_rows([tuple(r)[4:] for r in rows], [r[1:] for r in expected])
+
+
+def test_replayed_batch_is_written_once(spark):
+    from roadside.streaming import sinks
+
+    base = os.path.join(_scratch(spark, "sink-"), "out")
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    sinks.write_batch(first, base, 0)
+    sinks.write_batch(spark.createDataFrame([(9,)], "x int"), base, 0)
+    sinks.write_batch(spark.createDataFrame([(3,)], "x int"), base, 1)
+    assert sinks.batch_ids(spark, base) == [0, 1]
+    got = sorted(r[0] for r in sinks.read_batches(spark, base, "x int").collect())
+    assert got == [1, 2, 3]
+    assert [r[0] for r in sinks.read_latest(spark, base, "x int").collect()] == [3]
