@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -370,20 +371,34 @@ def stream_repeat_vehicle_alerts(
         rows = _with_event_time(_accepted(spread_small_input(batch))).select(
             canonical_plate("vehicle_number").alias("vehicle"), "event_time"
         ).filter(F.col("vehicle").isNotNull())
-        staged = rows.withColumn("month", F.trunc("event_time", "month"))
-        sinks.write_batch(staged.repartition("month"), events_dir, batch_id, ["month"])
-        reach = staged.select(
-            "month", F.trunc(F.date_add(F.to_date("event_time"), 1), "month").alias("next")
+        # The batch's parsed rows feed the event write and the affected months.
+        staged = rows.withColumn("month", F.trunc("event_time", "month")).persist(
+            StorageLevel.MEMORY_AND_DISK
         )
-        affected = reach.select("month").unionByName(reach.select(F.col("next").alias("month"))).distinct()
-        needed = affected.unionByName(affected.select(F.add_months("month", -1).alias("month"))).distinct()
-        events = spark.read.schema(event_schema).parquet(events_dir).join(
-            F.broadcast(needed), "month", "left_semi"
-        )
-        alerts = repeat_alerts(events).withColumn("month", F.trunc("event_time", "month")).join(
-            F.broadcast(affected), "month", "left_semi"
-        )
-        sinks.write_batch(alerts.repartition("month"), alerts_dir, batch_id, ["month"])
+        try:
+            sinks.write_batch(staged.repartition("month"), events_dir, batch_id, ["month"])
+            reach = staged.select(
+                "month", F.trunc(F.date_add(F.to_date("event_time"), 1), "month").alias("next")
+            )
+            affected = (
+                reach.select("month")
+                .unionByName(reach.select(F.col("next").alias("month")))
+                .distinct()
+                .persist()
+            )
+            needed = affected.unionByName(
+                affected.select(F.add_months("month", -1).alias("month"))
+            ).distinct()
+            events = spark.read.schema(event_schema).parquet(events_dir).join(
+                F.broadcast(needed), "month", "left_semi"
+            )
+            alerts = repeat_alerts(events).withColumn("month", F.trunc("event_time", "month")).join(
+                F.broadcast(affected), "month", "left_semi"
+            )
+            sinks.write_batch(alerts.repartition("month"), alerts_dir, batch_id, ["month"])
+            affected.unpersist()
+        finally:
+            staged.unpersist()
 
     stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
     _run(stream.writeStream.foreachBatch(process), checkpoint)
