@@ -69,9 +69,12 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.size("rejected_fields") > 0)
 
 
-def invalid_fields(landed: DataFrame) -> DataFrame:
-    """One row per distinct (landing key, field) whose present value breaks its rule."""
-    parsed = parse_landed(landed, keep_text=True)
+def invalid_fields(landed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per distinct (landing key, field) whose present value breaks its rule.
+
+    `parsed` may pass in `parse_landed(landed, keep_text=True)` already built.
+    """
+    parsed = parsed if parsed is not None else parse_landed(landed, keep_text=True)
     exploded = rejected_rows(parsed).select(
         *LANDING_KEYS,
         F.explode("rejected_fields").alias("column_name"),

@@ -92,14 +92,25 @@ def load_csv_files(
 def quarantine_invalid_stop_rows(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Fields that break their rule; the rejected lines go to a quarantine folder."""
-    quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
+    """Fields that break their rule; the rejected lines go to a quarantine folder.
+
+    Each run writes a new folder holding the rejected lines, unchanged, and
+    the list of broken fields, which is read back as the result.
+    """
+    run_dir = f"{quarantine_dir or fresh_path(spark, 'quarantine')}/run={run_id()}"
     landed = load_landed(spark, tables_dir)
-    rejected = L.rejected_rows(L.parse_landed(landed, keep_text=True)).select(
-        *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS]
-    )
-    rejected.write.parquet(f"{quarantine_dir}/run={run_id()}")
-    return L.invalid_fields(landed)
+    parsed = L.parse_landed(landed, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        L.rejected_rows(parsed).select(
+            *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS]
+        ).write.parquet(f"{run_dir}/lines")
+        L.invalid_fields(landed, parsed).write.parquet(f"{run_dir}/fields")
+    finally:
+        parsed.unpersist()
+    return spark.read.schema(
+        "file_name string, line_number long, received_at timestamp_ntz, column_name string, "
+        "raw_value string"
+    ).parquet(f"{run_dir}/fields")
 
 
 def profile_stop_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,12 +151,15 @@ def upsert_redelivered_stops(
               for c in CSV_FIELDS],
         )
         landed = landed.select(*LANDING_KEYS, *CSV_FIELDS).unionByName(as_text)
-    latest = L.latest_versions(landed)
+    latest = L.latest_versions(landed).persist(StorageLevel.MEMORY_AND_DISK)
     next_version = f"version={len(versions) + 1:06d}"
-    L.rejected_rows(latest).write.mode("append").parquet(quarantine_dir)
-    L.accepted_rows(latest).select("file_name", "line_number", "received_at", *CSV_FIELDS).write.parquet(
-        f"{base}/{next_version}"
-    )
+    try:
+        L.rejected_rows(latest).write.mode("append").parquet(quarantine_dir)
+        L.accepted_rows(latest).select(
+            "file_name", "line_number", "received_at", *CSV_FIELDS
+        ).write.parquet(f"{base}/{next_version}")
+    finally:
+        latest.unpersist()
     return spark.read.parquet(f"{base}/{next_version}")
 
 
