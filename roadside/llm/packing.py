@@ -24,11 +24,11 @@ from tokenizers.models import BPE
 
 ID_BYTES = 4
 LAST_LATIN = "\u024f"
-CLOSING = ".,;:!?"
+CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Byte-level BPE writes a byte without a printable Latin-1 character as one from U+0100 on.
 UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SYMBOLS = {byte: 0x100 + n for n, byte in enumerate(UNPRINTABLE)}
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ROWS_PER_BATCH = 4_000
 
 
@@ -72,7 +72,7 @@ class WordIds(dict):
 
     Words repeat far more often than texts do, so each is encoded once and looked
     up afterwards. Words of Latin letters with closing punctuation,
-    nearly all there are, go to the merge model directly; `splits_plain_words`
+    nearly all there are, are looked up without case and punctuation; `splits_plain_words`
     tells whether the tokenizer would cut them the same way.
     """
 
@@ -82,25 +82,30 @@ class WordIds(dict):
         self.plain = splits_plain_words(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
+        encoded = self._encode(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = encoded = array("I", self._ids(word.decode())).tobytes()
+        self[word] = encoded
         return encoded
 
-    def _ids(self, word: str) -> list[int]:
-        if self.plain and max(word) <= LAST_LATIN:
-            lower = unicodedata.normalize("NFC", word).lower()
-            letters = lower.rstrip(CLOSING)
-            if letters.isalpha():
-                closing = lower[len(letters):]
-                if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                tokens = self.model.tokenize(letters)
-                return [token.id for token in (tokens + self.model.tokenize(closing) if closing else tokens)]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def of_text(self, text: str) -> bytes:
-        return b"".join([self[word] for word in text.encode().split()])
+    def _encode(self, word: bytes) -> bytes:
+        letters = word.rstrip(CLOSING)
+        if self.plain and letters:
+            if letters.isalpha():  # of bytes: ASCII letters only
+                lower = letters.lower()
+            else:
+                text = unicodedata.normalize("NFC", letters.decode()).lower()
+                lower = text.encode() if text.isalpha() and max(text) <= LAST_LATIN else None
+            if lower and lower != word:
+                return self[lower] + self[word[len(letters):]] if len(letters) < len(word) else self[lower]
+            if lower:
+                symbols = lower.decode("latin-1")
+                tokens = self.model.tokenize(symbols if symbols.isascii() else symbols.translate(BYTE_SYMBOLS))
+                return array("I", [token.id for token in tokens]).tobytes()
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    def of_text(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def splits_plain_words(tokenizer: Tokenizer) -> bool:
@@ -160,8 +165,9 @@ def pack_documents(
             pieces = []
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(at, ROWS_PER_BATCH)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = words.of_text(text or "") + end
+                texts = part.column(1).cast(pa.binary()).to_pylist()
+                for doc_id, text in zip(part.column(0).to_pylist(), texts):
+                    ids = words.of_text(text or b"") + end
                     for piece, start in enumerate(range(0, len(ids), piece_bytes)):
                         cut = ids[start:start + piece_bytes]
                         pieces.append((doc_id, piece, start // ID_BYTES, len(cut) // ID_BYTES, cut))
