@@ -14,6 +14,7 @@ from roadside.llm.chats import format_reply_trees, linear_threads, read_learned,
 from roadside.llm.decontamination import find_overlaps
 from roadside.llm.packing import pack_documents
 from roadside.llm.pages import extract_main_text
+from roadside.llm.passages import remove_repeated_passages
 from roadside.llm.quality import held_out, score_quality, train_quality_model
 from roadside.llm.sharding import assign_shards, plan_slot_map, slotted_records, store_slot_map
 from roadside.llm.vector_search import nearest
@@ -91,3 +92,10 @@ def find_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once repeated passages of 35 words and more are gone."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeated_passages(documents).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
