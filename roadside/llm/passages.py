@@ -4,7 +4,7 @@ Recurring passages are confirmed in two exchanges of packed hashes: first of a
 few anchor phrases per text, then of the windows around anchors that recur. The
 documents are dealt into chunks, and every chunk sends each hash at most twice,
 so a passage in a third of all texts weighs no more than others. What recurs in
-a chunk is compiled into its own Aho-Corasick automaton, which then reads all
+a chunk is compiled into its own Aho-Corasick automaton, which then reads the
 documents of the chunk and marks every occurrence.
 """
 
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from roadside.llm.hashing import is_member, sequence_hashes, word_hashes
 
 ANCHOR_WORDS = 12
-SYMBOL = np.uint64(0x7FFFFFFF)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-PACKED = "bucket int, chunk int, hashes binary"
+PACKED = "bucket int, chunks binary, hashes binary"
 
 
 def anchor_positions(phrases: np.ndarray, width: int) -> np.ndarray:
@@ -42,20 +41,24 @@ def anchor_positions(phrases: np.ndarray, width: int) -> np.ndarray:
     return (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def packed(hashes: np.ndarray, chunks: np.ndarray | int, buckets: int) -> pa.RecordBatch:
-    """Hashes grouped by receiving bucket and sending chunk, each at most twice."""
-    group = (hashes % np.uint64(buckets)).astype(np.int64) << 32 | chunks
-    order = np.lexsort((hashes, group))
-    hashes, group = hashes[order], group[order]
+def split_at(changes: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where a sorted column changes, and the bytes of each column between those places."""
+    starts = np.flatnonzero(np.diff(changes, prepend=-1))
+    return starts, *([part.tobytes() for part in np.split(c, starts[1:])] if len(starts) else [] for c in columns)
+
+
+def packed(hashes: np.ndarray, chunks: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row per receiving bucket with its hashes and who sent them, each hash at most twice by a chunk."""
+    to = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((hashes, to << 32 | chunks))
+    hashes, chunks, to = hashes[order], chunks[order].astype(np.uint32), to[order]
     third = np.zeros(len(hashes), bool)
-    third[2:] = (hashes[2:] == hashes[:-2]) & (group[2:] == group[:-2])
-    hashes, group = hashes[~third], group[~third]
-    starts = np.flatnonzero(np.diff(group, prepend=-1))
-    parts = [part.tobytes() for part in np.split(hashes, starts[1:])] if len(starts) else []
+    third[2:] = (hashes[2:] == hashes[:-2]) & (chunks[2:] == chunks[:-2])
+    hashes, chunks, to = hashes[~third], chunks[~third], to[~third]
+    starts, hash_parts, chunk_parts = split_at(to, hashes, chunks)
     return pa.RecordBatch.from_arrays(
-        [pa.array(group[starts] >> 32, pa.int32()), pa.array(group[starts] & 0xFFFFFFFF, pa.int32()),
-         pa.array(parts, pa.binary())],
-        names=["bucket", "chunk", "hashes"],
+        [pa.array(to[starts], pa.int32()), pa.array(chunk_parts, pa.binary()), pa.array(hash_parts, pa.binary())],
+        names=["bucket", "chunks", "hashes"],
     )
 
 
@@ -63,20 +66,25 @@ def recurring(sent: DataFrame, buckets: int) -> DataFrame:
     """To each chunk, which of the hashes it sent were sent more than once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), sent_schema)
-        parts = [np.frombuffer(part, np.uint64) for part in table["hashes"].to_pylist()]
-        if not parts:
+        hash_parts, chunk_parts = [], []
+        for batch in batches:
+            chunk_parts += [np.frombuffer(part, np.uint32) for part in batch.column(1).to_pylist()]
+            hash_parts += [np.frombuffer(part, np.uint64) for part in batch.column(2).to_pylist()]
+        if not hash_parts:
             return
-        hashes = np.concatenate(parts)
-        chunks = np.repeat(table["chunk"].to_numpy(), [len(part) for part in parts])
+        hashes, chunks = np.concatenate(hash_parts), np.concatenate(chunk_parts).astype(np.int64)
         order = np.argsort(hashes)
         hashes, chunks = hashes[order], chunks[order]
         same = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
         again = same[1:] | same[:-1]
-        yield packed(hashes[again], chunks[again].astype(np.int64), 1)
+        hashes, chunks = hashes[again], chunks[again]
+        order = np.argsort(chunks, kind="stable")
+        starts, parts = split_at(chunks[order], hashes[order])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(chunks[order][starts], pa.int32()), pa.array(parts, pa.binary())], names=["chunk", "hashes"]
+        )
 
-    sent_schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("hashes", pa.binary())])
-    return sent.repartition(buckets, "bucket").mapInArrow(find, PACKED)
+    return sent.repartition(buckets, "bucket").mapInArrow(find, "chunk int, hashes binary")
 
 
 def known(table: pa.Table) -> np.ndarray:
@@ -84,6 +92,16 @@ def known(table: pa.Table) -> np.ndarray:
     return np.unique(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(p, np.uint64) for p in table["hashes"].to_pylist())]))
 
 
+def word_symbols(words: np.ndarray) -> np.ndarray:
+    """Two symbols per word: 6 bits of its hash, then 24 more above them.
+
+    The automaton looks through a state's transitions one by one, so they must be
+    few even where thousands of passages begin.
+    """
+    first, second = words & np.uint64(63), (words >> np.uint64(6) & np.uint64(0xFFFFFF)) + np.uint64(64)
+    return np.column_stack([first, second]).astype(np.int64)
+
+
 def compile_passages(texts: list[np.ndarray], recurs: list[np.ndarray], window: int) -> ahocorasick.Automaton:
     """An automaton over sequences of words that finds every recurring passage.
 
@@ -94,7 +112,7 @@ def compile_passages(texts: list[np.ndarray], recurs: list[np.ndarray], window:
         edges = np.flatnonzero(np.diff(starts.astype(np.int8), prepend=0, append=0))
         for first, end in edges.reshape(-1, 2).tolist():
             for start in [*range(first, end - 1, window), end - 1]:
-                automaton.add_word(tuple(symbols[start:start + window].tolist()))
+                automaton.add_word(tuple(symbols[start:start + window].ravel().tolist()))
     automaton.make_automaton()
     return automaton
 
@@ -102,10 +120,10 @@ def compile_passages(texts: list[np.ndarray], recurs: list[np.ndarray], window:
 def covered_words(automaton: ahocorasick.Automaton, symbols: np.ndarray) -> np.ndarray:
     """Which words of a text lie in an occurrence of a passage."""
     change = np.zeros(len(symbols) + 1, np.int64)
-    if len(automaton):
-        for last, length in automaton.iter(tuple(symbols.tolist())):
-            change[last + 1 - length] += 1
-            change[last + 1] -= 1
+    for last, length in automaton.iter(tuple(symbols.ravel().tolist())):
+        end = (last + 1) // 2
+        change[end - length // 2] += 1
+        change[end] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
@@ -169,15 +187,20 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
             words = word_hashes((text or b"").split())
             found.append(sequence_hashes(words, window)[is_member(anchors(words)[1], recurring_anchors)])
         chunk = texts["__chunk"][0].as_py() if texts.num_rows else 0
-        return pa.Table.from_batches([packed(np.concatenate(found), chunk, buckets)])
+        hashes = np.concatenate(found)
+        return pa.Table.from_batches([packed(hashes, np.full(len(hashes), chunk), buckets)])
 
     def remove(texts: pa.Table, windows_known: pa.Table) -> pa.Table:
         recurring_windows, original = known(windows_known), texts["text"].cast(pa.binary()).to_pylist()
         hashed = [word_hashes((text or b"").split()) for text in original]
         recurs = [is_member(sequence_hashes(words, window), recurring_windows) for words in hashed]
-        symbols = [(words & SYMBOL).astype(np.int64) for words in hashed]
+        symbols = [word_symbols(words) for words in hashed]
         automaton = compile_passages(symbols, recurs, window)
-        removed = [covered_words(automaton, sequence) for sequence in symbols]
+        # A text without a recurring window holds no passage, so the automaton needn't read it.
+        removed = [
+            covered_words(automaton, sequence) if starts.any() else np.zeros(len(sequence), bool)
+            for sequence, starts in zip(symbols, recurs)
+        ]
         kept = [text and without_words(text, marks) for text, marks in zip(original, removed)]
         result = texts.drop_columns("__chunk")
         result = result.set_column(columns.index("text"), "text", pa.array(kept, pa.binary()).cast(pa.string()))
