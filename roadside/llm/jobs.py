@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.decontamination import find_overlaps
+from roadside.llm.near_duplicates import link_near_duplicates
 from roadside.llm.packing import pack_documents
 from roadside.llm.pages import extract_main_text
 from roadside.llm.passages import remove_repeated_passages
@@ -99,3 +100,9 @@ def repeated_passage_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return remove_repeated_passages(documents).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: 3-word shingles that overlap by 90% and more."""
+    documents = read_table(spark, tables_dir, "documents")
+    return link_near_duplicates(documents, n=3, percent=90).drop("text_key")
