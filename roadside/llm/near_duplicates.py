@@ -212,7 +212,8 @@ def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, ti
         F.xxhash64("cluster", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
     )
     same = keyed["doc_id"].eqNullSafe(tiles["doc_id"]) & (keyed["text_key"].eqNullSafe(tiles["text_key"]))
-    placed = keyed.join(tiles, same).select("tile", "set_id", "text")
+    # The tiles grow with the corpus, so they are merged at every size, never broadcast.
+    placed = keyed.join(tiles.hint("merge"), same).select("tile", "set_id", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in (b.column(0), b.column(1), b.column(2).cast(pa.binary())))))
