@@ -191,10 +191,10 @@ def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, ti
                 names=["doc_id", "text_key", "n_shingles", "set_id", "parts"],
             )
 
-    described = stored(keyed.mapInArrow(describe, keyed.select(
-        "doc_id", "text_key", F.lit(0).cast("long").alias("n_shingles"), F.lit(0).cast("long").alias("set_id"),
-        F.lit(b"").alias("parts"),
-    ).schema))
+    id_type = dict(keyed.dtypes)["doc_id"]
+    described = stored(keyed.mapInArrow(
+        describe, f"doc_id {id_type}, text_key long, n_shingles long, set_id long, parts binary"
+    ))
     clusters = connected_components(sets_with_common_parts(described.filter("set_id is not null"), buckets))
 
     # One document stands for each set of a cluster.

@@ -72,7 +72,7 @@ def stacked(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
-    vectors_per_block: int = 1024, queries_per_block: int = 512,
+    vectors_per_block: int = 2048, queries_per_block: int = 1024,
 ) -> DataFrame:
     """The `k` best rows for each query by integer inner product: `query_id`, `rank`, `vec_id`, `score`.
 
