@@ -19,7 +19,7 @@ from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, stop_sc
 from roadside.session import fresh_path, run_id
 from roadside.sources import files
 from roadside.sources.csv import read_csv_text
-from roadside.sources.stops import load_landed, load_stops, spread_small_input
+from roadside.sources.stops import load_landed, load_stops
 from roadside.sources.tables import max_id
 
 LOAD_ORDER = ["received_at", "file_name", "line_number"]
@@ -85,7 +85,7 @@ def load_csv_files(
     quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Load CSV files (header plus 16 text fields) into a stop table folder."""
-    landed = spread_small_input(read_csv_text(spark, csv_path))
+    landed = read_csv_text(spark, csv_path)
     return load_landed_rows(spark, landed, load_stops(spark, tables_dir), table_dir, quarantine_dir)
 
 

@@ -17,7 +17,7 @@ from roadside.operators.oracle_sql import plate_sql
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, csv_text_schema, stop_schema
 from roadside.session import fresh_path
 from roadside.sources import files
-from roadside.sources.stops import LANDED_TABLE, load_stops, spread_small_input
+from roadside.sources.stops import LANDED_TABLE, load_stops
 from roadside.sources.tables import max_id
 from roadside.streaming import sinks
 
@@ -51,35 +51,9 @@ def _accepted(stream: DataFrame) -> DataFrame:
     return L.accepted_rows(L.parse_landed(stream))
 
 
-def _parsed_in_parallel(stream: DataFrame) -> DataFrame:
-    """Parse streamed rows after spreading them round-robin over all cores.
-
-    Callers count accepted rows inside their aggregates rather than filtering
-    first: a filter on parse results would be moved below the redistribution
-    and the parse with it.
-    """
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    return L.parse_landed(stream.repartition(cores)).withColumn(
-        "_accepted", F.size("rejected_fields") == 0
-    )
-
-
-def _timed_rows_in_parallel(stream: DataFrame) -> DataFrame:
-    """Accepted streamed rows with an event time, parsed on all cores.
-
-    A flat-map (explode of a one- or zero-element array) keeps only accepted
-    rows with both date and time. Unlike a filter, a generator is not moved
-    below the round-robin redistribution, so the parse stays parallel.
-    """
-    parsed = _parsed_in_parallel(stream)
-    t = event_time("stop_date", "stop_time")
-    keep = F.col("_accepted") & t.isNotNull()
-    return parsed.select(
-        "*",
-        F.explode(F.when(keep, F.array(t)).otherwise(F.array().cast("array<timestamp_ntz>"))).alias(
-            "event_time"
-        ),
-    )
+def _parsed(stream: DataFrame) -> DataFrame:
+    """Parsed streamed rows, each marked as accepted or not."""
+    return L.parse_landed(stream).withColumn("_accepted", F.size("rejected_fields") == 0)
 
 
 def _with_event_time(rows: DataFrame) -> DataFrame:
@@ -88,6 +62,11 @@ def _with_event_time(rows: DataFrame) -> DataFrame:
     )
 
 
+def _timed_rows(stream: DataFrame) -> DataFrame:
+    """Accepted streamed rows with an event time."""
+    return _with_event_time(_parsed(stream).filter("_accepted"))
+
+
 def _run(stream_writer, checkpoint: str, available_now: bool = True):
     writer = stream_writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -123,7 +102,7 @@ def stream_headline_metrics(
 ) -> DataFrame:
     """Running total stops, warnings and arrests; a snapshot after every batch."""
     result, checkpoint = _dirs(spark, "stream_headline_metrics", output_dir)
-    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
+    parsed = _parsed(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     ok = F.col("_accepted")
     figures = parsed.agg(
         count_true(ok).alias("total_stops"),
@@ -143,7 +122,7 @@ def stream_country_violation_counts(
 ) -> DataFrame:
     """Running stops and arrests per (country, violation)."""
     result, checkpoint = _dirs(spark, "stream_country_violation_counts", output_dir)
-    parsed = _parsed_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
+    parsed = _parsed(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     ok = F.col("_accepted")
     counts = (
         parsed.groupBy("country_name", "violation")
@@ -169,7 +148,7 @@ def stream_vehicle_stop_sessions(
     state store, so a late stop still extends or joins sessions correctly.
     """
     result, checkpoint = _dirs(spark, "stream_vehicle_stop_sessions", output_dir)
-    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
+    rows = _timed_rows(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     sessions = (
         rows.withColumn("vehicle", canonical_plate("vehicle_number"))
         .filter(F.col("vehicle").isNotNull())
@@ -209,7 +188,7 @@ def stream_hourly_stop_counts(
     """
     result, checkpoint = _dirs(spark, "stream_hourly_stop_counts", output_dir)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, stops long, arrests long"
-    rows = _timed_rows_in_parallel(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
+    rows = _timed_rows(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
     # Watermarks need a TIMESTAMP column: the same instant read as UTC, built
     # from time-zone-free epoch microseconds, so hour windows align on UTC
     # hours, which are the NTZ hours. The reported bounds come from the NTZ time.
@@ -259,7 +238,7 @@ def stream_dedupe_csv_rows(
     schema = csv_text_schema(with_landing=True)
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
-        first = L.earliest_versions(spread_small_input(batch)).select(*LANDING_KEYS, *CSV_FIELDS)
+        first = L.earliest_versions(batch).select(*LANDING_KEYS, *CSV_FIELDS)
         seen = sinks.read_batches(spark, result, schema, before=batch_id).select("file_name", "line_number")
         sinks.write_batch(first.join(seen, ["file_name", "line_number"], "left_anti"), result, batch_id)
 
@@ -300,7 +279,7 @@ def stream_load_stop_csv(
         earlier = sinks.read_batches(spark, offsets, offset_schema, before=batch_id)
         row = earlier.agg(F.max(F.col("first_id") + F.col("row_count"))).first()
         start = row[0] if row and row[0] is not None else first_id
-        parsed = L.parse_landed(spread_small_input(batch), keep_text=True).persist()
+        parsed = L.parse_landed(batch, keep_text=True).persist()
         try:
             accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
             numbered = assign_ids(accepted, ["received_at", "file_name", "line_number"], start)
@@ -368,7 +347,7 @@ def stream_repeat_vehicle_alerts(
     alert_schema = "vehicle string, event_time timestamp_ntz, stops_in_24h long, batch long, month date"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _with_event_time(_accepted(spread_small_input(batch))).select(
+        rows = _with_event_time(_accepted(batch)).select(
             canonical_plate("vehicle_number").alias("vehicle"), "event_time"
         ).filter(F.col("vehicle").isNotNull())
         # The batch's parsed rows feed the event write and the affected months.
