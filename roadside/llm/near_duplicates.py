@@ -1,8 +1,8 @@
 """Link documents whose sets of word n-grams are alike, exactly.
 
 Equal sets count as one. A set is cut into more parts than two linked sets can
-differ in, so linked sets share a whole part; documents with a common part form
-clusters. A cluster is compared in tiles of one size band: hashed bitmaps bound
+differ in, so linked sets share a whole part, one of their rarest; documents with
+such a part in common form clusters. A cluster is compared in tiles of one size band: hashed bitmaps bound
 every overlap from above, and what they can't rule out is decided by
 intersecting the sorted n-grams.
 """
@@ -62,22 +62,28 @@ def allowed_difference(band: int, percent: int) -> int:
     return int(2 * BAND_RATIO ** (band + 1) * (100 - percent) / (100 + percent))
 
 
-def parts(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the filled parts of a set; linked sets have one in common.
+def parts(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the filled parts of a set, band by band; and how many there are and are needed.
 
-    If a set fills too few parts, its single n-grams are added: of two linked
-    sets either one fills enough, or both have them.
+    At most the allowed difference of parts can differ between linked sets. So
+    they have one in common among one more than that, if both leave out those
+    that come last in any order that holds for all sets. If a set fills too few
+    parts, all are needed and its single n-grams are added: of two linked sets
+    either one fills enough, or both have them.
     """
-    found = []
+    found, counts = [], []
     for band in bands(len(grams), percent):
         count = n_parts(band, percent)
         place = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1))
         salt = np.uint64(band) << np.uint64(40)
         found.append(mixed(np.add.reduceat(mixed(grams), starts) + (place[starts] | salt)))
-        if len(starts) <= allowed_difference(band, percent):
+        needed = allowed_difference(band, percent) + 1
+        counts.append((len(starts), min(needed, len(starts))))
+        if len(starts) < needed:
             found.append(mixed(grams + salt))
-    return np.concatenate(found)
+            counts.append((len(grams), len(grams)))
+    return np.concatenate(found), np.array(counts, np.int64)
 
 
 def pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,43 +101,113 @@ def to_first(hashes: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[starts], sets[starts], pairs(sets, firsts)
 
 
+def by_bucket(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
+    """The buckets that hashes belong to, and the bytes of each column for each of them."""
+    to = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    starts = np.flatnonzero(np.diff(to[order], prepend=-1))
+    cut = [[x.tobytes() for x in np.split(c[order], starts[1:])] if len(starts) else [] for c in columns]
+    return pa.array(to[order][starts], pa.int32()), [pa.array(c, pa.binary()) for c in cut]
+
+
+def joined(values: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values), kind)
+
+
+def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash above its first 32 bits, which are all that is sent to be counted."""
+    return (hashes % np.uint64(buckets)) << np.uint64(32) | hashes >> np.uint64(32)
+
+
+def rarest_parts(parts: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Which parts are among the needed rarest of their set and band; equals go by hash."""
+    lengths, needed = counts.T
+    group = np.repeat(np.arange(len(counts)), lengths)
+    order = np.lexsort((parts, uses, group))
+    chosen = np.empty(len(parts), bool)
+    chosen[order] = np.arange(len(parts)) - np.repeat(np.cumsum(lengths) - lengths, lengths) < np.repeat(needed, lengths)
+    return chosen
+
+
 def sets_with_common_parts(sets: DataFrame, buckets: int) -> DataFrame:
-    """Pairs (`a`, `b`) that connect all sets with a common part, few per set.
+    """Pairs (`a`, `b`) that connect all sets with a common part among their rarest, few per set.
 
-    Every batch joins its own sets first and sends each hash once, so a part
-    that very many sets share is no heavier than others.
+    The sets are dealt into chunks. First each chunk learns how many sets of the
+    corpus use its parts. Then it sends the rare ones that others use as well. So
+    texts that only quote the same passages stay apart. Each chunk sends a part
+    once, so one that very many sets share is no heavier than others.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(p, np.uint64) for p in batch.column(1).to_pylist()]
-            if not found:
-                continue
-            hashes, firsts, linked = to_first(
-                np.concatenate(found), np.repeat(batch.column(0).to_numpy(), list(map(len, found)))
-            )
-            to = (hashes % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(to, kind="stable")
-            starts = np.flatnonzero(np.diff(to[order], prepend=-1))
-            columns = [[x.tobytes() for x in np.split(c[order], starts[1:])] for c in (hashes, firsts)]
-            passed = [b""] * len(starts)
-            passed[0] = linked.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(to[order][starts], pa.int32()), *(pa.array(c, pa.binary()) for c in (*columns, passed))],
-                names=["bucket", "hashes", "sets", "linked"],
-            )
+            yield batch.take(pa.array(np.unique(batch.column(1).to_numpy(), return_index=True)[1]))
+
+    def distinct_sets(chunk: pa.Table) -> pa.Table:
+        return chunk.take(pa.array(np.unique(chunk["set_id"].to_numpy(), return_index=True)[1]))
+
+    def send_to_count(chunk: pa.Table) -> pa.Table:
+        hashes, uses = np.unique(joined(distinct_sets(chunk)["parts"].to_pylist(), np.uint64), return_counts=True)
+        to, columns = by_bucket(hashes, buckets, (hashes >> np.uint64(32)).astype(np.uint32), uses.astype(np.uint32))
+        chunks = pa.array(np.full(len(to), chunk["chunk"][0].as_py()), pa.int32())
+        return pa.table([to, chunks, *columns], names=["bucket", "chunk", "hashes", "uses"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        if not rows:
+            return
+        to, chunks, hashes, uses = zip(*rows)
+        lengths = [len(h) // 4 for h in hashes]
+        keys = np.repeat(np.array(to, np.uint64) << np.uint64(32), lengths) | joined(hashes, np.uint32)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) > 0]))
+        totals = np.empty(len(keys), np.int64)
+        totals[order] = np.repeat(
+            np.add.reduceat(joined(uses, np.uint32)[order].astype(np.int64), starts), np.diff(np.append(starts, len(keys)))
+        )
+        ends = np.cumsum(lengths)
+        for chunk, end, length in zip(chunks, ends, lengths):
+            own, total = keys[end - length:end], totals[end - length:end]
+            if (total > 1).any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk], pa.int32()), pa.array([own[total > 1].tobytes()]), pa.array([total[total > 1].tobytes()])],
+                    names=["chunk", "keys", "totals"],
+                )
+
+    def send_rare(chunk: pa.Table, shared: pa.Table) -> pa.Table:
+        chunk = distinct_sets(chunk)
+        hashes = joined(chunk["parts"].to_pylist(), np.uint64)
+        counts = [np.frombuffer(c, np.int64).reshape(-1, 2) for c in chunk["counts"].to_pylist()]
+        keys, totals = joined(shared["keys"].to_pylist(), np.uint64), joined(shared["totals"].to_pylist(), np.int64)
+        if not len(keys) or not len(hashes):
+            return pa.table([[], [], [], []], schema=pa.schema(
+                [("bucket", pa.int32()), ("hashes", pa.binary()), ("sets", pa.binary()), ("linked", pa.binary())]
+            ))
+        order = np.argsort(keys)
+        own = short_keys(hashes, buckets)
+        at = np.minimum(np.searchsorted(keys[order], own), len(keys) - 1)
+        uses = np.where(keys[order][at] == own, totals[order][at], 1)
+        sent = rarest_parts(hashes, np.concatenate(counts), uses) & (uses > 1)
+        owners = np.repeat(chunk["set_id"].to_numpy(), [c[:, 0].sum() for c in counts])
+        hashes, firsts, linked = to_first(hashes[sent], owners[sent])
+        to, columns = by_bucket(hashes, buckets, hashes, firsts)
+        passed = pa.array([linked.tobytes(), *[b""] * len(to)][:len(to)], pa.binary())
+        return pa.table([to, *columns, passed], names=["bucket", "hashes", "sets", "linked"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received: list[list[bytes]] = [[], [], []]
         for batch in batches:
             for column, values in zip(received, batch.columns[1:]):
                 column += values.to_pylist()
-        hashes, firsts, linked = (np.frombuffer(b"".join(c), t) for c, t in zip(received, (np.uint64, np.int64, np.int64)))
+        hashes, firsts, linked = (joined(c, t) for c, t in zip(received, (np.uint64, np.int64, np.int64)))
         both = np.concatenate([linked.reshape(-1, 2), to_first(hashes, firsts)[2].reshape(-1, 2)])
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
-    sent = sets.select("set_id", "parts").mapInArrow(send, PACKED)
-    return sent.repartition(buckets, "bucket").mapInArrow(join, "a long, b long").distinct()
+    dealt = sets.select(F.pmod(F.xxhash64("set_id"), F.lit(buckets)).cast("int").alias("chunk"), "set_id", "counts", "parts")
+    chunks = dealt.mapInArrow(once, dealt.schema).groupBy("chunk")
+    to_count = chunks.applyInArrow(send_to_count, "bucket int, chunk int, hashes binary, uses binary")
+    shared = to_count.repartition(buckets, "bucket").mapInArrow(count, "chunk int, keys binary, totals binary")
+    rare = chunks.cogroup(shared.groupBy("chunk")).applyInArrow(send_rare, PACKED)
+    return rare.repartition(buckets, "bucket").mapInArrow(join, "a long, b long").distinct()
 
 
 def linked_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -184,16 +260,16 @@ def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, ti
         for batch in batches:
             sets = [shingles(text, n) for text in batch.column(2).cast(pa.binary()).to_pylist()]
             set_ids = [int(mixed(mixed(s).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
-            found = [parts(s, percent).tobytes() if len(s) else None for s in sets]
+            found = [[part.tobytes() for part in parts(s, percent)] if len(s) else [None, None] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(list(map(len, sets)), pa.int64()),
-                 pa.array(set_ids, pa.int64()), pa.array(found, pa.binary())],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "parts"],
+                 pa.array(set_ids, pa.int64()), *(pa.array([f[i] for f in found], pa.binary()) for i in (0, 1))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "parts", "counts"],
             )
 
     id_type = dict(keyed.dtypes)["doc_id"]
     described = stored(keyed.mapInArrow(
-        describe, f"doc_id {id_type}, text_key long, n_shingles long, set_id long, parts binary"
+        describe, f"doc_id {id_type}, text_key long, n_shingles long, set_id long, parts binary, counts binary"
     ))
     clusters = connected_components(sets_with_common_parts(described.filter("set_id is not null"), buckets))
 
@@ -226,7 +302,7 @@ def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, ti
 
     links = placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
     groups = connected_components(links.distinct()).withColumnsRenamed({"node": "set_id", "component": "group"})
-    grouped = described.drop("parts").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    grouped = described.drop("parts", "counts").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     smallest = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
