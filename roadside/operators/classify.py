@@ -79,10 +79,12 @@ def _features(joined: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(labels: list[str]) -> Pipeline:
+def _pipeline(train: DataFrame, labels: list[str]) -> Pipeline:
+    """The steps to fit; the tree gets a bin for every category, however many there are."""
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"_{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
-    )
+    ).fit(train)
+    most_categories = max(len(values) for values in indexer.labelsArray) + 1  # one for unseen values
     assembler = VectorAssembler(
         inputCols=[f"_{c}_ix" for c in CATEGORICAL] + NUMERIC,
         outputCol="_features",
@@ -93,7 +95,7 @@ def _pipeline(labels: list[str]) -> Pipeline:
         labelCol="_label",
         predictionCol="_prediction",
         maxDepth=6,
-        maxBins=256,
+        maxBins=max(256, most_categories),
         minInstancesPerNode=50,
         minInfoGain=1e-4,
         seed=7,
@@ -122,7 +124,7 @@ def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
         majority = (
             train.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label)).first()[0]
         )
-        model = _pipeline(labels).fit(label_index.transform(train))
+        model = _pipeline(train, labels).fit(label_index.transform(train))
         held_out = model.transform(examples.filter(F.col("_bucket").isin(0, VALIDATION_REMAINDER)))
         valid = F.col("_bucket") == VALIDATION_REMAINDER
         test = F.col("_bucket") == 0

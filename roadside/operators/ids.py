@@ -6,7 +6,8 @@ A global row_number() moves every row into one task. Instead:
    aggregation first, so a group of copies never meets in one task as rows);
 2. distinct rows are cut into chunks (the leading order columns plus ranges
    of the last, numeric, order column); chunk totals get running offsets in
-   a table with one row per chunk;
+   two levels: chunks within a span of the first order column (a day, if it is
+   a time), then the spans, so that one task sees one row per span only;
 3. inside a chunk, each distinct row's first id is the chunk offset plus the
    copies of the rows before it;
 4. copies are expanded back: small groups in place, large groups in blocks
@@ -21,12 +22,14 @@ distinct rows) and removes the one-task hot spot of a large group of copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Values of the last order column that share one numbering chunk.
 CHUNK_SPAN = 100_000
+# Chunks whose offsets are summed together where only a number orders the rows.
+SPAN_CHUNKS = 1_000
 # Copies of one row expanded by one task.
 COPY_BLOCK = 1_000_000
 
@@ -35,6 +38,14 @@ def _orderable(field: T.StructField) -> bool:
     return not isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
 
 
+def _span(df: DataFrame, lead: list[str]) -> Column:
+    """A coarser key in the same order as the chunks."""
+    if not lead:
+        return F.floor(F.col("_chunk") / SPAN_CHUNKS)
+    is_time = isinstance(df.schema[lead[0]].dataType, (T.TimestampType, T.TimestampNTZType))
+    return F.to_date(lead[0]) if is_time else F.col(lead[0])
+
+
 def assign_ids(
     df: DataFrame,
     order_by: list[str],
@@ -56,9 +67,15 @@ def assign_ids(
         .withColumn("_chunk", F.floor(F.col(last) / chunk_span))
     )
     totals = distinct.groupBy(*chunk_cols).agg(F.sum("_copies").alias("_chunk_rows"))
-    running = Window.orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = totals.select(
-        *chunk_cols, (F.sum("_chunk_rows").over(running) - F.col("_chunk_rows")).alias("_offset")
+    totals = totals.withColumn("_span", _span(df, lead))
+    earlier_chunks = Window.partitionBy("_span").orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = totals.groupBy("_span").agg(F.sum("_chunk_rows").alias("_span_rows")).select(
+        "_span", F.coalesce(F.sum("_span_rows").over(earlier_spans), F.lit(0)).alias("_span_offset")
+    )
+    within = F.coalesce(F.sum("_chunk_rows").over(earlier_chunks), F.lit(0))
+    offsets = totals.withColumn("_within", within).join(spans, "_span").select(
+        *chunk_cols, (F.col("_span_offset") + F.col("_within")).alias("_offset")
     )
     # Distinct rows sharing an order key are ordered by a hash of their other
     # columns: cheaper to sort than the columns themselves, and repeatable.

@@ -529,6 +529,27 @@ WHERE violation IS NOT NULL
 ORDER BY age_group, driver_race, total_stops DESC, violation"""
 
 
+def violation_filter_by_age_race(
+    stops: DataFrame, age_band: str = "26-35", race: str = "White"
+) -> DataFrame:
+    """The violations of drivers of one age band and race, with their share of that group's stops.
+
+    The group total counts NULL violations too. A group without stops gives no rows.
+    """
+    chosen = stops.filter(
+        F.col("driver_age").isNotNull()
+        & (age_group("driver_age") == age_band)
+        & (F.col("driver_race") == race)
+    )
+    return violations_by_age_race(chosen).select("violation", "total_stops", "pct_of_group")
+
+
+VIOLATION_FILTER_BY_AGE_RACE_SQL = f"""
+SELECT violation, total_stops, pct_of_group FROM ({VIOLATIONS_BY_AGE_RACE_SQL})
+WHERE age_group = '26-35' AND driver_race = 'White'
+ORDER BY total_stops DESC, violation"""
+
+
 def stops_by_year_month_hour(stops: DataFrame) -> DataFrame:
     """Stop volume by year and month of stop_date and hour of stop_time."""
     return (

@@ -82,6 +82,12 @@ def violations_by_age_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.violations_by_age_race(load_stops(spark, tables_dir))
 
 
+def violation_filter_by_age_race(
+    spark: SparkSession, tables_dir: str, age_band: str = "26-35", race: str = "White"
+) -> DataFrame:
+    return R.violation_filter_by_age_race(load_stops(spark, tables_dir), age_band, race)
+
+
 def stops_by_year_month_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stops_by_year_month_hour(load_stops(spark, tables_dir))
 

@@ -34,10 +34,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move a folder into place; False when the target already exists."""
+    """Move a folder into place; False when the target already exists.
+
+    Raises OSError if the file system refuses, so that no rows go missing unseen.
+    """
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     if fs.exists(dst):
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+    return True

@@ -124,6 +124,8 @@ def test_yearly_shares_with_null_year(stops):
 def test_age_race_share_counts_null_violations(stops):
     band = [r for r in rows(R.violations_by_age_race(stops)) if r[0] == "18-25"]
     assert band == [("18-25", "Asian", "Speeding", 1, 50.0)]
+    assert rows(R.violation_filter_by_age_race(stops, "18-25", "Asian")) == [("Speeding", 1, 50.0)]
+    assert rows(R.violation_filter_by_age_race(stops, "18-25", "asian")) == []
 
 
 def test_independent_rate_ranks(stops):

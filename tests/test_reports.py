@@ -27,6 +27,7 @@ CASES = [
     (D.top_search_country, R.TOP_SEARCH_COUNTRY_SQL, True),
     (D.yearly_arrests_by_country, R.YEARLY_ARRESTS_BY_COUNTRY_SQL, True),
     (D.violations_by_age_race, R.VIOLATIONS_BY_AGE_RACE_SQL, True),
+    (D.violation_filter_by_age_race, R.VIOLATION_FILTER_BY_AGE_RACE_SQL, True),
     (D.stops_by_year_month_hour, R.STOPS_BY_YEAR_MONTH_HOUR_SQL, True),
     (D.violation_rate_ranks, R.VIOLATION_RATE_RANKS_SQL, True),
     (D.demographics_by_country, R.DEMOGRAPHICS_BY_COUNTRY_SQL, True),
