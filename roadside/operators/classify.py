@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +30,27 @@ CATEGORICAL = ["driver_gender", "driver_race", "search_type", "stop_duration", "
 NUMERIC = ["driver_age", "stop_hour", "search_flag", "drugs_flag", "plate_stops"]
 TEST_EVERY = 10
 VALIDATION_REMAINDER = 1
+# A plate with more than this share of the rows is looked up without a shuffle.
+HOT_SHARE = 0.001
 
 
 @dataclass
 class TrainedPredictor:
-    """A fitted pipeline (or the majority label) and its held-out figures."""
+    """A fitted pipeline and its held-out figures.
+
+    `model` is the tree, or a pipeline that always answers with the majority
+    label; both are saved, loaded and applied in the same way.
+    """
 
     label: str
-    model: PipelineModel | None
+    model: PipelineModel
+    uses_tree: bool
     majority: str
     test_accuracy: float
     baseline_accuracy: float
     test_rows: int
 
     def predict(self, features: DataFrame, output: str) -> DataFrame:
-        if self.model is None:
-            return features.select("request_id", F.lit(self.majority).alias(output))
         return self.model.transform(features).select("request_id", F.col("_predicted").alias(output))
 
 
@@ -59,6 +64,36 @@ def plate_counts(stops: DataFrame) -> DataFrame:
     )
 
 
+def constant_model(label: str) -> PipelineModel:
+    """A pipeline that predicts the same label for every row."""
+    quoted = label.replace("\\", "\\\\").replace("'", "\\'")
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, '{quoted}' AS _predicted FROM __THIS__")])
+
+
+def with_plate_counts(rows: DataFrame, stops: DataFrame, row_id: str) -> DataFrame:
+    """Add `plate_stops`, how often the row's plate appears among the stops.
+
+    At most 1 / HOT_SHARE plates can hold more than HOT_SHARE of the stops;
+    their counts are broadcast. Other plates are joined by a shuffle, in which
+    rows of hot or unknown plates get a key of their own and so spread evenly.
+    """
+    counts = plate_counts(stops)
+    hot = counts.filter(F.col("plate_stops") > HOT_SHARE * stops.count()).withColumnRenamed(
+        "plate_stops", "_hot_stops"
+    )
+    looked_up = rows.withColumn("_plate", canonical_plate("vehicle_number")).join(
+        F.broadcast(hot), "_plate", "left"
+    )
+    alone = F.col("_hot_stops").isNotNull() | F.col("_plate").isNull()
+    own_key = F.concat(F.lit("-"), F.col(row_id).cast("string"))  # canonical plates have no "-"
+    return (
+        looked_up.withColumn("_plate", F.when(alone, own_key).otherwise(F.col("_plate")))
+        .join(counts, "_plate", "left")
+        .withColumn("plate_stops", F.coalesce("_hot_stops", "plate_stops"))
+        .drop("_plate", "_hot_stops")
+    )
+
+
 def _features(joined: DataFrame) -> DataFrame:
     """Feature columns; unknown numbers become -1 and unknown texts '(missing)'."""
     unknown = F.lit(-1.0)
@@ -105,17 +140,14 @@ def _pipeline(train: DataFrame, labels: list[str]) -> Pipeline:
 
 
 def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
-    """Fit a tree for `label` on training ids; keep it only if it beats the prior.
+    """Fit a tree for `label` on training ids; keep it unless the majority label does better.
 
     The feature rows are persisted (memory, spilling to disk) while the
     indexers, the tree and the scoring pass reuse them, and released after.
     """
-    plates = plate_counts(stops)
-    examples = _features(
-        stops.filter(F.col(label).isNotNull())
-        .withColumn("_plate", canonical_plate("vehicle_number"))
-        .join(plates, "_plate", "left")
-        .withColumn("_bucket", F.col("id") % TEST_EVERY)
+    labelled = stops.filter(F.col(label).isNotNull())
+    examples = _features(with_plate_counts(labelled, stops, "id")).select(
+        (F.col("id") % TEST_EVERY).alias("_bucket"), label, *CATEGORICAL, *NUMERIC
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = examples.filter(~F.col("_bucket").isin(0, VALIDATION_REMAINDER))
@@ -144,7 +176,8 @@ def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
     ok_t = r["tree_test"] if use_tree else r["prior_test"]
     return TrainedPredictor(
         label=label,
-        model=model if use_tree else None,
+        model=model if use_tree else constant_model(majority),
+        uses_tree=use_tree,
         majority=majority,
         test_accuracy=ok_t / n_t if n_t else 0.0,
         baseline_accuracy=r["prior_test"] / n_t if n_t else 0.0,
@@ -154,5 +187,4 @@ def train_predictor(stops: DataFrame, label: str) -> TrainedPredictor:
 
 def form_features(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """Features of submitted forms, with plate counts from the stops."""
-    keyed = requests.withColumn("_plate", canonical_plate("vehicle_number"))
-    return _features(keyed.join(plate_counts(stops), "_plate", "left"))
+    return _features(with_plate_counts(requests, stops, "request_id"))

@@ -10,13 +10,13 @@ A global row_number() moves every row into one task. Instead:
    a time), then the spans, so that one task sees one row per span only;
 3. inside a chunk, each distinct row's first id is the chunk offset plus the
    copies of the rows before it;
-4. copies are expanded back: small groups in place, large groups in blocks
-   that are spread over tasks before they are expanded.
+4. copies are expanded back in blocks, which are spread over tasks first, so a
+   large group of copies is written by many tasks.
 
 Rows equal in every column are interchangeable, so which copy receives which
 id does not matter; rows with equal order keys but different content are
 ordered by a hash of their other columns, which keeps the ids repeatable.
-Compared with numbering rows directly, this costs one more shuffle (of the
+Compared with numbering rows directly, this costs two more shuffles (of the
 distinct rows) and removes the one-task hot spot of a large group of copies.
 """
 
@@ -87,30 +87,14 @@ def assign_ids(
         "_first",
         F.lit(start) + F.col("_offset") + F.coalesce(F.sum("_copies").over(before), F.lit(0)),
     )
-    small = firsts.filter(F.col("_copies") <= copy_block).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    )
+    # Copies are cut into blocks that spread over tasks before they are expanded.
     block = F.lit(copy_block).cast("long")
-    large = (
-        firsts.filter(F.col("_copies") > copy_block)
-        .withColumn(
-            "_b",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / block))),
-        )
-        .repartition(F.col("_first"), F.col("_b"))
-        .withColumn(
-            "_k",
-            F.explode(
-                F.sequence(
-                    F.col("_b") * block,
-                    F.least((F.col("_b") + 1) * block, F.col("_copies")) - 1,
-                )
-            ),
-        )
-        .drop("_b")
-    )
+    blocks = firsts.withColumn(
+        "_b", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / block)))
+    ).repartition("_first", "_b")
+    last_in_block = F.least((F.col("_b") + 1) * block, F.col("_copies")) - 1
     return (
-        small.unionByName(large)
+        blocks.withColumn("_k", F.explode(F.sequence(F.col("_b") * block, last_in_block)))
         .withColumn(id_col, (F.col("_first") + F.col("_k")).cast("bigint"))
-        .drop("_copies", "_chunk", "_offset", "_first", "_k")
+        .drop("_copies", "_chunk", "_offset", "_first", "_b", "_k")
     )

@@ -64,6 +64,17 @@ def accepted_rows(parsed: DataFrame, fill: bool = True) -> DataFrame:
     return ok.fillna(FILL_VALUES) if fill else ok
 
 
+def reject_malformed(parsed: DataFrame) -> DataFrame:
+    """Mark rows whose CSV record was malformed (`malformed_record` holds its text) as rejected."""
+    return parsed.withColumn(
+        "rejected_fields",
+        F.when(
+            F.col("malformed_record").isNotNull(),
+            F.array_append("rejected_fields", F.lit("malformed_record")),
+        ).otherwise(F.col("rejected_fields")),
+    )
+
+
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Rows with at least one broken field."""
     return parsed.filter(F.size("rejected_fields") > 0)
@@ -148,16 +159,15 @@ def late_rows_by_delivery(landed: DataFrame, late_after_days: int = 7) -> DataFr
     )
 
 
-def latest_versions(landed: DataFrame) -> DataFrame:
-    """The latest delivered version of each (file_name, line_number), parsed.
+def latest_versions(parsed: DataFrame, newest_by: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """The latest delivered version of each (file_name, line_number) of parsed rows.
 
     Copies of a line within one delivery are identical, so any of them is
     the version. The result still carries `rejected_fields`.
     """
-    parsed = parse_landed(landed)
     fields = [c for c in parsed.columns if c not in ("file_name", "line_number")]
     best = parsed.groupBy("file_name", "line_number").agg(
-        F.max_by(F.struct(*fields), "received_at").alias("v")
+        F.max_by(F.struct(*fields), F.struct(*newest_by)).alias("v")
     )
     return best.select("file_name", "line_number", *[F.col(f"v.{c}").alias(c) for c in fields])
 

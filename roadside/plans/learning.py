@@ -15,11 +15,10 @@ def _train_and_predict(
     stops = load_stops(spark, tables_dir)
     trained = C.train_predictor(stops, label)
     run_dir = f"{model_dir or fresh_path(spark, f'{label}_classifier')}/run={run_id()}"
-    if trained.model is not None:
-        trained.model.write().save(f"{run_dir}/model")
+    trained.model.write().save(f"{run_dir}/model")
     spark.createDataFrame(
         [(label, trained.test_rows, trained.test_accuracy, trained.baseline_accuracy,
-          trained.model is not None, trained.majority)],
+          trained.uses_tree, trained.majority)],
         "label string, test_rows long, test_accuracy double, baseline_accuracy double, "
         "uses_tree boolean, majority_label string",
     ).write.parquet(f"{run_dir}/holdout_report")

@@ -7,6 +7,7 @@ id, in (received_at, file_name, line_number) order, and are appended.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -20,7 +21,7 @@ from roadside.session import fresh_path, run_id
 from roadside.sources import files
 from roadside.sources.csv import read_csv_text
 from roadside.sources.stops import load_landed, load_stops
-from roadside.sources.tables import max_id
+from roadside.sources.tables import append_rows, create_table, max_id
 
 LOAD_ORDER = ["received_at", "file_name", "line_number"]
 
@@ -36,33 +37,38 @@ def load_landed_rows(
     stored: DataFrame,
     table_dir: str | None = None,
     quarantine_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Load landed rows into a stop table folder; return this run's new rows.
+    """Append landed rows to a catalog table of stops; return this run's new rows.
 
-    Ids start after the largest id of `stored` and of the target folder, so
-    repeated loads never reuse an id. Rejected rows go to the quarantine
-    folder with their text unchanged and the names of their broken fields.
+    The table is created over `table_dir` if absent; without a name it gets
+    one that belongs to the folder. Ids start after the largest id of `stored`
+    and of the table, so repeated loads never reuse an id. Rejected rows go to
+    the quarantine folder with their text unchanged and the names of their
+    broken fields.
     """
     table_dir = table_dir or fresh_path(spark, "stop_table")
     quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
-    last = max_id(stored)
-    if files.exists(spark, table_dir):
-        last = max(last, max_id(spark.read.schema(stop_schema()).parquet(table_dir)))
-    else:
-        spark.createDataFrame([], stop_schema()).write.mode("append").parquet(table_dir)
+    table = table or f"stops_{hashlib.sha256(table_dir.encode()).hexdigest()[:16]}"
+    create_table(spark, table, table_dir)
+    spark.catalog.refreshTable(table)  # another session may have appended
+    last = max(max_id(stored), max_id(spark.table(table)))
     # Parsed once and kept (spilling to disk) for the quarantine write and
-    # the two passes of id numbering; a lost block is recomputed from lineage.
-    parsed = L.parse_landed(landed, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # the passes of id numbering; a lost block is recomputed from lineage.
+    parsed = L.parse_landed(landed, keep_text=True)
+    record = ["malformed_record"] if "malformed_record" in landed.columns else []
+    if record:
+        parsed = L.reject_malformed(parsed)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         L.rejected_rows(parsed).select(
-            *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], "rejected_fields"
+            *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], *record, "rejected_fields"
         ).write.mode("append").parquet(quarantine_dir)
-        accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
-        new_rows = assign_ids(accepted, LOAD_ORDER, last + 1)
-        new_rows.select(*STOP_COLUMN_NAMES).write.mode("append").parquet(table_dir)
+        accepted = L.accepted_rows(parsed.drop(*record, *[f"raw_{c}" for c in CSV_FIELDS]))
+        append_rows(numbered_accepted_rows(accepted, last), table)
     finally:
         parsed.unpersist()
-    return spark.read.schema(stop_schema()).parquet(table_dir).filter(F.col("id") > last)
+    return spark.table(table).select(*STOP_COLUMN_NAMES).filter(F.col("id") > last)
 
 
 def load_stop_csv(
@@ -70,11 +76,11 @@ def load_stop_csv(
     tables_dir: str,
     table_dir: str | None = None,
     quarantine_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Load the landed rows table into a stop table folder (see load_landed_rows)."""
-    return load_landed_rows(
-        spark, load_landed(spark, tables_dir), load_stops(spark, tables_dir), table_dir, quarantine_dir
-    )
+    """Load the landed rows table into a stop table (see load_landed_rows)."""
+    landed, stored = load_landed(spark, tables_dir), load_stops(spark, tables_dir)
+    return load_landed_rows(spark, landed, stored, table_dir, quarantine_dir, table)
 
 
 def load_csv_files(
@@ -83,10 +89,14 @@ def load_csv_files(
     tables_dir: str,
     table_dir: str | None = None,
     quarantine_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Load CSV files (header plus 16 text fields) into a stop table folder."""
-    landed = read_csv_text(spark, csv_path)
-    return load_landed_rows(spark, landed, load_stops(spark, tables_dir), table_dir, quarantine_dir)
+    """Load CSV files (header plus 16 text fields) into a stop table.
+
+    Records with too few or too many fields go to the quarantine with their text.
+    """
+    landed, stored = read_csv_text(spark, csv_path), load_stops(spark, tables_dir)
+    return load_landed_rows(spark, landed, stored, table_dir, quarantine_dir, table)
 
 
 def quarantine_invalid_stop_rows(
@@ -133,40 +143,55 @@ def upsert_redelivered_stops(
 ) -> DataFrame:
     """Merge landed lines into a table keyed by (file_name, line_number).
 
-    The newest delivery of a line wins, also against versions already in the
-    table. A rejected winner removes the key and goes to the quarantine. The
-    merged table is written as a new version folder and returned.
+    The newest delivery of a line wins, also against versions merged earlier.
+    A rejected winner removes the key and goes to the quarantine; it stays on
+    record beside the table, so an older version that lands later cannot
+    bring the key back. Each run writes a new version of the table into an
+    attempt folder and commits it by one rename, so a run that was killed
+    leaves nothing that a later run would read. (Its quarantined lines may
+    then be listed twice.)
     """
     base = table_dir or fresh_path(spark, "current_lines")
     quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
-    versions = [v for v in files.list_folders(spark, base) if v.startswith("version=")]
-    landed = load_landed(spark, tables_dir)
+    versions = [int(v[8:]) for v in files.list_folders(spark, base) if v.startswith("version=")]
+    landed = load_landed(spark, tables_dir).select(*LANDING_KEYS, *CSV_FIELDS)
+    candidates = L.parse_landed(landed).withColumn("_merged", F.lit(False))
+    schema = candidates.drop("_merged").schema
     if versions:
-        current = spark.read.parquet(f"{base}/{max(versions)}")
-        # Stored lines are accepted, typed versions; re-express them as text
-        # so they compete with landed versions under the same rules.
-        as_text = current.select(
-            *LANDING_KEYS,
-            *[F.date_format(c, "H:mm:ss").alias(c) if c == "stop_time" else F.col(c).cast("string").alias(c)
-              for c in CSV_FIELDS],
-        )
-        landed = landed.select(*LANDING_KEYS, *CSV_FIELDS).unionByName(as_text)
-    latest = L.latest_versions(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    next_version = f"version={len(versions) + 1:06d}"
+        merged = f"{base}/version={max(versions):06d}"
+        earlier = spark.read.schema(schema).parquet(f"{merged}/lines", f"{merged}/rejected")
+        candidates = candidates.unionByName(earlier.withColumn("_merged", F.lit(True)))
+    latest = L.latest_versions(candidates, ("received_at", "_merged")).persist(StorageLevel.MEMORY_AND_DISK)
+    attempt = f"{base}/_attempts/{uuid.uuid4().hex}"
+    version = f"{base}/version={max(versions, default=0) + 1:06d}"
     try:
-        L.rejected_rows(latest).write.mode("append").parquet(quarantine_dir)
-        L.accepted_rows(latest).select(
-            "file_name", "line_number", "received_at", *CSV_FIELDS
-        ).write.parquet(f"{base}/{next_version}")
+        rejected = L.rejected_rows(latest)
+        rejected.filter(~F.col("_merged")).drop("_merged").write.mode("append").parquet(quarantine_dir)
+        rejected.drop("_merged").write.parquet(f"{attempt}/rejected")
+        latest.filter(F.size("rejected_fields") == 0).drop("_merged").write.parquet(f"{attempt}/lines")
     finally:
         latest.unpersist()
-    return spark.read.parquet(f"{base}/{next_version}")
+    if not files.rename(spark, attempt, version):
+        raise RuntimeError(f"another run has committed {version}; run again to merge with it")
+    lines = spark.read.schema(schema).parquet(f"{version}/lines")
+    return L.accepted_rows(lines).select("file_name", "line_number", "received_at", *CSV_FIELDS)
 
 
 class LoadInterrupted(RuntimeError):
     """Raised when a resumable load is told to stop part-way (for drills)."""
 
 
+def _recorded_first_id(spark: SparkSession, tables_dir: str, table_dir: str) -> int:
+    """The load's first id: fixed by its first run, whatever is stored since."""
+    recorded = f"{table_dir}/_state/first_id"
+    if not files.exists(spark, recorded):
+        attempt = f"{table_dir}/_attempts/{uuid.uuid4().hex}"
+        first_id = max_id(load_stops(spark, tables_dir)) + 1
+        spark.createDataFrame([(first_id,)], "first_id long").coalesce(1).write.parquet(attempt)
+        files.rename(spark, attempt, recorded)
+    return spark.read.schema("first_id long").parquet(recorded).first()["first_id"]
+
+
 def resume_stop_load(
     spark: SparkSession,
     tables_dir: str,
@@ -176,7 +201,8 @@ def resume_stop_load(
     """Resumable load: each delivery is appended exactly once across restarts.
 
     Ids are computed for all accepted rows the same way as a one-shot load,
-    so they do not depend on where an earlier run stopped. Pending
+    from a first id that the first run records, so they depend neither on
+    where an earlier run stopped nor on stops stored since. Pending
     deliveries are written in one job into a fresh attempt folder (ignored
     by readers, since its name starts with '_'), then each delivery's
     folder is renamed into `deliveries/`; the rename is the delivery's
@@ -190,7 +216,7 @@ def resume_stop_load(
     landed = load_landed(spark, tables_dir)
     accepted = L.accepted_rows(L.parse_landed(landed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = numbered_accepted_rows(accepted, max_id(load_stops(spark, tables_dir)))
+        rows = numbered_accepted_rows(accepted, _recorded_first_id(spark, tables_dir, table_dir) - 1)
         key = F.substring(
             F.sha2(F.concat_ws("|", "file_name", F.col("received_at").cast("string")), 256), 1, 32
         )

@@ -4,7 +4,7 @@ Every field is read as text with the declared 16-column schema, so nothing
 is guessed: flags such as 1/0 and dates in two formats survive until the
 parsing rules (roadside.functions.parsing) decide. Each row carries the file
 it came from, that file's modification time as its delivery time, and its
-line number in the file (the header is line 1).
+position in the file (the header is line 1).
 """
 
 from __future__ import annotations
@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 from roadside.schema import CSV_FIELDS, csv_text_schema
 
+MALFORMED = "malformed_record"
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+
+def read_csv_text(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """CSV files with a header: landing keys plus all 16 fields as text.
 
-    Line numbers assume one record per line (no quoted line breaks) and no
-    blank lines. Spark reads a large file as several splits; rows are
-    numbered by their position inside their split plus the rows of the
-    file's earlier splits, taken from a table with one row per split.
+    A quoted field may hold line breaks, so each file is read by one task.
+    Very large files known to have none can be read in several splits by
+    passing quoted_line_breaks=False. `malformed_record` holds the text of a
+    record with too few or too many fields and is NULL for all others.
+
+    A record's line number is its position in the file, the header being 1
+    (blank lines do not count). Rows are numbered by their position inside
+    their split plus the rows of the file's earlier splits, taken from a table
+    with one row per split.
     """
     raw = (
-        spark.read.schema(csv_text_schema())
+        spark.read.schema(csv_text_schema().add(MALFORMED, "string"))
         .option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", MALFORMED)
+        .option("multiLine", quoted_line_breaks)
         .csv(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -35,6 +44,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("_modified"),
             F.monotonically_increasing_id().alias("_pos"),
             *CSV_FIELDS,
+            MALFORMED,
         )
     )
     splits = raw.groupBy("file_name", "_split").agg(
@@ -50,6 +60,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
             "received_at"
         ),
         *CSV_FIELDS,
+        MALFORMED,
     )
 
 

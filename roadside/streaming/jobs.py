@@ -24,6 +24,7 @@ from roadside.streaming import sinks
 # A new session starts at a gap of two hours or more. Spark merges events
 # whose gap is at most the session gap, so the gap is one microsecond less.
 SESSION_GAP = "7199999999 microseconds"
+MERGE_SESSIONS_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 # Rows up to this far behind the latest event time are always counted.
 ALLOWED_LATENESS = "30 days 1 hour"
 ALERT_WINDOW_MICROS = 24 * 3600 * 1_000_000
@@ -146,6 +147,8 @@ def stream_vehicle_stop_sessions(
 
     A session window aggregation in complete mode keeps every session in the
     state store, so a late stop still extends or joins sessions correctly.
+    Each task merges its own rows into sessions before the shuffle, so a plate
+    with many stops sends sessions, not stops.
     """
     result, checkpoint = _dirs(spark, "stream_vehicle_stop_sessions", output_dir)
     rows = _timed_rows(landing_stream(spark, source or landing_path(tables_dir), files_per_batch))
@@ -163,7 +166,12 @@ def stream_vehicle_stop_sessions(
             "stops",
         )
     )
-    _snapshot_job(spark, sessions, result, checkpoint, True, small=False)
+    before = spark.conf.get(MERGE_SESSIONS_FIRST)
+    spark.conf.set(MERGE_SESSIONS_FIRST, "true")  # a query copies the settings when it starts
+    try:
+        _snapshot_job(spark, sessions, result, checkpoint, True, small=False)
+    finally:
+        spark.conf.set(MERGE_SESSIONS_FIRST, before)
     return sinks.read_latest(
         spark,
         result,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from roadside.operators import landing as L
 from roadside.plans import loading as LJ
 from roadside.plans import storage as S
-from roadside.schema import STOP_COLUMN_NAMES
+from roadside.schema import STOP_COLUMN_NAMES, csv_text_schema
 from roadside.sources import tables
 from roadside.sources.csv import read_csv_text
 from roadside.sources.stops import load_stops
@@ -122,7 +123,7 @@ def test_csv_line_numbers_across_splits(spark):
                 f.write(",".join([f"{name}-{i + 2}"] + ["x"] * (len(L.CSV_FIELDS) - 1)) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        back = read_csv_text(spark, folder)
+        back = read_csv_text(spark, folder, quoted_line_breaks=False)
         rows = back.select("file_name", "line_number", "stop_date").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -161,6 +162,91 @@ def test_table_columns_added_once(spark, sf0001):
     assert merged.filter(F.col("driver_race").isNotNull()).count() == 0
 
 
+def landed_folder(spark, rows):
+    """A tables folder whose landed rows are (file, line, received_at, {field: text})."""
+    folder = tempfile.mkdtemp(prefix="landed-", dir=spark.conf.get("spark.checkpoint.dir"))
+    full = [(f, n, datetime.fromisoformat(at), *[v.get(c) for c in L.CSV_FIELDS]) for f, n, at, v in rows]
+    df = spark.createDataFrame(full, csv_text_schema(with_landing=True))
+    df.write.parquet(os.path.join(folder, "stop_csv_drops.parquet"))
+    return folder
+
+
+def test_upsert_remembers_rejected_winners(spark):
+    # Made-up lines: line 1's newest version breaks a rule, line 2 is fine.
+    newest = [("a.csv", 1, "2024-01-03", {"driver_age": "old"}), ("a.csv", 2, "2024-01-03", {"driver_age": "30"})]
+    older = [("a.csv", 1, "2024-01-02", {"driver_age": "41"}), ("a.csv", 2, "2024-01-02", {"driver_age": "29"})]
+    newer = [("a.csv", 1, "2024-01-04", {"driver_age": "42"})]
+    root = tempfile.mkdtemp(prefix="upsert-", dir=spark.conf.get("spark.checkpoint.dir"))
+    table, quarantine = os.path.join(root, "t"), os.path.join(root, "q")
+
+    def merge(rows):
+        got = LJ.upsert_redelivered_stops(spark, landed_folder(spark, rows), table, quarantine)
+        return sorted((r["line_number"], r["driver_age"], r["search_type"]) for r in got.collect())
+
+    assert merge(newest) == [(2, 30, "unknown")]
+    # What a killed run leaves behind is never read.
+    os.makedirs(os.path.join(table, "_attempts", "killed", "lines"))
+    assert merge(older) == [(2, 30, "unknown")]
+    assert merge(newest) == [(2, 30, "unknown")]
+    assert spark.read.parquet(quarantine).count() == 1
+    assert merge(newer) == [(1, 42, "unknown"), (2, 30, "unknown")]
+
+
+def test_resumed_load_keeps_its_first_id(spark, sf0001, monkeypatch):
+    table_dir = os.path.join(
+        tempfile.mkdtemp(prefix="first-id-", dir=spark.conf.get("spark.checkpoint.dir")), "t"
+    )
+    with pytest.raises(LJ.LoadInterrupted):
+        LJ.resume_stop_load(spark, sf0001, table_dir=table_dir, stop_after=2)
+    # The stop table grows between the runs.
+    grown = load_stops(spark, sf0001).withColumn("id", F.col("id") + 1_000_000)
+    monkeypatch.setattr(LJ, "load_stops", lambda *_: grown)
+    ids = sorted(r["id"] for r in LJ.resume_stop_load(spark, sf0001, table_dir=table_dir).collect())
+    assert ids == list(range(ids[0], ids[0] + len(ids))) and ids[-1] < 1_000_000
+
+
+def test_csv_records_with_line_breaks_and_wrong_field_counts(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="breaks-", dir=spark.conf.get("spark.checkpoint.dir"))
+    os.makedirs(os.path.join(root, "csv"))
+    rest = ["x"] * (len(L.CSV_FIELDS) - 3)
+    good = {"stop_date": "2024-01-02", "stop_time": "10:30"}
+    line = [good.get(c, "") for c in L.CSV_FIELDS]
+    broken = list(line)
+    broken[L.CSV_FIELDS.index("country_name")] = '"two\nlines, ""quoted"""'
+    # Made-up records: a plain one, one with a quoted line break, one too short, one too long.
+    with open(os.path.join(root, "csv", "a.csv"), "w") as f:
+        for fields in (L.CSV_FIELDS, line, broken, line[:5], line + ["more", *rest]):
+            f.write(",".join(fields) + "\n")
+    quarantine = os.path.join(root, "quarantine")
+    loaded = LJ.load_csv_files(spark, os.path.join(root, "csv"), sf0001, quarantine_dir=quarantine)
+    assert [r["country_name"] for r in loaded.orderBy("id").collect()] == [None, 'two\nlines, "quoted"']
+    kept = spark.read.parquet(quarantine).orderBy("line_number").collect()
+    assert [(r["line_number"], r["rejected_fields"]) for r in kept] == [
+        (4, ["malformed_record"]), (5, ["malformed_record"])
+    ]
+    assert kept[0]["malformed_record"].strip() == ",".join(line[:5])
+
+
+def test_load_appends_to_a_catalog_table(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="catalog-", dir=spark.conf.get("spark.checkpoint.dir"))
+    name = "loaded_" + os.path.basename(root).replace("-", "_")
+    first = LJ.load_stop_csv(spark, sf0001, os.path.join(root, "stops"), table=name).count()
+    LJ.load_stop_csv(spark, sf0001, os.path.join(root, "stops"), table=name)
+    assert spark.table(name).columns == STOP_COLUMN_NAMES
+    assert spark.table(name).select("id").distinct().count() == 2 * first
+
+
+def test_database_refuses_to_shift_times(spark, sf0001):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    try:
+        with pytest.raises(RuntimeError, match="America/Los_Angeles"):
+            S.export_stops_to_database(spark, sf0001)
+    finally:
+        zones.setDefault(before)
+
+
 def test_database_round_trip(spark, sf0001):
     back = S.export_stops_to_database(spark, sf0001)
     assert back.columns == STOP_COLUMN_NAMES
@@ -175,6 +261,7 @@ def test_partitioned_by_month_round_trip(spark, sf0001):
     stops = load_stops(spark, sf0001)
     expected = stops.withColumn("stop_year", F.year("stop_date")).withColumn("stop_month", F.month("stop_date"))
     assert_same_rows(spark_rows(back), spark_rows(expected))
+    assert S.read_stops_by_month(spark, folder).count() == stops.count()
     plan = back.filter(F.col("stop_year") == 2020)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
 
