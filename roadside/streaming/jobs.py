@@ -29,6 +29,8 @@ MERGE_SESSIONS_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.loca
 ALLOWED_LATENESS = "30 days 1 hour"
 ALERT_WINDOW_MICROS = 24 * 3600 * 1_000_000
 ALERT_MIN_STOPS = 3
+# Buckets of file names in the output of stream_dedupe_csv_rows.
+FILE_BUCKETS = 32
 
 
 def landing_path(tables_dir: str) -> str:
@@ -240,19 +242,31 @@ def stream_dedupe_csv_rows(
 
     Within a batch the earliest version per key is kept; keys already passed
     in earlier batches (the stored output) are dropped. The output is the
-    state that survives restarts.
+    state that survives restarts. It is stored in FILE_BUCKETS buckets by file
+    name, and a batch reads only the buckets of the files it delivers.
     """
     result, checkpoint = _dirs(spark, "stream_dedupe_csv_rows", output_dir)
     schema = csv_text_schema(with_landing=True)
+    stored = csv_text_schema(with_landing=True).add("batch", "long").add("bucket", "integer")
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int").alias("bucket")
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
-        first = L.earliest_versions(batch).select(*LANDING_KEYS, *CSV_FIELDS)
-        seen = sinks.read_batches(spark, result, schema, before=batch_id).select("file_name", "line_number")
-        sinks.write_batch(first.join(seen, ["file_name", "line_number"], "left_anti"), result, batch_id)
+        first = L.earliest_versions(batch).select(*LANDING_KEYS, *CSV_FIELDS, bucket)
+        if sinks.batch_ids(spark, result):
+            delivered = F.broadcast(batch.select(bucket).distinct())  # at most FILE_BUCKETS rows
+            seen = (
+                spark.read.schema(stored).parquet(result)
+                .filter(F.col("batch") < batch_id)
+                .join(delivered, "bucket", "left_semi")
+            )
+            first = first.join(seen, ["file_name", "line_number"], "left_anti")
+        sinks.write_batch(first, result, batch_id, ["bucket"])
 
     stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
     _run(stream.writeStream.foreachBatch(dedupe), checkpoint)
-    return sinks.read_batches(spark, result, schema)
+    if not sinks.batch_ids(spark, result):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(stored).parquet(result).select(*schema.names)
 
 
 STREAM_LOAD_COLUMNS = ["id", *LANDING_KEYS, *CSV_FIELDS]
@@ -341,13 +355,12 @@ def stream_repeat_vehicle_alerts(
     """Alerts for plates stopped three times or more within 24 hours.
 
     Each batch's events are stored under the batch, by month. A new stop can
-    change the counts of stops up to 24 hours after it, so alerts are
-    recomputed for the months a batch touches (and the next month when a
-    stop falls on a month's last day), from the stored events of those
-    months and the month before, and stored under the batch by month. The
-    current alerts of a month are those of the latest batch that recomputed
-    it. Counts only grow as stops arrive, so a newer version of a month
-    holds every alert of the older ones.
+    change the counts of stops up to 24 hours after it, so a batch recomputes
+    the alerts of each plate it brings, for the day of the stop and the next,
+    from the plate's stored events of those days and the day before. Only the
+    months holding them are read. The current alerts of a plate's day are
+    those of the latest batch that recomputed it. Counts only grow as stops
+    arrive, so a newer version holds every alert of the older ones.
     """
     base = output_dir or fresh_path(spark, "stream_repeat_vehicle_alerts")
     events_dir, alerts_dir, checkpoint = f"{base}/events", f"{base}/alerts", f"{base}/_checkpoint"
@@ -358,32 +371,33 @@ def stream_repeat_vehicle_alerts(
         rows = _with_event_time(_accepted(batch)).select(
             canonical_plate("vehicle_number").alias("vehicle"), "event_time"
         ).filter(F.col("vehicle").isNotNull())
-        # The batch's parsed rows feed the event write and the affected months.
+        # The batch's parsed rows feed the event write and the affected days.
         staged = rows.withColumn("month", F.trunc("event_time", "month")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
             sinks.write_batch(staged.repartition("month"), events_dir, batch_id, ["month"])
-            reach = staged.select(
-                "month", F.trunc(F.date_add(F.to_date("event_time"), 1), "month").alias("next")
-            )
-            affected = (
-                reach.select("month")
-                .unionByName(reach.select(F.col("next").alias("month")))
-                .distinct()
-                .persist()
-            )
+            day = F.to_date("event_time")
+            affected = staged.select(
+                "vehicle", F.explode(F.array(day, F.date_add(day, 1))).alias("day")
+            ).distinct()
             needed = affected.unionByName(
-                affected.select(F.add_months("month", -1).alias("month"))
+                affected.select("vehicle", F.date_sub("day", 1).alias("day"))
             ).distinct()
-            events = spark.read.schema(event_schema).parquet(events_dir).join(
-                F.broadcast(needed), "month", "left_semi"
+            months = needed.select(F.trunc("day", "month").alias("month")).distinct()  # one row a month
+            events = (
+                spark.read.schema(event_schema).parquet(events_dir)
+                .join(F.broadcast(months), "month", "left_semi")
+                .withColumn("day", day)
+                .join(needed, ["vehicle", "day"], "left_semi")
             )
-            alerts = repeat_alerts(events).withColumn("month", F.trunc("event_time", "month")).join(
-                F.broadcast(affected), "month", "left_semi"
+            alerts = (
+                repeat_alerts(events)
+                .withColumn("day", day)
+                .join(affected, ["vehicle", "day"], "left_semi")
+                .select("vehicle", "event_time", "stops_in_24h", F.trunc("day", "month").alias("month"))
             )
             sinks.write_batch(alerts.repartition("month"), alerts_dir, batch_id, ["month"])
-            affected.unpersist()
         finally:
             staged.unpersist()
 
@@ -391,9 +405,9 @@ def stream_repeat_vehicle_alerts(
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     if not sinks.batch_ids(spark, alerts_dir):
         return spark.createDataFrame([], "vehicle string, event_time timestamp_ntz, stops_in_24h long")
-    versions = spark.read.schema(alert_schema).parquet(alerts_dir)
-    latest = versions.groupBy("month").agg(F.max("batch").alias("batch"))
-    return versions.join(latest, ["month", "batch"], "left_semi").select(
+    versions = spark.read.schema(alert_schema).parquet(alerts_dir).withColumn("day", F.to_date("event_time"))
+    latest = versions.groupBy("vehicle", "day").agg(F.max("batch").alias("batch"))
+    return versions.join(latest, ["vehicle", "day", "batch"], "left_semi").select(
         "vehicle", "event_time", "stops_in_24h"
     )
 

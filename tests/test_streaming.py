@@ -7,6 +7,7 @@ in received_at order, so that rows arrive over several micro-batches.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -61,12 +62,22 @@ def _run_in_batches(spark, job, arrivals_dir, output_dir, files_per_batch, table
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] is not S.stream_hourly_stop_counts],
                          ids=[i for i in IDS if i != "stream_hourly_stop_counts"])
 def test_many_batches_match_reference_sql(spark, sf001, arrivals, job, sql):
-    folder, _ = arrivals
-    out = _scratch(spark, "stream-out-")
-    got = _run_in_batches(spark, job, folder, out, files_per_batch=3)
+    arrived, weeks = arrivals
+    folder, out = _scratch(spark, "landing-"), _scratch(spark, "stream-out-")
+
+    def land(first, last):
+        for i in range(first, last):
+            name = f"drop_{i:04d}.parquet"
+            shutil.copytree(os.path.join(arrived, name), os.path.join(folder, name))
+
+    land(0, weeks // 2)
+    _run_in_batches(spark, job, folder, out, files_per_batch=6)
+    # A restart takes up the files that have landed since.
+    land(weeks // 2, weeks)
+    got = _run_in_batches(spark, job, folder, out, files_per_batch=6)
     assert_same_rows(spark_rows(got), duck_rows(sf001, sql))
     # A restart with nothing new keeps the result.
-    again = _run_in_batches(spark, job, folder, out, files_per_batch=3)
+    again = _run_in_batches(spark, job, folder, out, files_per_batch=6)
     assert_same_rows(spark_rows(again), duck_rows(sf001, sql))
 
 
@@ -78,7 +89,13 @@ def test_hourly_counts_within_lateness_bounds(spark, sf001, arrivals):
     assert set(got) <= set(upper)
     for w, (stops, arrests) in got.items():
         assert stops <= upper[w][0] and arrests <= upper[w][1]
-    assert sum(s for s, _ in got.values()) >= 0.9 * sum(s for s, _ in upper.values())
+    # Rows at most 30 days behind the latest event landed so far must be counted.
+    must_count = S._PARSED + f"""
+    SELECT date_trunc('hour', event_time), count(*)
+    FROM (SELECT event_time, max(event_time) OVER (ORDER BY received_at) AS latest FROM {S._EVENTS})
+    WHERE event_time >= latest - INTERVAL 30 DAY GROUP BY 1"""
+    for w, stops in duck_rows(sf001, must_count):
+        assert got[w][0] >= stops
 
 
 def test_stream_load_ids_and_rows(spark, sf001, arrivals):
