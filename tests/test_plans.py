@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -30,8 +31,7 @@ def test_no_cartesian_or_row_at_a_time_python(spark, sf001, name, job):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
-    if name != "approx_top_stopped_vehicles":
-        assert "PythonMapInArrow" not in plan and "MapInPandas" not in plan
+    assert "MapInArrow" not in plan and "MapInPandas" not in plan
 
 
 def test_filter_and_columns_reach_the_scan(spark, sf001):
@@ -45,6 +45,12 @@ def test_reports_read_only_their_columns(spark, sf001):
     assert "ReadSchema: struct<violation:string,is_arrested:boolean>" in plan
 
 
+def test_landed_rows_are_read_by_column(spark, sf001):
+    plan = plan_text(analysis.country_name_variants(spark, sf001))
+    scans = re.findall(r"ReadSchema: (\S+)", plan)
+    assert scans and set(scans) == {"struct<country_name:string>"}
+
+
 def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
     plan = plan_text(dashboard.top_searched_vehicles(spark, sf001))
     assert plan.count("HashAggregate") >= 2
