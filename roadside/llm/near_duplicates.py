@@ -241,17 +241,10 @@ def linked_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterato
         waiting += reached
 
 
-def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, tile_sets: int = 1000) -> DataFrame:
-    """The group of near duplicates that each document belongs to.
-
-    Two documents are linked if 100 * overlap >= `percent` * union of their sets
-    of `n`-grams; groups are what links connect. Returns a row per row of
-    `documents` with `doc_id`, `text_key`, `n_shingles` and `component_id`, the
-    smallest `doc_id` of the group. `documents` has `doc_id` and `text`.
+def near_duplicate_groups(documents: DataFrame, n: int, percent: int, tile_sets: int = 1000) -> DataFrame:
+    """`doc_id`, `text_key`, `n_shingles` and `group` of each row; texts without words have no group.
 
-    Null texts and texts without words have no n-grams and are linked with
-    nothing. Repeated rows are in the same group. A null id is never the smallest.
-    N-grams are compared by 64-bit hashes.
+    Rows with equal texts are in the same group, whatever their ids.
     """
     buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -302,7 +295,24 @@ def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, ti
 
     links = placed.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
     groups = connected_components(links.distinct()).withColumnsRenamed({"node": "set_id", "component": "group"})
-    grouped = described.drop("parts", "counts").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    return described.join(groups, "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("group", "set_id").alias("group")
+    )
+
+
+def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, tile_sets: int = 1000) -> DataFrame:
+    """The group of near duplicates that each document belongs to.
+
+    Two documents are linked if 100 * overlap >= `percent` * union of their sets
+    of `n`-grams; groups are what links connect. Returns a row per row of
+    `documents` with `doc_id`, `text_key`, `n_shingles` and `component_id`, the
+    smallest `doc_id` of the group. `documents` has `doc_id` and `text`.
+
+    Null texts and texts without words have no n-grams and are linked with
+    nothing. Repeated rows are in the same group. A null id is never the smallest.
+    N-grams are compared by 64-bit hashes.
+    """
+    grouped = near_duplicate_groups(documents, n, percent, tile_sets)
     smallest = grouped.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -310,10 +320,21 @@ def link_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, ti
 
 
 def drop_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, unchanged: the one with the smallest id.
+    """One row of each group of near duplicates, unchanged: the one with the smallest id.
 
-    Documents without words are all kept, and so are rows with a null id.
+    A null id comes after all others, and of different texts under one id the one
+    with the smallest digest stays. Of rows equal in id and text any one stays.
+    Documents without words are all kept.
     """
-    groups = link_near_duplicates(documents, n, percent)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    grouped = near_duplicate_groups(documents, n, percent).filter("group is not null")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = grouped.groupBy("group").agg(F.min(row).alias("first"))
+    rows = grouped.join(first, "group").groupBy("doc_id", "text_key").agg(
+        F.first(row.eqNullSafe(F.col("first"))).alias("stays"), F.count("*").alias("copies")
+    )
+    # Most rows that stay have no equals, so they needn't be looked up.
+    rows = stored(rows.filter("not stays or copies > 1").withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    repeated = documents.join(rows.filter("stays"), same, "left_semi")
+    one_each = repeated.dropDuplicates(["doc_id", "text"])
+    return documents.join(rows, same, "left_anti").unionByName(one_each)

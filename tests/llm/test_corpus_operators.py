@@ -15,7 +15,7 @@ from roadside.llm.archive import derived_records
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.components import connected_components
 from roadside.llm.decontamination import find_overlaps
-from roadside.llm.near_duplicates import link_near_duplicates
+from roadside.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from roadside.llm.packing import OpenSequences, pack_documents
 from roadside.llm.pages import common_lines, extract_main_text
 from roadside.llm.passages import remove_repeated_passages
@@ -77,6 +77,14 @@ def test_near_duplicates_equal_brute_force(documents, n, percent):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    near = a.replace("a59", "changed")
+    rows = [(1, a), (1, a), (2, near), (None, a), (2, b), (None, c), (None, c), (3, ""), (3, ""), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (None, c), (3, ""), (3, ""), (None, None)])
+
+
 def test_overlaps_equal_brute_force_with_short_items(spark, documents):
     rows = made_up_texts()
     items = [(1, " ".join(words_of(rows[0][1])[:14])), (2, rows[7][1].split()[0].upper()), (3, None), (4, "")]
