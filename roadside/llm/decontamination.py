@@ -169,10 +169,12 @@ def text_key() -> Column:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that share no window with the benchmark, unchanged.
+    """The documents that share no `window` words in a row with the benchmark, unchanged.
 
+    Shorter items reject nothing: a word or a common phrase is no sign of a copy.
     Null and empty texts are kept.
     """
-    overlaps = find_overlaps(documents, benchmark, window)
+    long_items = benchmark.filter(F.size(words_of(F.col("text"))) >= window)
+    overlaps = find_overlaps(documents, long_items, window)
     contaminated = overlaps.filter("n_hit > 0").select(F.col("text_key").alias("contaminated_key")).distinct()
     return documents.join(contaminated, text_key() == F.col("contaminated_key"), "left_anti")

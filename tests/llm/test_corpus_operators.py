@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadside.llm.archive import derived_records
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.components import connected_components
-from roadside.llm.decontamination import find_overlaps
+from roadside.llm.decontamination import drop_contaminated, find_overlaps
 from roadside.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from roadside.llm.packing import OpenSequences, pack_documents
 from roadside.llm.pages import common_lines, extract_main_text
@@ -98,6 +98,14 @@ def test_overlaps_equal_brute_force_with_short_items(spark, documents):
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == expected
 
 
+def test_short_benchmark_items_reject_no_document(spark):
+    long_item = "one two three four five six seven eight nine ten"
+    rows = [(1, "yes it is the one"), (2, f"so {long_item} eleven"), (3, None)]
+    items = spark.createDataFrame([(1, "yes"), (2, "the"), (3, long_item)], "item_id long, text string")
+    kept = drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_packing_has_no_gaps_and_keeps_all_tokens(documents):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = pack_documents(documents, tokenizer, sequence_length=64).collect()
