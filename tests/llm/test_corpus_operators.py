@@ -15,9 +15,10 @@ from roadside.llm.archive import derived_records
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.components import connected_components
 from roadside.llm.decontamination import drop_contaminated, find_overlaps
+from roadside.llm.html import read_blocks
 from roadside.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from roadside.llm.packing import OpenSequences, pack_documents
-from roadside.llm.pages import common_lines, extract_main_text
+from roadside.llm.pages import common_lines, extract_main_text, main_text
 from roadside.llm.passages import remove_repeated_passages
 from roadside.llm.quality import learn, score_quality, text_features
 from roadside.llm.sharding import assign_shards, plan_slot_map, slotted_records
@@ -164,6 +165,21 @@ def test_nearest_equals_brute_force(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article><p>Text</p></article></body>",
+    "<body class='has-sidebar'><p>Text</p></body>",
+    "<form><nav>Menu</nav><article><p>Text</p></article></form>",
+    "<form><nav>Menu</nav><p>Text</p></form>",
+    "<div class='sidebar-left'><article>Text</article><div class='comments'><article>Reply</article></div></div>",
+    "<article><header class='entry-header'><h1>Text</h1></header></article>",
+    "<html><head><title>T</title><body><article>Text</article>",
+    "<article><p class='ad'>Buy<p>Text</article>",
+    "<article><ul><li class='ad'>Buy<li>Text</ul></article>",
+])
+def test_main_text_survives_common_layouts(page):
+    assert main_text(read_blocks(page), None) == "Text"
+
+
 def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     page = "<nav>Menu</nav><div class='ad'>Buy</div><article><h1>T &amp; t</h1><p>Some  <b>bo</b>ld</p><aside>x</aside></article>"
     plain = "<div>Site</div><p>{}</p><div>Imprint</div>"
