@@ -34,7 +34,7 @@ class ImpactIndex:
             self.segments.append((segment, np.sqrt((left**2).sum(axis=1))))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
-        """(query id, vector id, score) of the k best other vectors, ties to smaller ids."""
+        """(query id, place in `ids`, score) of the k best other vectors, ties to smaller ids."""
         norms = np.sqrt((queries**2).sum(axis=1))[:, None]
         own = query_ids[:, None] == self.ids[None, :]
         scores = np.zeros((len(queries), len(self.ids)))
@@ -53,7 +53,7 @@ class ImpactIndex:
             exact = (self.vectors[members] @ queries[row]).astype(np.int64)
             best = np.lexsort((self.ids[members], -exact))[:k]
             for member, score in zip(members[best], exact[best]):
-                yield query_id, self.ids[member], score
+                yield query_id, member, score
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -82,7 +82,9 @@ def nearest(
     and sends on only its `k` best, so no task or the driver holds all of either.
 
     Vectors that are null or hold null or non-finite components take no part, nor
-    do null ids; an empty vector scores 0. Repeated rows are candidates each.
+    do null ids; an empty vector scores 0. Repeated rows are candidates each, but
+    ask once. An id with several vectors asks with each of them, and every
+    candidate counts once, with its best score.
     """
     rows = vectors.select(
         "vec_id", quantised(F.col("embedding"), scale).alias("vector"), is_query.alias("is_query")
@@ -90,15 +92,15 @@ def nearest(
     counts = rows.agg(F.count("*"), F.count_if("is_query")).first()
     n_blocks, n_query_blocks = (-(-n // size) or 1 for n, size in zip(counts, (vectors_per_block, queries_per_block)))
 
-    def block(n: int, seed: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector", F.lit(seed)), F.lit(n)).cast("int")
-
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    indexed = rows.select("vec_id", "vector", block(n_blocks, "vector").alias("v"), every(n_query_blocks).alias("q"))
-    asking = rows.filter("is_query").select(
-        "vec_id", "vector", block(n_query_blocks, "query").alias("q"), every(n_blocks).alias("v")
+    vector_block = F.pmod(F.xxhash64("vec_id", "vector", F.lit("vector")), F.lit(n_blocks)).cast("int")
+    indexed = rows.select("vec_id", "vector", vector_block.alias("v"), every(n_query_blocks).alias("q"))
+    # All vectors of an id are in one block, where their answers are merged.
+    query_block = F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(n_query_blocks)).cast("int")
+    asking = rows.filter("is_query").select("vec_id", "vector").distinct().select(
+        "vec_id", "vector", query_block.alias("q"), every(n_blocks).alias("v")
     )
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
@@ -106,7 +108,10 @@ def nearest(
         if candidates.num_rows and queries.num_rows:
             width = max(len(v) for side in (candidates, queries) for v in side["vector"])
             index = ImpactIndex(candidates["vec_id"].to_numpy(), stacked(candidates["vector"], width))
-            found = list(index.search(queries["vec_id"].to_numpy(), stacked(queries["vector"], width), k))
+            best: dict[tuple, int] = {}
+            for query_id, member, score in index.search(queries["vec_id"].to_numpy(), stacked(queries["vector"], width), k):
+                best[query_id, member] = max(score, best.get((query_id, member), score))
+            found = [(query_id, index.ids[member], score) for (query_id, member), score in best.items()]
         columns = zip(*found) if found else ((), (), ())
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(c, pa.int64()) for c in columns))))
 

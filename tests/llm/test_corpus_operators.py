@@ -165,6 +165,15 @@ def test_nearest_equals_brute_force(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect()} == expected
 
 
+def test_repeated_queries_lose_no_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(20, [1.0, 0.0]), (20, [0.0, 1.0])] + [(i, [i / 64, (10 - i) / 64]) for i in range(1, 10)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors.filter("vec_id < 10"), F.col("vec_id") == 0, k=5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
+    found = nearest(vectors.filter("vec_id > 0"), F.col("vec_id") == 20, k=4).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 576), (2, 9, 576), (3, 2, 512), (4, 8, 512)]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'><article><p>Text</p></article></body>",
     "<body class='has-sidebar'><p>Text</p></body>",
