@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadside.llm.html import read_blocks
+from roadside.llm.html import read_page
 
 LINE = "\r\n"
-LINKS = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 TITLE = re.compile(r"<title[^>]*>(.*?)</title>", re.IGNORECASE | re.DOTALL)
 LANGUAGE = re.compile(r"""<html\s[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 SCHEMA = (
@@ -42,17 +41,21 @@ def one_line(value: str | None) -> str:
     return " ".join((value or "").split())
 
 
-def derived_records(source_id: str | None, uri: str | None, date: str | None, headers: str | None, payload: str | None):
-    """The metadata and the conversion record of one response."""
+def derived_records(
+    source_id: str | None, uri: str | None, date: str | None, headers: str | None, payload: str | None,
+    *archived_digest: str | None,
+):
+    """The metadata and the conversion record of one response; without an archived digest the payload's is computed."""
     source_id, html = one_line(source_id), payload or ""
-    payload_digest = digest(html.encode())
+    payload_digest = archived_digest[0] if archived_digest else digest(html.encode())
+    text_blocks, links = read_page(html)
     fields = [("title", m[1]) for m in [TITLE.search(html)] if m]
     fields += [("language", m[1]) for m in [LANGUAGE.search(html)] if m]
     fields += [("source-header", line) for line in (headers or "").splitlines() if line.strip()]
-    fields += [("outlink", link) for link in dict.fromkeys(LINKS.findall(html))]
+    fields += [("outlink", link) for link in dict.fromkeys(links)]
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{name}: {one_line(value)}{LINE}" for name, value in fields)),
-        "conversion": ("text/plain; charset=UTF-8", "\n".join(block.text for block in read_blocks(html))),
+        "conversion": ("text/plain; charset=UTF-8", "\n".join(block.text for block in text_blocks)),
     }
     for kind, (content_type, block) in blocks.items():
         content = block.encode()
@@ -74,8 +77,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Two rows per response, each with the finished WARC record in `record`.
 
     `responses` has `record_id`, `target_uri`, `date`, `headers` (HTTP header
-    lines) and `payload` (decoded html); other columns are ignored. Empty header
-    values are left out. A null payload counts as empty: both records are written,
+    lines) and `payload` (decoded html); other columns are ignored. If it also has
+    `payload_digest`, the digest of the archived bytes, that is copied unchanged;
+    otherwise the payload is hashed as UTF-8. Empty header values are left out. A null payload counts as empty: both records are written,
     the conversion without text. Repeated responses give repeated records under
     the same identifiers.
     """
@@ -89,7 +93,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     names = [field.split()[0] for field in SCHEMA.split(", ")]
-    columns = [F.col(name).cast("string") for name in ("record_id", "target_uri", "date", "headers", "payload")]
+    given = ["record_id", "target_uri", "date", "headers", "payload"]
+    given += [name for name in responses.columns if name == "payload_digest"]
+    columns = [F.col(name).cast("string") for name in given]
     return responses.select(columns).mapInArrow(derive, SCHEMA)
 
 

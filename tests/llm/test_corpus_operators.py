@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadside.llm.archive import derived_records
+from roadside.llm.archive import derive_records, derived_records
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.components import connected_components
 from roadside.llm.decontamination import drop_contaminated, find_overlaps
@@ -214,6 +214,16 @@ def test_archive_records_refer_to_their_response():
     assert block == "Hé" and f"Content-Length: {len(block.encode())}" in head
 
 
+def test_archive_records_keep_whole_links_and_the_archived_digest(spark):
+    page = """<a href="/wiki/O'Reilly">a</a><a href="/wiki/O'Hara">b</a><a class=x href='/a b>c'>c</a>"""
+    row = ("<urn:x>", "http://a.org", None, None, page, "sha1:ARCHIVED")
+    columns = "record_id string, target_uri string, date string, headers string, payload string, payload_digest string"
+    records = {r.record_type: r for r in derive_records(spark.createDataFrame([row], columns)).collect()}
+    links = [line for line in records["metadata"].record.splitlines() if line.startswith("outlink")]
+    assert links == ["outlink: /wiki/O'Reilly", "outlink: /wiki/O'Hara", "outlink: /a b>c"]
+    assert all(r.source_payload_digest == "sha1:ARCHIVED" in r.record for r in records.values())
+
+
 def test_quality_model_learns_a_pairwise_rule_and_scores_odd_rows(spark):
     texts = [b"calm words of a plain text %d" % i if i % 2 else b"LOUD!! LOUD!! %d" % i for i in range(200)]
     model = learn([text_features(t, len(t)) for t in texts], np.arange(200) % 2.0)
