@@ -2,6 +2,6 @@
 
 Each module holds one operator: quality scoring, repeated-passage removal, chat
 formatting, exact vector search, sequence packing, web-archive derivatives,
-benchmark decontamination, sharding, main-text extraction and near-duplicate
-linking. `jobs` applies them to whole tables.
+benchmark decontamination, sharding, main-text extraction, near-duplicate linking,
+document fingerprints, hard negatives and tokenizer alignment. `jobs` applies them to whole tables.
 """

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadside.llm.alignment import align_tokenizers
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.decontamination import find_overlaps
 from roadside.llm.near_duplicates import link_near_duplicates
@@ -106,3 +107,9 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 3-word shingles that overlap by 90% and more."""
     documents = read_table(spark, tables_dir, "documents")
     return link_near_duplicates(documents, n=3, percent=90).drop("text_key")
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    documents = read_table(spark, tables_dir, "documents")
+    return align_tokenizers(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
