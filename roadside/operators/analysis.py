@@ -19,7 +19,7 @@ from roadside.operators.oracle_sql import (
     pct_sql,
     trim_sql,
 )
-from roadside.schema import STOP_COLUMNS, STOP_COLUMN_NAMES
+from roadside.schema import LOADED_COLUMNS, STOP_COLUMN_NAMES, STOP_COLUMNS
 
 
 def _n():
@@ -515,9 +515,10 @@ FROM (SELECT stop_duration, min(id) AS first_id FROM stops WHERE stop_duration I
 
 
 # Both layouts as one table, and the same with year and month of stop_date.
-MERGED_STOPS_SQL = STOPS_CTE + "SELECT * FROM stops"
+MERGED_STOPS_SQL = STOPS_CTE + f"SELECT {', '.join(STOP_COLUMN_NAMES)} FROM stops"
+COPIED_STOPS_SQL = STOPS_CTE + f"SELECT {', '.join(LOADED_COLUMNS)} FROM stops"
 STOPS_BY_MONTH_SQL = STOPS_CTE + (
-    "SELECT *, CAST(year(stop_date) AS INTEGER) AS stop_year, "
+    f"SELECT {', '.join(LOADED_COLUMNS)}, CAST(year(stop_date) AS INTEGER) AS stop_year, "
     "CAST(month(stop_date) AS INTEGER) AS stop_month FROM stops"
 )
 

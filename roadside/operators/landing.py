@@ -15,7 +15,7 @@ from roadside.functions import count_true
 from roadside.functions.parsing import FIELD_RULES, is_missing, is_missing_trimmed, parse_date
 from roadside.functions.text import strip_space
 from roadside.operators.oracle_sql import trim_sql
-from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, STOP_TYPES
+from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_TYPES
 
 DELIVERY = ["file_name", "received_at"]
 FILL_VALUES = {"search_type": "unknown"}
@@ -172,6 +172,23 @@ def latest_versions(parsed: DataFrame, newest_by: tuple[str, ...] = ("received_a
     return best.select("file_name", "line_number", *[F.col(f"v.{c}").alias(c) for c in fields])
 
 
+def redelivery_corrections(landed: DataFrame) -> DataFrame:
+    """Every field that a later delivery of a line changed, with its text before and after.
+
+    Each version of a (file_name, line_number) is compared with the one just before
+    it; exact copies count once. Texts are compared as they are, NULL equal to NULL.
+    """
+    before = Window.partitionBy("file_name", "line_number").orderBy("received_at")
+    versions = landed.select(*LANDING_KEYS, F.struct(*CSV_FIELDS).alias("new")).distinct()
+    pairs = versions.withColumn("old", F.lag("new").over(before)).filter("old is not null and old != new")
+    changes = F.array(*[
+        F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), F.struct(
+            F.lit(name).alias("column_name"), F.col(f"old.{name}").alias("old_value"), F.col(f"new.{name}").alias("new_value")
+        )) for name in CSV_FIELDS
+    ])
+    return pairs.select(*LANDING_KEYS, F.inline(F.array_compact(changes)))
+
+
 def earliest_versions(landed: DataFrame) -> DataFrame:
     """The first delivered occurrence of each (file_name, line_number), unparsed."""
     fields = [c for c in landed.columns if c not in ("file_name", "line_number")]
@@ -306,9 +323,19 @@ FROM parsed GROUP BY file_name, received_at"""
 LOAD_STOP_CSV_SQL = PARSED_CTE + f""",
 m AS (SELECT max(id) AS m FROM (SELECT id FROM stop_log UNION ALL SELECT id FROM stop_log_v1))
 SELECT (SELECT m FROM m) + row_number() OVER (ORDER BY received_at, file_name, line_number) AS id,
-       {', '.join(STOP_COLUMN_NAMES[1:]).replace('search_type', "coalesce(search_type, 'unknown') AS search_type")}
+       {', '.join(CSV_FIELDS).replace('search_type', "coalesce(search_type, 'unknown') AS search_type")}
 FROM checked WHERE NOT rejected"""
 
+REDELIVERY_CORRECTIONS_SQL = f"""
+WITH versions AS (SELECT DISTINCT * FROM stop_csv_drops),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY received_at) AS n FROM versions)
+""" + "\nUNION ALL\n".join(
+    f"SELECT b.file_name, b.line_number, b.received_at, '{name}' AS column_name, a.{name} AS old_value, b.{name} AS new_value "
+    "FROM numbered a JOIN numbered b ON a.file_name = b.file_name AND a.line_number = b.line_number AND b.n = a.n + 1 "
+    f"WHERE a.{name} IS DISTINCT FROM b.{name}"
+    for name in CSV_FIELDS
+)
+
 UPSERT_REDELIVERED_STOPS_SQL = PARSED_CTE + f""",
 latest AS (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY received_at DESC) AS rn
            FROM checked)

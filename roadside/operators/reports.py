@@ -6,6 +6,9 @@ unless a report filters it. Rates are exact percentages rounded half away
 from zero (see roadside.functions.rates); reports sort on the exact integer
 units, and ties fall to the group keys ascending, NULL first.
 
+The reports also take stops condensed by roadside.operators.condensed; CONDENSED_FOR
+names the set that holds the columns of each.
+
 All reports aggregate with partial (map-side) aggregation before the
 shuffle, so a hot key costs one partial row per task, not one task.
 """
@@ -19,8 +22,6 @@ from pyspark.sql import functions as F
 
 from roadside.functions import (
     age_group,
-    count_false,
-    count_true,
     leading_number,
     pct,
     pct_units,
@@ -28,6 +29,15 @@ from roadside.functions import (
     rounded_ratio,
     time_of_day,
 )
+from roadside.operators.condensed import (
+    count_stops,
+    false_count,
+    only_true,
+    stop_count,
+    total,
+    true_count,
+    warning_count,
+)
 from roadside.operators.oracle_sql import (
     AGE_GROUP_SQL,
     STOPS_CTE,
@@ -51,11 +61,9 @@ def _desc(c: str):
 def headline_metrics(stops: DataFrame) -> DataFrame:
     """Total stops, stops whose outcome mentions a warning, and arrests."""
     return stops.agg(
-        F.count(F.lit(1)).alias("total_stops"),
-        F.count_if(F.lower("stop_outcome").contains("warning"))
-        .cast("bigint")
-        .alias("total_warnings"),
-        count_true("is_arrested").alias("total_arrests"),
+        stop_count(stops).alias("total_stops"),
+        warning_count(stops).alias("total_warnings"),
+        true_count(stops, "is_arrested").alias("total_arrests"),
     )
 
 
@@ -67,7 +75,7 @@ FROM stops"""
 
 
 def total_stops(stops: DataFrame) -> DataFrame:
-    return stops.agg(F.count(F.lit(1)).alias("total_stops"))
+    return stops.agg(stop_count(stops).alias("total_stops"))
 
 
 def total_warnings(stops: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def total_warnings(stops: DataFrame) -> DataFrame:
 
 
 def total_arrests(stops: DataFrame) -> DataFrame:
-    return stops.agg(count_true("is_arrested").alias("total_arrests"))
+    return stops.agg(true_count(stops, "is_arrested").alias("total_arrests"))
 
 
 # ------------------------------------------------------- vehicle top lists
@@ -84,9 +92,9 @@ def total_arrests(stops: DataFrame) -> DataFrame:
 def top_drug_vehicles(stops: DataFrame, k: int = 10) -> DataFrame:
     """The k vehicles with the most drug-related stops."""
     return (
-        stops.filter(F.col("drugs_related_stop"))
+        only_true(stops, "drugs_related_stop")
         .groupBy("vehicle_number")
-        .agg(F.count(F.lit(1)).alias("drug_stop_count"))
+        .agg(stop_count(stops).alias("drug_stop_count"))
         .orderBy(_desc("drug_stop_count"), _asc("vehicle_number"))
         .limit(k)
     )
@@ -101,9 +109,9 @@ ORDER BY drug_stop_count DESC, vehicle_number ASC NULLS FIRST LIMIT 10"""
 def top_searched_vehicles(stops: DataFrame, k: int = 5) -> DataFrame:
     """The k vehicles searched most often."""
     return (
-        stops.filter(F.col("search_conducted"))
+        only_true(stops, "search_conducted")
         .groupBy("vehicle_number")
-        .agg(F.count(F.lit(1)).alias("search_count"))
+        .agg(stop_count(stops).alias("search_count"))
         .orderBy(_desc("search_count"), _asc("vehicle_number"))
         .limit(k)
     )
@@ -124,8 +132,8 @@ def top_arrest_age_group(stops: DataFrame, k: int = 1) -> DataFrame:
         stops.filter(F.col("driver_age").isNotNull() & (F.col("driver_age") != 0))
         .groupBy(age_group("driver_age").alias("age_group"))
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("is_arrested").alias("total_arrests"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "is_arrested").alias("total_arrests"),
         )
         .withColumn("_rate", pct_units("total_arrests", "total_stops"))
         .orderBy(_desc("_rate"), _asc("age_group"))
@@ -154,7 +162,7 @@ def gender_share_by_country(stops: DataFrame) -> DataFrame:
             F.col("driver_gender").isNotNull() & F.col("country_name").isNotNull()
         )
         .groupBy("country_name", "driver_gender")
-        .agg(F.count(F.lit(1)).alias("total_stops"))
+        .agg(stop_count(stops).alias("total_stops"))
     )
     country_total = F.sum("total_stops").over(Window.partitionBy("country_name"))
     return (
@@ -184,8 +192,8 @@ def search_rate_by_race_gender(stops: DataFrame, k: int = 3) -> DataFrame:
     return (
         stops.groupBy("driver_race", "driver_gender")
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("search_conducted").alias("total_searches"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "search_conducted").alias("total_searches"),
         )
         .withColumn("_u", pct_units("total_searches", "total_stops", 5))
         .orderBy(_desc("_u"), _asc("driver_race"), _asc("driver_gender"))
@@ -217,7 +225,7 @@ def stops_by_quarter_hour(stops: DataFrame) -> DataFrame:
             quarter_hour("stop_time").alias("time_interval"),
             F.hour("stop_time").alias("stop_hour"),
         )
-        .agg(F.count(F.lit(1)).alias("total_stops"))
+        .agg(stop_count(stops).alias("total_stops"))
         .orderBy(_desc("total_stops"), _asc("time_interval"), _asc("stop_hour"))
     )
 
@@ -232,9 +240,11 @@ ORDER BY total_stops DESC, time_interval ASC NULLS FIRST, stop_hour ASC NULLS FI
 
 def avg_duration_by_violation(stops: DataFrame) -> DataFrame:
     """Mean of each duration label's leading number, per violation."""
+    minutes = leading_number("stop_duration")
+    average = F.try_divide(total(stops, minutes), count_stops(stops, minutes.isNotNull()))
     return (
         stops.groupBy("violation")
-        .agg(F.avg(leading_number("stop_duration")).alias("avg_duration_minutes"))
+        .agg(average.alias("avg_duration_minutes"))
         .orderBy(_desc("avg_duration_minutes"), _asc("violation"))
     )
 
@@ -253,8 +263,8 @@ def arrest_rate_by_time_of_day(stops: DataFrame) -> DataFrame:
     return (
         stops.groupBy(time_of_day("stop_time").alias("time_of_day"))
         .agg(
-            count_true("is_arrested").alias("total_arrests"),
-            F.count(F.lit(1)).alias("_n"),
+            true_count(stops, "is_arrested").alias("total_arrests"),
+            stop_count(stops).alias("_n"),
         )
         .withColumn("_u", pct_units("total_arrests", "_n"))
         .orderBy(_desc("_u"), _asc("time_of_day"))
@@ -278,9 +288,9 @@ def _violation_rates(stops: DataFrame) -> DataFrame:
     return (
         stops.groupBy("violation")
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("search_conducted").alias("total_searches"),
-            count_true("is_arrested").alias("total_arrests"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "search_conducted").alias("total_searches"),
+            true_count(stops, "is_arrested").alias("total_arrests"),
         )
         .withColumn("_s", pct_units("total_searches", "total_stops"))
         .withColumn("_a", pct_units("total_arrests", "total_stops"))
@@ -326,7 +336,7 @@ def young_driver_violations(stops: DataFrame, below: int = 25, k: int = 10) -> D
     return (
         stops.filter(F.col("driver_age") < below)
         .groupBy("violation")
-        .agg(F.count(F.lit(1)).alias("total_violations"))
+        .agg(stop_count(stops).alias("total_violations"))
         .orderBy(_desc("total_violations"), _asc("violation"))
         .limit(k)
     )
@@ -346,9 +356,9 @@ def violation_no_search_arrest(stops: DataFrame, more_than: int = 10) -> DataFra
     return (
         stops.groupBy("violation")
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_false("search_conducted").alias("not_search"),
-            count_false("is_arrested").alias("not_arrests"),
+            stop_count(stops).alias("total_stops"),
+            false_count(stops, "search_conducted").alias("not_search"),
+            false_count(stops, "is_arrested").alias("not_arrests"),
         )
         .filter(F.col("total_stops") > more_than)
         .withColumn("_s", pct_units("not_search", "total_stops"))
@@ -383,8 +393,8 @@ def drug_rate_by_country(stops: DataFrame) -> DataFrame:
         stops.filter(F.col("country_name").isNotNull())
         .groupBy("country_name")
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("drugs_related_stop").alias("drug_related_stops"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "drugs_related_stop").alias("drug_related_stops"),
         )
         .withColumn("_u", pct_units("drug_related_stops", "total_stops"))
         .orderBy(_desc("_u"), _asc("country_name"))
@@ -412,8 +422,8 @@ def arrest_rate_by_country_violation(stops: DataFrame) -> DataFrame:
         stops.filter(F.col("country_name").isNotNull() & F.col("violation").isNotNull())
         .groupBy("country_name", "violation")
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("is_arrested").alias("total_arrests"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "is_arrested").alias("total_arrests"),
         )
         .withColumn("_u", pct_units("total_arrests", "total_stops"))
         .orderBy(_asc("country_name"), _desc("_u"), _asc("violation"))
@@ -440,9 +450,9 @@ ORDER BY country_name, arrest_rate_percent DESC, violation"""
 def top_search_country(stops: DataFrame, k: int = 1) -> DataFrame:
     """The country with the most searched stops."""
     return (
-        stops.filter(F.col("search_conducted"))
+        only_true(stops, "search_conducted")
         .groupBy("country_name")
-        .agg(F.count(F.lit(1)).alias("total_search_stops"))
+        .agg(stop_count(stops).alias("total_search_stops"))
         .orderBy(_desc("total_search_stops"), _asc("country_name"))
         .limit(k)
     )
@@ -463,8 +473,8 @@ def yearly_arrests_by_country(stops: DataFrame) -> DataFrame:
         stops.filter(F.col("country_name").isNotNull() & F.col("stop_time").isNotNull())
         .groupBy("country_name", F.year("stop_date").alias("stop_year"))
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("is_arrested").alias("total_arrests"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "is_arrested").alias("total_arrests"),
         )
     )
     country_total = F.sum("total_stops").over(Window.partitionBy("country_name"))
@@ -499,7 +509,7 @@ def violations_by_age_race(stops: DataFrame) -> DataFrame:
     counts = (
         stops.filter(F.col("driver_age").isNotNull() & F.col("driver_race").isNotNull())
         .groupBy(age_group("driver_age").alias("age_group"), "driver_race", "violation")
-        .agg(F.count(F.lit(1)).alias("total_stops"))
+        .agg(stop_count(stops).alias("total_stops"))
     )
     group_total = F.sum("total_stops").over(
         Window.partitionBy("age_group", "driver_race")
@@ -559,7 +569,7 @@ def stops_by_year_month_hour(stops: DataFrame) -> DataFrame:
             F.month("stop_date").alias("stop_month"),
             F.hour("stop_time").alias("stop_hour"),
         )
-        .agg(F.count(F.lit(1)).alias("total_stops"))
+        .agg(stop_count(stops).alias("total_stops"))
         .orderBy("stop_year", "stop_month", "stop_hour")
     )
 
@@ -622,11 +632,11 @@ def demographics_by_country(stops: DataFrame) -> DataFrame:
         )
         .groupBy("country_name")
         .agg(
-            F.sum("driver_age").alias("_age_sum"),
-            F.count(F.lit(1)).alias("total_drivers"),
-            F.count_if(F.col("driver_gender") == "M").cast("bigint").alias("male_drivers"),
-            F.count_if(F.col("driver_gender") == "F").cast("bigint").alias("female_drivers"),
-            F.count("driver_race").alias("known_race_count"),
+            total(stops, F.col("driver_age")).alias("_age_sum"),
+            stop_count(stops).alias("total_drivers"),
+            count_stops(stops, F.col("driver_gender") == "M").alias("male_drivers"),
+            count_stops(stops, F.col("driver_gender") == "F").alias("female_drivers"),
+            count_stops(stops, F.col("driver_race").isNotNull()).alias("known_race_count"),
             F.count_distinct("driver_race").alias("total_races"),
         )
         .select(
@@ -667,8 +677,8 @@ def top_arrest_violations(stops: DataFrame, k: int = 5) -> DataFrame:
         stops.filter(F.col("violation").isNotNull())
         .groupBy("violation")
         .agg(
-            F.count(F.lit(1)).alias("total_stops"),
-            count_true("is_arrested").alias("total_arrests"),
+            stop_count(stops).alias("total_stops"),
+            true_count(stops, "is_arrested").alias("total_arrests"),
         )
         .withColumn("_u", pct_units("total_arrests", "total_stops"))
         .orderBy(_desc("_u"), _asc("violation"))
@@ -723,6 +733,52 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     f.__name__: f for f in REPORT_TITLES.values()
 }
 
+# The condensed set of stops that each report can be computed from; "drivers" for the others.
+CONDENSED_FOR: dict[str, str] = {
+    "headline_metrics": "times",
+    "top_drug_vehicles": "vehicles",
+    "top_searched_vehicles": "vehicles",
+    "stops_by_quarter_hour": "times",
+    "arrest_rate_by_time_of_day": "times",
+    "yearly_arrests_by_country": "times",
+    "stops_by_year_month_hour": "times",
+}
+
+
+def dashboard_results(condensed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The headline figures and all reports from the condensed sets of stops."""
+    results = {"headline_metrics": headline_metrics, **REPORTS}
+    return {name: report(condensed[CONDENSED_FOR.get(name, "drivers")]) for name, report in results.items()}
+
+
+# What the reports group by, with SQL types.
+REPORT_KEYS: dict[str, str] = {
+    "vehicle_number": "string",
+    "age_group": "string",
+    "country_name": "string",
+    "driver_gender": "string",
+    "driver_race": "string",
+    "violation": "string",
+    "time_of_day": "string",
+    "time_interval": "string",
+    "stop_year": "int",
+    "stop_month": "int",
+    "stop_hour": "int",
+}
+
+
+def as_measures(name: str, report: DataFrame) -> DataFrame:
+    """A report as one row per row and figure: `report`, all REPORT_KEYS, `measure`, `value`."""
+    keys = [
+        (F.col(key) if key in report.columns else F.lit(None)).cast(kind).alias(key)
+        for key, kind in REPORT_KEYS.items()
+    ]
+    figures = [
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+        for c in report.columns if c not in REPORT_KEYS
+    ]
+    return report.select(F.lit(name).alias("report"), *keys, F.inline(F.array(*figures)))
+
 
 def run_report(stops: DataFrame, name_or_title: str) -> DataFrame:
     """Run one report chosen by its dashboard title or its function name."""

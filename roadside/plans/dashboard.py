@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadside.operators import condensed as C
 from roadside.operators import reports as R
 from roadside.session import fresh_path, run_id
 from roadside.sources.stops import load_stops
@@ -133,6 +135,32 @@ def run_sql_on_stops(
     return spark.sql(query)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str, concurrent_writes: int = 4) -> dict[str, str]:
+    """Write each small result as its own Parquet table in `folder`; return their paths.
+
+    The writes are independent jobs, submitted from a few threads so that Spark
+    runs them side by side.
+    """
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, df = item
+        df.coalesce(1).write.parquet(f"{folder}/{name}")
+        return f"{folder}/{name}"
+
+    with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+        return dict(zip(tables, pool.map(write, tables.items())))
+
+
+def condense_once(spark: SparkSession, stops: DataFrame) -> dict[str, DataFrame]:
+    """All condensed sets of the stops, written to the work folder and read from there."""
+    folder = fresh_path(spark, "condensed_stops")
+    sets = {}
+    for name, columns in C.SETS.items():
+        condensed = C.condense(stops, columns)
+        condensed.write.parquet(f"{folder}/{name}")
+        sets[name] = spark.read.schema(condensed.schema).parquet(f"{folder}/{name}")
+    return sets
+
+
 def dashboard_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -141,32 +169,19 @@ def dashboard_reports(
 ) -> DataFrame:
     """Refresh the dashboard: write the headline figures and every report.
 
-    Each result is written as its own Parquet table in a new run folder
-    under `output_dir` (a fresh folder under the shared work folder by
-    default); earlier refreshes are left in place. The writes are independent jobs, submitted from a few
-    threads so Spark runs them side by side. Returns one row per written
+    The stops are read once for each of the three condensed sets, from which all
+    results are computed. Each result is written as its own Parquet table in a new
+    run folder under `output_dir` (a fresh folder under the shared work folder by
+    default); earlier refreshes are left in place. Returns one row per written
     table: its name, its path and its row count, read from the written files.
     """
     out = f"{output_dir or fresh_path(spark, 'dashboard')}/run={run_id()}"
-    stops = load_stops(spark, tables_dir)
-    results = {"headline_metrics": R.headline_metrics(stops)}
-    results.update({name: f(stops) for name, f in R.REPORTS.items()})
-
-    def write(item: tuple[str, DataFrame]) -> str:
-        name, df = item
-        path = f"{out}/{name}"
-        df.coalesce(1).write.parquet(path)
-        return path
-
-    with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
-        paths = dict(zip(results, pool.map(write, results.items())))
+    results = R.dashboard_results(condense_once(spark, load_stops(spark, tables_dir)))
+    paths = write_tables(results, out, concurrent_writes)
     written = [
-        spark.read.parquet(path)
+        spark.read.schema(results[name].schema).parquet(path)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
         for name, path in paths.items()
     ]
-    summary = written[0]
-    for df in written[1:]:
-        summary = summary.unionByName(df)
-    return summary
+    return reduce(DataFrame.unionByName, written)

@@ -16,12 +16,29 @@ from pyspark.sql import functions as F
 
 from roadside.operators import landing as L
 from roadside.operators.ids import assign_ids
-from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_COLUMN_NAMES, stop_schema
+from roadside.schema import (
+    ADDED_COLUMNS,
+    CSV_FIELDS,
+    LANDING_KEYS,
+    LOADED_COLUMNS,
+    STOP_COLUMN_NAMES,
+    STOP_COLUMNS,
+    STOP_TYPES,
+    stop_schema,
+)
 from roadside.session import fresh_path, run_id
 from roadside.sources import files
-from roadside.sources.csv import read_csv_text
-from roadside.sources.stops import load_landed, load_stops
-from roadside.sources.tables import append_rows, create_table, max_id
+from roadside.sources.csv import read_csv_text, split_csv_texts
+from roadside.sources.stops import (
+    CSV_FILES_TABLE,
+    CURRENT_TABLE,
+    LEGACY_TABLE,
+    conform_layout,
+    load_landed,
+    load_stops,
+    read_table,
+)
+from roadside.sources.tables import add_columns, append_once, append_rows, create_table, max_id, write_partitioned
 
 LOAD_ORDER = ["received_at", "file_name", "line_number"]
 
@@ -68,7 +85,7 @@ def load_landed_rows(
         append_rows(numbered_accepted_rows(accepted, last), table)
     finally:
         parsed.unpersist()
-    return spark.table(table).select(*STOP_COLUMN_NAMES).filter(F.col("id") > last)
+    return spark.table(table).select(*LOADED_COLUMNS).filter(F.col("id") > last)
 
 
 def load_stop_csv(
@@ -99,6 +116,70 @@ def load_csv_files(
     return load_landed_rows(spark, landed, stored, table_dir, quarantine_dir, table)
 
 
+def _split_csv_files(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Split the delivered files once into `folder`: records in broken=false, others in broken=true."""
+    records = split_csv_texts(read_table(spark, tables_dir, CSV_FILES_TABLE))
+    records = records.withColumn("broken", F.col("malformed_record").isNotNull())
+    records.write.partitionBy("broken").parquet(folder)
+    return spark.read.schema(records.schema).parquet(folder)
+
+
+def read_raw_csv_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of all delivered CSV files as text, with the line where each starts.
+
+    Every run splits the files into a new folder. Broken records, with more fields than
+    the header names or a quote that is never closed, stay in its quarantine
+    (broken=true) with their text unchanged.
+    """
+    folder = f"{output_dir or fresh_path(spark, 'csv_records')}/run={run_id()}"
+    records = _split_csv_files(spark, tables_dir, folder)
+    return records.filter("not broken").drop("broken", "malformed_record")
+
+
+def build_stop_table(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+    quarantine_dir: str | None = None, table: str | None = None,
+) -> DataFrame:
+    """Build the stop table from all sources; return it, read by its name.
+
+    The table is created in its first layout and then given the three later columns.
+    Stops stored before and after that change are appended with all their values, then
+    the accepted records of the delivered CSV files, with ids after the largest stored
+    one in order of arrival, file and line. Broken and rejected records go to the
+    quarantine with their text unchanged.
+
+    Every source is appended as a whole and once: a run that finds it in the table
+    skips it, so that the job can be repeated, also after it was stopped anywhere.
+    """
+    table_dir = table_dir or fresh_path(spark, "stop_table")
+    quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
+    table = table or f"stops_{hashlib.sha256(table_dir.encode()).hexdigest()[:16]}"
+    create_table(spark, table, table_dir, [c for c in STOP_COLUMNS if c[0] not in ADDED_COLUMNS], nested=True)
+    add_columns(spark, table, [(name, STOP_TYPES[name]) for name in ADDED_COLUMNS])
+    append_once(conform_layout(read_table(spark, tables_dir, LEGACY_TABLE)), table, "first_layout")
+    append_once(conform_layout(read_table(spark, tables_dir, CURRENT_TABLE)), table, "current_layout")
+    if not files.exists(spark, f"{table_dir}/csv_files"):
+        run_dir = f"{quarantine_dir}/run={run_id()}"
+        records = _split_csv_files(spark, tables_dir, f"{run_dir}/records")
+        parsed = L.parse_landed(records.filter("not broken").drop("broken", "malformed_record"), keep_text=True)
+        L.rejected_rows(parsed).select(
+            "file_id", *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], "rejected_fields"
+        ).write.parquet(f"{run_dir}/rejected")
+        # Numbering reads the rows several times, so they are kept as parsed.
+        parsed_dir = fresh_path(spark, "accepted_records")
+        accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
+        accepted.write.parquet(parsed_dir)
+        accepted = spark.read.schema(accepted.schema).parquet(parsed_dir)
+        last = max_id(load_stops(spark, tables_dir))
+        numbered = assign_ids(accepted, ["received_at", "file_id", "line_number"], last + 1)
+        append_once(numbered, table, "csv_files")
+    return spark.table(table).select(*STOP_COLUMN_NAMES)
+
+
+def redelivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.redelivery_corrections(load_landed(spark, tables_dir))
+
+
 def quarantine_invalid_stop_rows(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
@@ -226,9 +307,8 @@ def resume_stop_load(
             done_df = spark.createDataFrame([(d,) for d in done], "delivery string")
             rows = rows.join(done_df, "delivery", "left_anti")
         attempt = f"{table_dir}/_attempts/{uuid.uuid4().hex}"
-        rows.select(*STOP_COLUMN_NAMES, "delivery").sortWithinPartitions("delivery").write.partitionBy(
-            "delivery"
-        ).parquet(attempt)
+        counted = accepted.select(key.alias("delivery"))
+        write_partitioned(rows.select(*LOADED_COLUMNS, "delivery"), attempt, ["delivery"], counted=counted)
     finally:
         accepted.unpersist()
     commits = 0
@@ -241,4 +321,4 @@ def resume_stop_load(
         commits += 1
     if not files.exists(spark, committed_dir):
         return spark.createDataFrame([], stop_schema())
-    return spark.read.schema(stop_schema()).parquet(committed_dir).select(*STOP_COLUMN_NAMES)
+    return spark.read.schema(stop_schema()).parquet(committed_dir).select(*LOADED_COLUMNS)

@@ -11,8 +11,8 @@ STOP_COLUMNS: list[tuple[str, str]] = [
     ("stop_time", "timestamp_ntz"),
     ("country_name", "string"),
     ("driver_gender", "string"),
-    ("driver_age_raw", "int"),
     ("driver_age", "int"),
+    ("driver_age_raw", "int"),
     ("driver_race", "string"),
     ("violation_raw", "string"),
     ("violation", "string"),
@@ -51,6 +51,9 @@ CSV_FIELDS: list[str] = [
     "vehicle_number",
 ]
 
+# The same columns in the order of the CSV files, in which loads and copies return them.
+LOADED_COLUMNS: list[str] = ["id", *CSV_FIELDS]
+
 # Columns that identify one landed CSV line in one delivery.
 LANDING_KEYS: list[str] = ["file_name", "line_number", "received_at"]
 

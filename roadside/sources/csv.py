@@ -9,12 +9,22 @@ position in the file (the header is line 1).
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadside.schema import CSV_FIELDS, csv_text_schema
 
 MALFORMED = "malformed_record"
+BYTE_ORDER_MARK = "\ufeff"
+BLANKS = " \t\r\n"
+LONGEST_FIELD = 2**31 - 1
+RECORDS_PER_BATCH = 5_000
 
 
 def read_csv_text(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
@@ -76,3 +86,61 @@ def write_csv_text(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def split_records(content: str) -> Iterator[tuple[int, list[str], str, bool]]:
+    """Each record of a CSV text: its first line, its fields, its own text, and whether it is complete.
+
+    A field that starts with a quote lasts up to the next undoubled one, line breaks
+    included; any other quote is text. Lines end in LF, CR or CRLF. Lines between
+    records that are empty or blank are skipped. A record is incomplete if the text
+    ends inside quotes.
+    """
+    csv.field_size_limit(LONGEST_FIELD)
+    at_end, taken = False, []
+
+    def lines() -> Iterator[str]:
+        nonlocal at_end
+        for line in io.StringIO(content.removeprefix(BYTE_ORDER_MARK), newline=""):
+            taken.append(line)
+            yield line
+        at_end = True  # asked for more after the last line
+
+    first = 1
+    for fields in csv.reader(lines()):
+        text = "".join(taken)
+        if text.strip(BLANKS):
+            yield first, fields, text, not at_end
+        first += len(taken)
+        taken.clear()
+
+
+def split_csv_texts(texts: DataFrame) -> DataFrame:
+    """The records of CSV files that are held as one text value each (`content`).
+
+    Returns `file_id`, `file_name`, `received_at`, `line_number` (where the record
+    starts, counted from 1), the 16 fields and `malformed_record`. The first record of a
+    file is its header and gives no row. Empty and missing fields are NULL. A record with
+    too many fields or an open quote has only NULL fields and its text in
+    `malformed_record`. Files are split side by side; one file is one task's work.
+    """
+    schema = texts.select("file_id", "file_name", "received_at").schema.add("line_number", "long")
+    for name in [*CSV_FIELDS, MALFORMED]:
+        schema = schema.add(name, "string")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                records = split_records(batch["content"][at].as_py() or "")
+                next(records, None)
+                while rows := [
+                    (line, *(fields + [""] * (len(CSV_FIELDS) - len(fields))), None)
+                    if complete and len(fields) <= len(CSV_FIELDS) else (line, *[""] * len(CSV_FIELDS), text)
+                    for line, fields, text, complete in islice(records, RECORDS_PER_BATCH)
+                ]:
+                    lines, *columns = zip(*rows)
+                    of_file = [pa.repeat(batch[name][at], len(rows)) for name in ("file_id", "file_name", "received_at")]
+                    texts = [pa.array([value or None for value in column], pa.string()) for column in columns]
+                    yield pa.RecordBatch.from_arrays([*of_file, pa.array(lines, pa.int64()), *texts], names=schema.names)
+
+    return texts.select("file_id", "file_name", "received_at", "content").mapInArrow(split, schema)

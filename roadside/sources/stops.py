@@ -21,6 +21,7 @@ from roadside.schema import STOP_COLUMNS
 CURRENT_TABLE = "stop_log"
 LEGACY_TABLE = "stop_log_v1"
 LANDED_TABLE = "stop_csv_drops"
+CSV_FILES_TABLE = "stop_csv_files"
 REQUESTS_TABLE = "prediction_requests"
 
 

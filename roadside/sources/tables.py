@@ -6,10 +6,15 @@ columns if absent, appended to by column name. Appends never deduplicate.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadside.schema import STOP_COLUMNS
+from roadside.sources import files
 
 
 def _ddl(columns: list[tuple[str, str]]) -> str:
@@ -22,11 +27,16 @@ def create_table(
     location: str,
     columns: list[tuple[str, str]] = STOP_COLUMNS,
     partitioned_by: list[str] | None = None,
+    nested: bool = False,
 ) -> None:
-    """Create a Parquet table at `location` unless the name is already taken."""
+    """Create a Parquet table at `location` unless the name is already taken.
+
+    A nested table also holds the files in folders inside its own, for append_once.
+    """
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    options = " OPTIONS (recursiveFileLookup 'true')" if nested else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}) USING parquet{parts} "
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}) USING parquet{options}{parts} "
         f"LOCATION '{location}'"
     )
 
@@ -55,18 +65,56 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_cols: list[str], max_records_per_file: int = 5_000_000
-) -> None:
-    """Write a new folder partitioned by `partition_cols`.
+def by_partition(
+    df: DataFrame, partition_cols: list[str], records_per_file: int, counted: DataFrame | None = None
+) -> DataFrame:
+    """Bring the rows of each partition value together, so that it gets few files.
 
-    Rows are sorted by the partition keys inside each task, so every task
-    writes one file per partition value at a time instead of keeping one
-    open writer per value; no shuffle is added.
+    A value with more than `records_per_file` rows is split over as many tasks as
+    it needs. Rows are counted in `counted`, if given: the same rows, or at least
+    their partition columns, where they cost less to compute.
     """
+    counts = (counted or df).groupBy(*partition_cols).agg(F.ceil(F.count(F.lit(1)) / records_per_file).alias("_files"))
+    counts = counts.select("_files", *[F.col(c).alias(f"_of_{c}") for c in partition_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partition_cols]
+    files = df.join(counts, reduce(and_, same), "left")
+    part = F.pmod(F.xxhash64(*df.columns), F.col("_files")).alias("_file")
+    return files.select(*df.columns, part).repartition(*partition_cols, "_file").drop("_file")
+
+
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], records_per_file: int = 5_000_000,
+    counted: DataFrame | None = None,
+) -> None:
+    """Write a new folder partitioned by `partition_cols`, with files sized by row count."""
     (
-        df.sortWithinPartitions(*partition_cols)
-        .write.option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_cols)
+        by_partition(df, partition_cols, records_per_file, counted)
+        .sortWithinPartitions(*partition_cols)
+        .write.partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def append_once(df: DataFrame, name: str, batch: str) -> bool:
+    """Append rows to a table under the name of their batch, unless that batch is in it already.
+
+    The table must have been created with nested=True. Its rows are written beside it
+    and moved into its folder by one rename, so the folder of a batch holds all of its
+    rows and is the record that they were appended. A run that was stopped before
+    leaves nothing that readers see.
+    """
+    spark = df.sparkSession
+    folder = location(spark, name)
+    if files.exists(spark, f"{folder}/{batch}"):
+        return False
+    attempt = f"{folder}/_attempts/{uuid.uuid4().hex}"
+    df.select(*spark.table(name).columns).write.parquet(attempt)
+    appended = files.rename(spark, attempt, f"{folder}/{batch}")
+    spark.catalog.refreshTable(name)
+    return appended

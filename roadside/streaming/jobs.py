@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +13,9 @@ from pyspark.sql import types as T
 
 from roadside.functions import canonical_plate, count_true
 from roadside.functions.bands import epoch_micros, event_time
+from roadside.operators import condensed as C
 from roadside.operators import landing as L
+from roadside.operators import reports as R
 from roadside.operators.ids import assign_ids
 from roadside.operators.oracle_sql import plate_sql
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, csv_text_schema, stop_schema
@@ -281,16 +285,16 @@ def stream_load_stop_csv(
 ) -> DataFrame:
     """Load landed rows continuously: accepted rows appended with new ids.
 
-    Ids of a batch start after the ids of all earlier batches (recorded per
-    batch in an offsets folder) and after the stored tables' largest id, so
-    a replayed batch gets the same ids again. Rejected rows go to a
-    quarantine folder keyed by batch.
+    Ids of a batch start after those of all earlier batches and after the
+    largest id stored by then, so stops that were stored in other ways between
+    two runs keep their ids to themselves. The first id is recorded before the
+    batch is written, so a replayed batch gets the same ids again. Rejected rows
+    go to a quarantine folder keyed by batch.
     """
     base = output_dir or fresh_path(spark, "stream_load_stop_csv")
     table, quarantine = f"{base}/table", f"{base}/quarantine"
     offsets, checkpoint = f"{base}/_offsets", f"{base}/_checkpoint"
-    first_id = max_id(load_stops(spark, tables_dir)) + 1
-    offset_schema = "first_id long, row_count long"
+    stored_last = max_id(load_stops(spark, tables_dir))
     table_schema = T.StructType(
         [T.StructField("id", T.LongType())]
         + csv_text_schema(with_landing=True).fields[:3]
@@ -298,18 +302,16 @@ def stream_load_stop_csv(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        earlier = sinks.read_batches(spark, offsets, offset_schema, before=batch_id)
-        row = earlier.agg(F.max(F.col("first_id") + F.col("row_count"))).first()
-        start = row[0] if row and row[0] is not None else first_id
+        if batch_id not in sinks.batch_ids(spark, offsets):
+            last = max(max_id(sinks.read_batches(spark, table, table_schema, before=batch_id)), stored_last)
+            first = spark.createDataFrame([(last + 1,)], "first_id long").coalesce(1)
+            sinks.write_batch(first, offsets, batch_id)
+        start = spark.read.schema("first_id long").parquet(sinks.batch_folder(offsets, batch_id)).first()[0]
         parsed = L.parse_landed(batch, keep_text=True).persist()
         try:
             accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
             numbered = assign_ids(accepted, ["received_at", "file_name", "line_number"], start)
             sinks.write_batch(numbered.select(*STREAM_LOAD_COLUMNS), table, batch_id)
-            n = spark.read.parquet(sinks.batch_folder(table, batch_id)).count()
-            sinks.write_batch(
-                spark.createDataFrame([(start, n)], offset_schema).coalesce(1), offsets, batch_id
-            )
             rejected = L.rejected_rows(parsed).select(
                 *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS]
             )
@@ -322,6 +324,62 @@ def stream_load_stop_csv(
     return sinks.read_batches(spark, table, table_schema).select(*STREAM_LOAD_COLUMNS)
 
 
+# The version of condensed stops that holds those stored before the stream began.
+STORED = -1
+
+
+def stream_dashboard_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the twenty dashboard reports current over stored and arriving stops.
+
+    The state is the condensed sets of all stops so far, starting with the stored
+    ones. Each batch is condensed, added to the sets of the batch before, and stored
+    as their next version; the reports are computed from that and written as tables of
+    their own (`reports/<name>`). So a batch reads its new rows and the state, never
+    earlier stops, and a replayed batch starts from the same version again.
+    Returns the newest reports as one table of measures.
+    """
+    base = output_dir or fresh_path(spark, "stream_dashboard_reports")
+    checkpoint = f"{base}/_checkpoint"
+    stops = load_stops(spark, tables_dir)
+
+    def refresh(added: DataFrame, version: int) -> None:
+        sets = {}
+        for name, columns in C.SETS.items():
+            folder, new = f"{base}/_state/{name}", C.condense(added, columns)
+            if version > STORED:
+                new = C.merge(sinks.read_latest(spark, folder, new.schema, before=version), new)
+            sinks.write_batch(new, folder, version)
+            sets[name] = spark.read.schema(new.schema).parquet(sinks.batch_folder(folder, version))
+        results = R.dashboard_results(sets)
+        with ThreadPoolExecutor(max_workers=4) as pool:  # small jobs, run side by side
+            list(pool.map(
+                lambda name: sinks.write_batch(results[name].coalesce(1), f"{base}/reports/{name}", version), R.REPORTS
+            ))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        accepted = _accepted(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            refresh(accepted, batch_id)
+        finally:
+            accepted.unpersist()
+
+    if any(STORED not in sinks.batch_ids(spark, f"{base}/reports/{name}") for name in R.REPORTS):
+        refresh(stops, STORED)
+    stream = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
+    _run(stream.writeStream.foreachBatch(update), checkpoint)
+    newest = [
+        R.as_measures(name, sinks.read_latest(spark, f"{base}/reports/{name}", report(stops).schema))
+        for name, report in R.REPORTS.items()
+    ]
+    return reduce(DataFrame.unionByName, newest)
+
+
 def repeat_alerts(events: DataFrame) -> DataFrame:
     """Rows whose plate has at least 3 stops in the 24 hours up to them.
 

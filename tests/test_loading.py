@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadside.operators import landing as L
+from roadside.operators.cleaning import CLEAN_STOP_TABLE_SQL, clean_stops
 from roadside.plans import loading as LJ
 from roadside.plans import storage as S
-from roadside.schema import STOP_COLUMN_NAMES, csv_text_schema
+from roadside.schema import LOADED_COLUMNS, STOP_COLUMN_NAMES, csv_text_schema
 from roadside.sources import tables
 from roadside.sources.csv import read_csv_text
-from roadside.sources.stops import load_stops
+from roadside.sources.stops import conform_layout, load_stops, merge_layouts
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -26,6 +27,8 @@ CASES = [
     (LJ.load_stop_csv, L.LOAD_STOP_CSV_SQL),
     (LJ.upsert_redelivered_stops, L.UPSERT_REDELIVERED_STOPS_SQL),
     (LJ.resume_stop_load, L.LOAD_STOP_CSV_SQL),
+    (LJ.redelivery_corrections, L.REDELIVERY_CORRECTIONS_SQL),
+    (S.clean_stop_table, CLEAN_STOP_TABLE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -40,6 +43,38 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
     assert_same_rows(spark_rows(job(spark, odd_dir)), duck_rows(odd_dir, sql))
 
 
+def test_cleaning_again_changes_nothing(spark, odd_dir):
+    # Made-up stops: one stop with no-break and ideographic spaces, another load date, letters that grow in upper case.
+    odd = spark.sql("""
+        SELECT id, CAST(NULL AS DATE) AS stop_date, CAST(time AS TIMESTAMP_NTZ) AS stop_time, country AS country_name,
+               plate AS vehicle_number
+        FROM VALUES (3, '2024-01-01 10:00:00', '\u00a0usa ', 'ab-1\u3000'), (2, '2020-05-05 10:00:00', 'USA', 'A B1'),
+                    (4, NULL, '\u2003', ' - '), (5, NULL, NULL, NULL), (6, NULL, 'stra\u00dfe', '\u0149') AS t(id, time, country, plate)
+    """)
+    stops = merge_layouts(odd, load_stops(spark, odd_dir))
+    once = clean_stops(stops)
+    assert_same_rows(spark_rows(clean_stops(once)), spark_rows(once))
+    assert once.drop("id").distinct().count() == once.count()
+    few = {r["id"]: (r["country_name"], r["vehicle_number"]) for r in clean_stops(conform_layout(odd)).collect()}
+    assert few == {2: ("USA", "AB1"), 4: (None, None), 6: ("STRASSE", "\u02bcN")}
+
+
+def test_a_change_and_its_reversal_are_two_corrections(spark):
+    # Made-up deliveries of one line: changed, changed back, lost and given back; the first came twice.
+    texts = [("01", "Ticket"), ("01", "Ticket"), ("02", "Warning"), ("03", "Ticket"), ("04", None), ("05", "")]
+    rows = spark.createDataFrame([(f"2024-01-{day}", text) for day, text in texts], "day string, stop_outcome string")
+    landed = rows.select(
+        F.lit("f.csv").alias("file_name"), F.lit(2).cast("long").alias("line_number"),
+        F.col("day").cast("timestamp_ntz").alias("received_at"),
+        *[F.col(c) if c == "stop_outcome" else F.lit("same").alias(c) for c in L.CSV_FIELDS],
+    )
+    changes = L.redelivery_corrections(landed).orderBy("received_at").collect()
+    assert [(r["received_at"].day, r["column_name"], r["old_value"], r["new_value"]) for r in changes] == [
+        (2, "stop_outcome", "Ticket", "Warning"), (3, "stop_outcome", "Warning", "Ticket"),
+        (4, "stop_outcome", "Ticket", None), (5, "stop_outcome", None, ""),
+    ]
+
+
 def test_field_rules(spark):
     # Made-up field texts covering each rule's edges.
     rows = [
@@ -249,8 +284,8 @@ def test_database_refuses_to_shift_times(spark, sf0001):
 
 def test_database_round_trip(spark, sf0001):
     back = S.export_stops_to_database(spark, sf0001)
-    assert back.columns == STOP_COLUMN_NAMES
-    assert_same_rows(spark_rows(back), spark_rows(load_stops(spark, sf0001)))
+    assert back.columns == LOADED_COLUMNS
+    assert_same_rows(spark_rows(back), spark_rows(load_stops(spark, sf0001).select(*LOADED_COLUMNS)))
     assert back.rdd.getNumPartitions() > 1
 
 
@@ -258,10 +293,14 @@ def test_partitioned_by_month_round_trip(spark, sf0001):
     folder = os.path.join(tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir")), "m")
     S.write_stops_partitioned_by_month(spark, sf0001, folder)
     back = S.write_stops_partitioned_by_month(spark, sf0001, folder)
-    stops = load_stops(spark, sf0001)
+    stops = load_stops(spark, sf0001).select(*LOADED_COLUMNS)
     expected = stops.withColumn("stop_year", F.year("stop_date")).withColumn("stop_month", F.month("stop_date"))
     assert_same_rows(spark_rows(back), spark_rows(expected))
     assert S.read_stops_by_month(spark, folder).count() == stops.count()
+    assert spark.table(S.month_view(folder)).count() == stops.count()
+    run = max(f for f in os.listdir(folder) if f.startswith("run="))
+    for path, _, names in os.walk(os.path.join(folder, run)):
+        assert sum(name.endswith(".parquet") for name in names) <= 1, path
     plan = back.filter(F.col("stop_year") == 2020)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
 

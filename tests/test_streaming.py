@@ -114,6 +114,49 @@ def test_stream_load_ids_and_rows(spark, sf001, arrivals):
     assert_same_rows([tuple(r)[4:] for r in rows], [r[1:] for r in expected])
 
 
+def test_stream_load_after_stops_were_stored_otherwise(spark, sf001, arrivals):
+    from roadside.sources.stops import load_stops
+
+    arrived, weeks = arrivals
+    folder, out, tables = (_scratch(spark, name) for name in ("landing-", "stream-load-", "tables-"))
+    last = load_stops(spark, sf001).agg(F.max("id")).first()[0]
+    for i in range(weeks):
+        if i == weeks // 2:
+            first = {r["id"] for r in _run_in_batches(spark, S.stream_load_stop_csv, folder, out, None, sf001).collect()}
+        shutil.copytree(os.path.join(arrived, f"drop_{i:04d}.parquet"), os.path.join(folder, f"drop_{i:04d}.parquet"))
+    # Another load stores 5,000 stops with the next free ids before the stream goes on.
+    stored = load_stops(spark, sf001).limit(5000).withColumn("id", F.monotonically_increasing_id() % 5000 + last + len(first) + 1)
+    taken = {r["id"] for r in stored.select("id").collect()}
+    stored.write.parquet(os.path.join(tables, "stop_log.parquet"))
+    shutil.copy(os.path.join(sf001, "stop_log_v1.parquet"), tables)
+    ids = [r["id"] for r in _run_in_batches(spark, S.stream_load_stop_csv, folder, out, None, tables).collect()]
+    assert len(set(ids)) == len(ids) > len(first) > 0
+    assert not taken & set(ids)
+
+
+def test_streamed_dashboard_equals_the_reports(spark, sf001, arrivals):
+    from roadside.operators import landing as L
+    from roadside.operators import reports as R
+    from roadside.sources.stops import conform_layout, load_landed, load_stops
+
+    arrived, weeks = arrivals
+    folder, out = _scratch(spark, "landing-"), _scratch(spark, "dashboard-")
+    for first, last in ((0, weeks // 2), (weeks // 2, weeks)):  # the second run is a restart
+        for i in range(first, last):
+            shutil.copytree(os.path.join(arrived, f"drop_{i:04d}.parquet"), os.path.join(folder, f"drop_{i:04d}.parquet"))
+        got = _run_in_batches(spark, S.stream_dashboard_reports, folder, out, weeks // 3, sf001)
+    accepted = L.accepted_rows(L.parse_landed(load_landed(spark, sf001))).withColumn("id", F.lit(0))
+    stops = load_stops(spark, sf001).unionByName(conform_layout(accepted)).persist()
+    expected = []
+    for name, report in R.REPORTS.items():
+        expected += spark_rows(R.as_measures(name, report(stops)))
+        newest = max(f for f in os.listdir(os.path.join(out, "reports", name)) if f.startswith("batch=0"))
+        written = spark.read.parquet(os.path.join(out, "reports", name, newest))
+        assert_same_rows(spark_rows(written), spark_rows(report(stops)), ordered=True)
+    stops.unpersist()
+    assert_same_rows(spark_rows(got), expected)
+
+
 def test_replayed_batch_is_written_once(spark):
     from roadside.streaming import sinks
 
