@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import re
 import uuid
 from collections.abc import Iterator
@@ -46,11 +47,13 @@ def derived_records(
     *archived_digest: str | None,
 ):
     """The metadata and the conversion record of one response; without an archived digest the payload's is computed."""
-    source_id, html = one_line(source_id), payload or ""
-    payload_digest = archived_digest[0] if archived_digest else digest(html.encode())
-    text_blocks, links = read_page(html)
-    fields = [("title", m[1]) for m in [TITLE.search(html)] if m]
-    fields += [("language", m[1]) for m in [LANGUAGE.search(html)] if m]
+    source_id, page = one_line(source_id), payload or ""
+    payload_digest = archived_digest[0] if archived_digest else digest(page.encode())
+    # A response without an identifier is told apart by what it is.
+    source = source_id or f"{one_line(uri)} {one_line(date)} {payload_digest}"
+    text_blocks, links = read_page(page)
+    fields = [("title", html.unescape(m[1])) for m in [TITLE.search(page)] if m]
+    fields += [("language", m[1]) for m in [LANGUAGE.search(page)] if m]
     fields += [("source-header", line) for line in (headers or "").splitlines() if line.strip()]
     fields += [("outlink", link) for link in dict.fromkeys(links)]
     blocks = {
@@ -60,7 +63,7 @@ def derived_records(
     for kind, (content_type, block) in blocks.items():
         content = block.encode()
         header = {
-            "WARC-Type": kind, "WARC-Record-ID": record_uri(source_id, kind), "WARC-Refers-To": source_id,
+            "WARC-Type": kind, "WARC-Record-ID": record_uri(source, kind), "WARC-Refers-To": source_id,
             "WARC-Target-URI": one_line(uri), "WARC-Date": one_line(date),
             "WARC-Refers-To-Target-URI": one_line(uri), "WARC-Refers-To-Date": one_line(date),
             "WARC-Source-Payload-Digest": payload_digest, "WARC-Block-Digest": digest(content),
@@ -80,7 +83,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     lines) and `payload` (decoded html); other columns are ignored. If it also has
     `payload_digest`, the digest of the archived bytes, that is copied unchanged;
     otherwise the payload is hashed as UTF-8. Empty header values are left out. A null payload counts as empty: both records are written,
-    the conversion without text. Repeated responses give repeated records under
+    the conversion without text. Responses without an identifier get records with
+    identifiers from their URI, date and digest. Repeated responses give repeated records under
     the same identifiers.
     """
 

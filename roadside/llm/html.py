@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,6 +21,13 @@ ASIDE_NAMES = re.compile(
     r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|respond|disqus)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Inside an article only an element with one of these names as a whole is no part of it.
+ASIDE_CLASSES = frozenset(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb"
+    " breadcrumbs sidebar aside cookies cookie-notice consent notice popup modal newsletter subscribe share share-buttons social"
+    " social-share related related-posts comment comments comment-list comments-area replies respond disqus_thread footer".split()
+)
+DEEPEST = 512  # elements inside each other that are told apart, as in browsers
 LETTERS = re.compile(r"\S")
 # End tags may be omitted: what may stand in a head, what ends a paragraph, and which items end others of their list.
 IN_HEAD = frozenset("title meta link base script style noscript template".split())
@@ -53,6 +61,7 @@ class BlockReader(HTMLParser):
         self.parts: list[str] = []
         self.links: list[str] = []
         self.open: list[tuple[str, bool, bool, bool, int]] = []  # tag, unseen, aside, article, marks
+        self.too_deep: Counter[str] = Counter()
 
     def _state(self) -> tuple[bool, bool, bool, int]:
         return self.open[-1][1:] if self.open else (False, False, False, 0)
@@ -98,8 +107,13 @@ class BlockReader(HTMLParser):
             pass  # names of the whole page tell of its layout; the header of an article holds its title
         elif tag in AROUND and (tag != "form" or article):  # a form outside may hold the whole page
             aside = True
+        elif article:
+            aside = aside or not ASIDE_CLASSES.isdisjoint(names.lower().split())
         elif names and ASIDE_NAMES.search(names):
-            aside, marks = aside or article, marks + (not article)
+            marks += 1
+        if len(self.open) == DEEPEST:
+            self.too_deep[tag] += 1
+            return
         self.open.append((tag, unseen or tag in UNSEEN, aside, article, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -109,6 +123,9 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+        if self.too_deep[tag]:
+            self.too_deep[tag] -= 1
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 del self.open[at:]

@@ -334,7 +334,8 @@ def drop_near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) ->
     )
     # Most rows that stay have no equals, so they needn't be looked up.
     rows = stored(rows.filter("not stays or copies > 1").withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    # Columns are taken from their tables, since `documents` may have any others.
+    same = documents["doc_id"].eqNullSafe(rows["id"]) & (F.xxhash64(documents["text"]) == rows["key"])
     repeated = documents.join(rows.filter("stays"), same, "left_semi")
     one_each = repeated.dropDuplicates(["doc_id", "text"])
     return documents.join(rows, same, "left_anti").unionByName(one_each)

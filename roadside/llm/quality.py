@@ -124,16 +124,18 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_examples: i
 
     The sample is the same for the same labels: the smallest hashes of the id.
     Repeated labels of an id count as 1 if any does; null ids, labels or texts
-    are no examples.
+    are no examples. Of an id with several texts the one that sorts first counts.
     """
     sample = (
         labels.filter(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .filter("doc_id is not null and quality is not null")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     )
+    # One text for each id, so that repeated ids don't exceed the bound either.
     rows = (
-        documents.select("doc_id", F.col("text").alias("text"), "n_chars").filter("text is not null")
-        .join(F.broadcast(sample), "doc_id").select("text", "n_chars", "quality")
+        documents.select("doc_id", "text", "n_chars").filter("text is not null")
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("doc_id").agg(F.min(F.struct("text", "n_chars", "quality")).alias("example")).select("example.*")
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

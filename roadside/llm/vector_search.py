@@ -1,11 +1,12 @@
 """Exact top-k search over integer vectors with an impact-ordered index.
 
-The components of a block of vectors are split into segments by quantised
-impact: the largest magnitudes first. A block of queries adds up its scores one
-segment at a time, highest impact first. What the remaining segments can still
-add is bounded by the norms of what is left of each vector (Cauchy-Schwarz), so
-a vector is given up only when it provably can't reach the best k. The possible
-members are then rescored with all components.
+The components of a block of vectors are split into eight segments of equal size by
+quantised impact: the largest magnitudes first. A block of queries adds up its scores
+one segment at a time, highest impact first. What the remaining segments can still
+add is bounded by the norm of what is left of a vector, times the query's norm over
+just those places (Cauchy-Schwarz), so a vector is given up only when it provably
+can't reach the best k. Once few are left, the others' components aren't read any
+more, and the possible members are rescored with all of theirs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENT_FLOORS = (0.5, 0.25, 0.0)  # of the block's largest magnitude
+SEGMENTS = 8
+FIRST_PROOF = 5  # before this many segments the bounds can't decide
+FEW = 8  # possible members for each that is wanted, from which on rescoring them costs less
 
 
 class ImpactIndex:
@@ -26,27 +29,30 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        left, largest = self.vectors.copy(), np.abs(self.vectors).max(initial=0)
+        left, impacts = self.vectors.copy(), np.abs(self.vectors)
+        floors = np.quantile(impacts, 1 - np.arange(1, SEGMENTS + 1) / SEGMENTS) if impacts.size else [0.0]
         self.segments = []
-        for floor in SEGMENT_FLOORS:
-            segment = np.where(np.abs(left) >= floor * largest, left, 0)
+        for floor in floors:
+            segment = np.where(np.abs(left) >= floor, left, 0)
             left = left - segment
-            self.segments.append((segment, np.sqrt((left**2).sum(axis=1))))
+            self.segments.append((segment, left != 0, np.sqrt((left**2).sum(axis=1))))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
         """(query id, place in `ids`, score) of the k best other vectors, ties to smaller ids."""
-        norms = np.sqrt((queries**2).sum(axis=1))[:, None]
+        squares = queries**2
         own = query_ids[:, None] == self.ids[None, :]
         scores = np.zeros((len(queries), len(self.ids)))
         possible = ~own
         at = max(len(self.ids) - k, 0)
-        for segment, rest in self.segments:
+        for number, (segment, places, rest) in enumerate(self.segments, 1):
             scores += queries @ segment.T
-            slack = norms * rest[None, :] * (1 + 1e-9) + 1e-6
+            if number < FIRST_PROOF and number < len(self.segments):
+                continue
+            slack = np.sqrt(squares @ places.T) * rest[None, :] * (1 + 1e-9) + 1e-6
             sure = np.where(own, -np.inf, scores - slack)
             reached = np.partition(sure, at, axis=1)[:, at:at + 1]  # k vectors have this much for certain
             possible = ~own & (scores + slack >= reached)
-            if possible.sum() <= 4 * k * len(queries):
+            if possible.sum() <= FEW * k * len(queries):
                 break
         for row, query_id in enumerate(query_ids):
             members = np.flatnonzero(possible[row])

@@ -5,12 +5,15 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from roadside.llm import quality
 from roadside.llm.archive import derive_records, derived_records
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.components import connected_components
@@ -86,6 +89,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (None, c), (3, ""), (3, ""), (None, None)])
 
 
+def test_columns_of_any_name_pass_the_near_duplicate_stage(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, "a", "b", True, 1), (2, text, "c", "d", False, 2), (2, text, "c", "d", False, 2), (3, "other", "e", "f", True, 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, id string, `key` string, stays boolean, copies int")
+    assert sorted(map(tuple, drop_near_duplicates(documents).collect())) == [rows[0], rows[3]]
+
+
 def test_overlaps_equal_brute_force_with_short_items(spark, documents):
     rows = made_up_texts()
     items = [(1, " ".join(words_of(rows[0][1])[:14])), (2, rows[7][1].split()[0].upper()), (3, None), (4, "")]
@@ -119,6 +129,17 @@ def test_packing_has_no_gaps_and_keeps_all_tokens(documents):
         assert end <= 64
 
 
+def test_packed_ids_are_the_tokenizers_own(spark):
+    rng = random.Random(9)
+    parts = ["The", "straße", "ÉTÉ", "x1", "don't", "...", "日本", "a-b", "<|endoftext|>", "\u00a0", "\t", "e\u0301", "İ"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(200)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    found = {row.doc_id: np.frombuffer(row.ids, np.uint32).tolist() for row in packed.collect()}
+    assert found == {at: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for at, text in enumerate(texts)}
+
+
 def test_best_fit_takes_the_tightest_sequence_and_closes_the_fullest():
     bins = OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 7, 3, 8, 2)] == [(0, 0), (1, 0), (1, 7), (2, 0), (2, 8)]
@@ -198,6 +219,23 @@ def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     assert {r.page_id: r.text for r in found}[4] == ""
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<main><div class='post comments-open'><p>kept</p></div></main>", "kept"),
+    ("<article><div class='article-header'><h1>title</h1></div><p>kept</p></article>", "title kept"),
+    ("<article><p class='share-price'>one</p><p id='related-work'>two</p></article>", "one two"),
+    ("<article><p>kept</p><div class='ad wide'>buy</div><ul class='comment-list'><li>me too</ul></article>", "kept"),
+])
+def test_names_inside_an_article_drop_only_what_they_name(page, text):
+    assert main_text(read_blocks(page), None) == text
+
+
+@pytest.mark.parametrize("tags", ["<b>x", "<div>", "<li><b>x"])
+def test_very_many_unclosed_tags_are_read_in_seconds(tags):
+    start = time.monotonic()
+    read_blocks(f"<article>{tags * 200_000}</p>")
+    assert time.monotonic() - start < 60
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
@@ -224,6 +262,21 @@ def test_archive_records_keep_whole_links_and_the_archived_digest(spark):
     assert all(r.source_payload_digest == "sha1:ARCHIVED" in r.record for r in records.values())
 
 
+def test_archive_records_without_identifiers_stay_apart():
+    records = [r for uri in ("http://a/1", "http://a/2") for r in derived_records(None, uri, None, None, "<title>A &amp; B</title>x")]
+    assert len({record_id for _, _, record_id, *_ in records}) == 4
+    assert "title: A & B" in records[0][-1]
+
+
+def test_quality_examples_stay_within_their_bound(spark, monkeypatch):
+    documents = spark.createDataFrame([(n % 50, f"text {n}", n) for n in range(2000)], "doc_id long, text string, n_chars long")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(50)], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "learn", lambda examples, marks: seen.append(len(examples)))
+    quality.train_quality_model(documents, labels, max_examples=20)
+    assert seen == [20]
+
+
 def test_quality_model_learns_a_pairwise_rule_and_scores_odd_rows(spark):
     texts = [b"calm words of a plain text %d" % i if i % 2 else b"LOUD!! LOUD!! %d" % i for i in range(200)]
     model = learn([text_features(t, len(t)) for t in texts], np.arange(200) % 2.0)
