@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadside.operators import analysis as A
 from roadside.operators import vehicles as V
+from roadside.operators.cleaning import clean_stops
+from roadside.operators.cleaning import repeat_stops_by_outcome as repeat_stops
 from roadside.schema import ADDED_COLUMNS, STOP_TYPES
 from roadside.sources.stops import (
     CURRENT_TABLE,
@@ -152,3 +154,7 @@ def vehicle_stop_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.request_vehicle_history(load_requests(spark, tables_dir), load_stops(spark, tables_dir))
+
+
+def repeat_stops_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_stops(clean_stops(load_stops(spark, tables_dir)))

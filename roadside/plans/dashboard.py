@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from roadside.operators import condensed as C
 from roadside.operators import reports as R
+from roadside.operators.cleaning import clean_stops
+from roadside.plans.loading import load_file_records, upsert_redelivered_stops
+from roadside.schema import stop_schema
 from roadside.session import fresh_path, run_id
-from roadside.sources.stops import load_stops
+from roadside.sources.stops import load_stops, merge_layouts
 
 STOPS_VIEW = "stops"
 
@@ -185,3 +188,26 @@ def dashboard_reports(
         for name, path in paths.items()
     ]
     return reduce(DataFrame.unionByName, written)
+
+
+def refresh_dashboard_from_files(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Refresh the dashboard from all sources at once: stored stops, landed lines, delivered files.
+
+    Of landed lines the newest version counts. All stops together are cleaned and
+    written once, so a stop that several sources or batches hold is one. The headline
+    figures and every report are written as tables of their own beside the cleaned
+    stops, in a new run folder. Broken and rejected records go to the quarantine.
+    Returns all results as one table of measures.
+    """
+    out = f"{output_dir or fresh_path(spark, 'dashboard')}/run={run_id()}"
+    quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
+    landed = upsert_redelivered_stops(spark, tables_dir, quarantine_dir=f"{quarantine_dir}/landed")
+    delivered = load_file_records(spark, tables_dir, f"{quarantine_dir}/files")
+    clean_stops(merge_layouts(load_stops(spark, tables_dir), landed, delivered)).write.parquet(f"{out}/stops")
+    stops = spark.read.schema(stop_schema()).parquet(f"{out}/stops")
+    results = R.dashboard_results(condense_once(spark, stops))
+    paths = write_tables(results, f"{out}/results")
+    written = {name: spark.read.schema(results[name].schema).parquet(path) for name, path in paths.items()}
+    return reduce(DataFrame.unionByName, [R.as_measures(name, result) for name, result in written.items()])

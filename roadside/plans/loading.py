@@ -136,6 +136,24 @@ def read_raw_csv_files(spark: SparkSession, tables_dir: str, output_dir: str | N
     return records.filter("not broken").drop("broken", "malformed_record")
 
 
+def load_file_records(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> DataFrame:
+    """The accepted records of the delivered CSV files, typed and filled.
+
+    Broken and rejected records go to a new run folder in the quarantine with their
+    text unchanged. The accepted ones are kept as parsed in the work folder, since
+    later steps read them several times.
+    """
+    run_dir, parsed_dir = f"{quarantine_dir}/run={run_id()}", fresh_path(spark, "accepted_records")
+    records = _split_csv_files(spark, tables_dir, f"{run_dir}/records")
+    parsed = L.parse_landed(records.filter("not broken").drop("broken", "malformed_record"), keep_text=True)
+    L.rejected_rows(parsed).select(
+        "file_id", *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], "rejected_fields"
+    ).write.parquet(f"{run_dir}/rejected")
+    accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
+    accepted.write.parquet(parsed_dir)
+    return spark.read.schema(accepted.schema).parquet(parsed_dir)
+
+
 def build_stop_table(
     spark: SparkSession, tables_dir: str, table_dir: str | None = None,
     quarantine_dir: str | None = None, table: str | None = None,
@@ -159,17 +177,7 @@ def build_stop_table(
     append_once(conform_layout(read_table(spark, tables_dir, LEGACY_TABLE)), table, "first_layout")
     append_once(conform_layout(read_table(spark, tables_dir, CURRENT_TABLE)), table, "current_layout")
     if not files.exists(spark, f"{table_dir}/csv_files"):
-        run_dir = f"{quarantine_dir}/run={run_id()}"
-        records = _split_csv_files(spark, tables_dir, f"{run_dir}/records")
-        parsed = L.parse_landed(records.filter("not broken").drop("broken", "malformed_record"), keep_text=True)
-        L.rejected_rows(parsed).select(
-            "file_id", *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS], "rejected_fields"
-        ).write.parquet(f"{run_dir}/rejected")
-        # Numbering reads the rows several times, so they are kept as parsed.
-        parsed_dir = fresh_path(spark, "accepted_records")
-        accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
-        accepted.write.parquet(parsed_dir)
-        accepted = spark.read.schema(accepted.schema).parquet(parsed_dir)
+        accepted = load_file_records(spark, tables_dir, quarantine_dir)
         last = max_id(load_stops(spark, tables_dir))
         numbered = assign_ids(accepted, ["received_at", "file_id", "line_number"], last + 1)
         append_once(numbered, table, "csv_files")

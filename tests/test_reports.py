@@ -84,3 +84,20 @@ def test_dashboard_tables_equal_the_reports(spark, sf0001):
         written = spark_rows(spark.read.parquet(path))
         assert count == len(expected)
         assert_same_rows(written, expected, ordered=True)
+
+
+def test_dashboard_from_all_sources_equals_reports_on_its_clean_stops(spark, sf0001):
+    import os
+    import tempfile
+
+    from roadside.sources.stops import load_stops
+
+    out = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = spark_rows(D.refresh_dashboard_from_files(spark, sf0001, out))
+    stops = spark.read.parquet(os.path.join(out, os.listdir(out)[0], "stops")).persist()
+    assert stops.drop("id").distinct().count() == stops.count() > load_stops(spark, sf0001).drop("id").distinct().count() // 2
+    expected = []
+    for name, report in [("headline_metrics", R.headline_metrics), *R.REPORTS.items()]:
+        expected += spark_rows(R.as_measures(name, report(stops)))
+    stops.unpersist()
+    assert_same_rows(rows, expected)
