@@ -47,8 +47,8 @@ def repeat_stops_by_outcome(cleaned: DataFrame, within_days: int = 90) -> DataFr
     followed = days.select("day", "outcome", "n", *[
         (F.coalesce(F.sum(c).over(later), F.lit(0)) > 0).alias(name) for c, name in (("n", "again"), ("arrests", "arrested"))
     ])
-    latest = dated.agg(F.unix_date(F.max("stop_date")).alias("latest"))  # one row
-    judged = followed.join(F.broadcast(latest), F.col("day") <= F.col("latest") - within_days)
+    latest = dated.agg(F.unix_date(F.max("stop_date"))).scalar()
+    judged = followed.filter(F.col("day") <= latest - within_days)
     counts = judged.groupBy("outcome").agg(
         F.sum("n").alias("stops"),
         F.sum(F.when(F.col("again"), F.col("n")).otherwise(0)).alias("stopped_again"),
