@@ -23,6 +23,11 @@ def age_group(age: Column | str) -> Column:
     )
 
 
+def known_age_group(age: Column | str) -> Column:
+    """Age band label of a known age; NULL stays NULL."""
+    return F.when(_col(age).isNotNull(), age_group(age))
+
+
 def time_of_day(ts: Column | str) -> Column:
     """Part of the day from the hour; a NULL time falls to the afternoon label."""
     h = F.hour(_col(ts))

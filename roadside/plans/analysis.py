@@ -8,6 +8,7 @@ from roadside.operators import analysis as A
 from roadside.operators import vehicles as V
 from roadside.operators.cleaning import clean_stops
 from roadside.operators.cleaning import repeat_stops_by_outcome as repeat_stops
+from roadside.operators.disparity import adjusted_search_disparity as adjusted_disparity
 from roadside.schema import ADDED_COLUMNS, STOP_TYPES
 from roadside.sources.stops import (
     CURRENT_TABLE,
@@ -158,3 +159,7 @@ def request_vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_stops_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_stops(clean_stops(load_stops(spark, tables_dir)))
+
+
+def adjusted_search_disparity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adjusted_disparity(clean_stops(load_stops(spark, tables_dir)))

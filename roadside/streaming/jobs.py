@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,13 +15,14 @@ from roadside.functions import canonical_plate, count_true
 from roadside.functions.bands import epoch_micros, event_time
 from roadside.operators import condensed as C
 from roadside.operators import landing as L
+from roadside.operators import predict as P
 from roadside.operators import reports as R
 from roadside.operators.ids import assign_ids
-from roadside.operators.oracle_sql import plate_sql
-from roadside.schema import CSV_FIELDS, LANDING_KEYS, csv_text_schema, stop_schema
+from roadside.operators.oracle_sql import STOPS_CTE, plate_sql
+from roadside.schema import CSV_FIELDS, LANDING_KEYS, MATCH_KEYS, STOP_TYPES, csv_text_schema, stop_schema
 from roadside.session import fresh_path
 from roadside.sources import files
-from roadside.sources.stops import LANDED_TABLE, load_stops
+from roadside.sources.stops import LANDED_TABLE, REQUESTS_TABLE, load_stops
 from roadside.sources.tables import max_id
 from roadside.streaming import sinks
 
@@ -35,6 +36,8 @@ ALERT_WINDOW_MICROS = 24 * 3600 * 1_000_000
 ALERT_MIN_STOPS = 3
 # Buckets of file names in the output of stream_dedupe_csv_rows.
 FILE_BUCKETS = 32
+# Buckets of plates in the stops that stream_predict_outcomes knows.
+PLATE_BUCKETS = 32
 
 
 def landing_path(tables_dir: str) -> str:
@@ -380,6 +383,85 @@ def stream_dashboard_reports(
     return reduce(DataFrame.unionByName, newest)
 
 
+def _form_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """Submitted forms as a stream, with the fields that a prediction needs."""
+    fields = ", ".join(f"{c} {STOP_TYPES[c]}" for c in MATCH_KEYS)
+    reader = spark.readStream.schema(f"request_id bigint, submitted_at timestamp_ntz, {fields}")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).withColumn("driver_gender", P.form_gender("driver_gender"))
+
+
+def stream_predict_outcomes(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    source: str | None = None,
+    files_per_batch: int | None = None,
+    forms: str | None = None,
+    all_arrived: bool = True,
+) -> DataFrame:
+    """Answer each form once, from the stops that had arrived when it was submitted.
+
+    Forms and landed rows are two streams, each in order of arrival. A form waits until
+    a row has landed that was received after it, since only then are all rows before it
+    known; so how arrivals fall into batches changes no answer. With `all_arrived`,
+    the forms still waiting at the end are answered too. Pass False while more stops are
+    to come that were received before those forms.
+
+    Stops are kept as counts per match fields and time of arrival, in buckets by plate:
+    the stored ones once, then each batch's. A batch reads the buckets of its forms.
+    """
+    base = output_dir or fresh_path(spark, "stream_predict_outcomes")
+    known, clock, waiting = f"{base}/_known", f"{base}/_clock", f"{base}/_waiting"
+    answers, last_answers, checkpoint = f"{base}/answers", f"{base}/last_answers", f"{base}/_checkpoint"
+    bucket = F.pmod(F.xxhash64("vehicle_number"), F.lit(PLATE_BUCKETS)).cast("int")
+    answer_schema = "request_id long, match_count long, predicted_outcome string, predicted_violation string"
+
+    def remember(stops: DataFrame, received_at: Column, batch_id: int) -> None:
+        counts = P.count_known_stops(stops.dropna(subset=MATCH_KEYS), received_at).withColumn("bucket", bucket)
+        # Rebalancing splits large buckets and joins small ones by their size.
+        sinks.write_batch(counts.hint("rebalance", F.col("bucket")), known, batch_id, ["bucket"])
+
+    def answer(asked: DataFrame, folder: str, batch_id: int) -> None:
+        schema = ", ".join(f"{c} {STOP_TYPES[c]}" for c in [*MATCH_KEYS, "stop_outcome", "violation"])
+        stops = spark.read.schema(f"{schema}, received_at timestamp_ntz, stops long, batch long, bucket int").parquet(known)
+        buckets = F.broadcast(asked.select(bucket.alias("bucket")).distinct())  # at most PLATE_BUCKETS rows and NULL
+        stops = stops.filter(F.col("batch") <= batch_id).join(buckets, "bucket", "left_semi")
+        sinks.write_batch(P.predict_as_of(stops.drop("batch", "bucket"), asked), folder, batch_id)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.filter("landed is not null").select("landed.*")
+        arrived = batch.filter("form is not null").select("form.*")
+        remember(_accepted(landed), F.col("received_at"), batch_id)
+        newest = landed.select("received_at").unionByName(
+            sinks.read_latest(spark, clock, "received_at timestamp_ntz", before=batch_id)
+        ).agg(F.max("received_at").alias("received_at"))
+        sinks.write_batch(newest, clock, batch_id)
+        now = spark.read.schema("received_at timestamp_ntz").parquet(sinks.batch_folder(clock, batch_id)).first()[0]
+        earlier = [b for b in sinks.batch_ids(spark, waiting) if b < batch_id]
+        if earlier and earlier[-1] not in sinks.batch_ids(spark, last_answers):
+            arrived = arrived.unionByName(sinks.read_latest(spark, waiting, arrived.schema, before=batch_id))
+        ready = F.coalesce(F.col("submitted_at") < F.lit(now).cast("timestamp_ntz"), F.lit(False))
+        answer(arrived.filter(ready), answers, batch_id)
+        sinks.write_batch(arrived.filter(~ready), waiting, batch_id)
+
+    if STORED not in sinks.batch_ids(spark, known):
+        remember(load_stops(spark, tables_dir), F.lit(None).cast("timestamp_ntz"), STORED)
+    landed = landing_stream(spark, source or landing_path(tables_dir), files_per_batch)
+    submitted = _form_stream(spark, forms or os.path.join(tables_dir, f"{REQUESTS_TABLE}*.parquet"), files_per_batch)
+    both = landed.select(F.struct("*").alias("landed")).unionByName(
+        submitted.select(F.struct("*").alias("form")), allowMissingColumns=True
+    )
+    _run(both.writeStream.foreachBatch(take), checkpoint)
+    if all_arrived and sinks.batch_ids(spark, waiting):
+        last = sinks.batch_ids(spark, waiting)[-1]
+        answer(sinks.read_latest(spark, waiting, submitted.schema), last_answers, last)
+    return sinks.read_batches(spark, answers, answer_schema).unionByName(
+        sinks.read_batches(spark, last_answers, answer_schema)
+    )
+
+
 def repeat_alerts(events: DataFrame) -> DataFrame:
     """Rows whose plate has at least 3 stops in the 24 hours up to them.
 
@@ -521,3 +603,19 @@ c AS (SELECT a.vehicle, a.event_time,
              AS stops_in_24h
       FROM e a)
 SELECT vehicle, event_time, stops_in_24h FROM c WHERE stops_in_24h >= 3"""
+
+
+STREAM_PREDICT_OUTCOMES_SQL = _PARSED + "," + STOPS_CTE.removeprefix("WITH") + f""",
+k AS (SELECT {', '.join(MATCH_KEYS)}, stop_outcome, violation, CAST(NULL AS TIMESTAMP) AS received_at FROM stops
+      UNION ALL SELECT {', '.join(MATCH_KEYS)}, stop_outcome, violation, received_at FROM {_ACCEPTED}),
+r AS (SELECT * REPLACE (CASE driver_gender WHEN 'Male' THEN 'M' WHEN 'Female' THEN 'F' ELSE driver_gender END
+                        AS driver_gender) FROM prediction_requests),
+m AS (SELECT r.request_id, k.stop_outcome, k.violation FROM r JOIN k
+      ON (k.received_at IS NULL OR k.received_at <= r.submitted_at) AND {' AND '.join(f'r.{c} = k.{c}' for c in MATCH_KEYS)}),
+o AS (SELECT request_id, stop_outcome, row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, stop_outcome) AS n
+      FROM m WHERE stop_outcome IS NOT NULL GROUP BY request_id, stop_outcome),
+v AS (SELECT request_id, violation, row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, violation) AS n
+      FROM m WHERE violation IS NOT NULL GROUP BY request_id, violation)
+SELECT r.request_id, (SELECT count(*) FROM m WHERE m.request_id = r.request_id) AS match_count,
+       coalesce(o.stop_outcome, 'warning') AS predicted_outcome, coalesce(v.violation, 'speeding') AS predicted_violation
+FROM r LEFT JOIN o ON o.request_id = r.request_id AND o.n = 1 LEFT JOIN v ON v.request_id = r.request_id AND v.n = 1"""

@@ -157,6 +157,47 @@ def test_streamed_dashboard_equals_the_reports(spark, sf001, arrivals):
     assert_same_rows(spark_rows(got), expected)
 
 
+@pytest.mark.parametrize("forms_first", [True, False])
+def test_forms_are_answered_from_the_stops_of_their_time(spark, sf001, arrivals, forms_first):
+    arrived, weeks = arrivals
+    landing, submitted, out = (_scratch(spark, name) for name in ("landing-", "forms-", "answers-"))
+    requests = spark.read.parquet(os.path.join(sf001, "prediction_requests.parquet"))
+    middle = F.lit("2023-03-20").cast("timestamp_ntz")
+
+    def run(first, last, forms, all_arrived):
+        for i in range(first, last):
+            shutil.copytree(os.path.join(arrived, f"drop_{i:04d}.parquet"), os.path.join(landing, f"drop_{i:04d}.parquet"))
+        if forms is not None:
+            forms.coalesce(1).write.mode("append").parquet(os.path.join(submitted, "forms.parquet"))
+        return S.stream_predict_outcomes(
+            spark, sf001, out, os.path.join(landing, "drop_*.parquet"), weeks // 3, os.path.join(submitted, "*.parquet"), all_arrived
+        )
+
+    early, late = requests.filter(F.col("submitted_at") < middle), requests.filter(F.col("submitted_at") >= middle)
+    # Forms come long before the stops of their time in one case, and long after them in the other.
+    run(0, 1 if forms_first else weeks - 1, early, False)
+    answered = spark_rows(run(1 if forms_first else weeks - 1, weeks, late, False))
+    expected = duck_rows(sf001, S.STREAM_PREDICT_OUTCOMES_SQL)
+    assert 0 < len(answered) < len(expected) and set(answered) <= set(expected)
+    assert_same_rows(spark_rows(run(0, 0, None, True)), expected)
+    assert_same_rows(spark_rows(run(0, 0, None, True)), expected)
+
+
+def test_answers_without_landed_rows_are_those_of_the_predictor(spark, odd_dir):
+    from roadside.operators.predict import PREDICT_STOP_OUTCOMES_SQL
+    from roadside.sources.stops import load_landed
+
+    landing = os.path.join(_scratch(spark, "landing-"), "empty.parquet")
+    load_landed(spark, odd_dir).limit(0).write.parquet(landing)
+    assert_same_rows(spark_rows(S.stream_predict_outcomes(spark, odd_dir, source=landing)), duck_rows(odd_dir, PREDICT_STOP_OUTCOMES_SQL))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_streamed_answers_match_reference_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(spark_rows(S.stream_predict_outcomes(spark, folder)), duck_rows(folder, S.STREAM_PREDICT_OUTCOMES_SQL))
+
+
 def test_replayed_batch_is_written_once(spark):
     from roadside.streaming import sinks
 
