@@ -219,6 +219,17 @@ def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     assert {r.page_id: r.text for r in found}[4] == ""
 
 
+def test_copies_are_compared_with_the_pages_around_them(spark):
+    page = "<div>Site</div><p>{}</p><p>{}</p><div>Imprint</div>"
+    long = "A long paragraph that both versions of the page have. " * 3
+    rows = [("/a", page.format("one", "two"))] * 3 + [
+        ("/b", page.format("three", "four")), ("/c?v=1", page.format(long, "old")), ("/c?v=2", page.format(long, "new")),
+    ]
+    rows = [(i, f"http://a.org{path}", html) for i, (path, html) in enumerate(rows)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert [r.text for r in sorted(found)] == ["one two"] * 3 + ["three four", f"{long}old", f"{long}new"]
+
+
 @pytest.mark.parametrize("page,text", [
     ("<main><div class='post comments-open'><p>kept</p></div></main>", "kept"),
     ("<article><div class='article-header'><h1>title</h1></div><p>kept</p></article>", "title kept"),
