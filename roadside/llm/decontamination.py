@@ -3,7 +3,8 @@
 Of the k-gram hashes in every window of words only the smallest is a
 fingerprint. Equal windows have equal fingerprints, so joining the fingerprints
 of documents and benchmark items misses no shared window; each match is then
-extended to the windows around it and compared word by word.
+extended to the windows around it and compared word by word. Documents meet the
+distinct windows of the benchmark, so a phrase that many items hold costs no more.
 """
 
 from __future__ import annotations
@@ -132,32 +133,31 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     keyed = stored(
         documents.select("doc_id", text_key().alias("text_key"), summary.alias("s")).select("doc_id", "text_key", "s.*")
     )
-    candidates = keyed.select("text_key", F.inline("prints"))
-
-    def shared_windows(size: int) -> DataFrame:
-        """Each match extended to the equal windows around it."""
-        before = size - min(gram, size)  # words of the context before the fingerprint
-        items_there = item_prints(size).select("item_id", "gram_hash", F.col("context").alias("item_context"))
-        equal = F.filter(
-            F.sequence(F.lit(0), F.lit(before)),
-            lambda start: F.slice("context", start + 1, size) == F.slice("item_context", start + 1, size),
-        )
-        matches = candidates.filter(F.col("window") == size).join(items_there, "gram_hash")
-        return matches.select("text_key", "item_id", "at", F.explode(equal).alias("start")).select(
-            "text_key", "item_id", (F.col("at") - before + F.col("start")).alias("first"), F.lit(size).alias("size")
-        )
-
     if not sizes:
         return keyed.drop("prints").withColumns(
             {"n_hit": F.lit(0).cast("long"), "items": F.array().cast("array<string>")}
         )
 
-    hits = reduce(DataFrame.unionByName, map(shared_windows, sizes)).distinct()
+    def windows(prints: DataFrame, owner: str) -> DataFrame:
+        """The windows around each fingerprint: `first`, the place of their first word, and `words`."""
+        before = F.col("window") - F.least("window", F.lit(gram))  # words of the context before the fingerprint
+        around = F.transform(F.sequence(F.lit(0), before), lambda start: F.struct(
+            (F.col("at") - before + start).alias("first"), F.slice("context", start + 1, F.col("window")).alias("words")
+        ))
+        return prints.select(owner, F.inline(around))
+
+    prints = reduce(DataFrame.unionByName, [item_prints(size).withColumn("window", F.lit(size)) for size in sizes])
+    item_windows = stored(windows(prints, "item_id").select("item_id", "words").distinct())
+    shared_prints = keyed.select("text_key", F.inline("prints")).join(
+        prints.select("window", "gram_hash").distinct(), ["window", "gram_hash"], "left_semi"
+    )
+    hits = stored(windows(shared_prints, "text_key").join(item_windows.select("words").distinct(), "words").distinct())
     earlier = Window.partitionBy("text_key").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
-    spans = hits.select("text_key", "first", (F.col("first") + F.col("size")).alias("end")).distinct()
+    spans = hits.select("text_key", "first", (F.col("first") + F.size("words")).alias("end"))
     covered = spans.withColumn("from", F.greatest("first", F.coalesce(F.max("end").over(earlier), "first")))
     n_hit = covered.groupBy("text_key").agg(F.sum(F.greatest(F.col("end") - F.col("from"), F.lit(0))).alias("n_hit"))
-    listed = hits.groupBy("text_key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    owners = hits.select("text_key", "words").distinct().join(item_windows, "words")
+    listed = owners.groupBy("text_key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     found = keyed.drop("prints").join(n_hit.join(listed, "text_key"), "text_key", "left")
     return found.withColumns(
         {"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "items": F.coalesce("items", F.array().cast("array<string>"))}

@@ -109,6 +109,15 @@ def test_overlaps_equal_brute_force_with_short_items(spark, documents):
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in found) == expected
 
 
+def test_documents_meet_a_phrase_of_many_items_once(spark):
+    opening = "which of the following answers is the right one here"  # 10 words
+    items = spark.createDataFrame([(i, f"{opening} number {i}") for i in range(300)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {opening}"), (2, f"{opening} number 7 {opening}"), (3, opening[6:])], "doc_id long, text string")
+    found = {r.doc_id: r for r in find_overlaps(docs, items).collect()}
+    assert [found[i].n_hit for i in (1, 2, 3)] == [10, 22, 0]
+    assert [len(found[i]["items"]) for i in (1, 2, 3)] == [300, 300, 0]
+
+
 def test_short_benchmark_items_reject_no_document(spark):
     long_item = "one two three four five six seven eight nine ten"
     rows = [(1, "yes it is the one"), (2, f"so {long_item} eleven"), (3, None)]
