@@ -55,3 +55,10 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
     plan = plan_text(dashboard.top_searched_vehicles(spark, sf001))
     assert plan.count("HashAggregate") >= 2
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [prediction.backoff_predict_outcomes, prediction.predict_stop_outcomes], ids=["backoff", "predict"]
+)
+def test_forms_and_stops_are_never_broadcast(spark, sf0001, job):
+    assert "BroadcastHashJoin" not in plan_text(job(spark, sf0001))
