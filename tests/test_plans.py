@@ -62,3 +62,9 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
 )
 def test_forms_and_stops_are_never_broadcast(spark, sf0001, job):
     assert "BroadcastHashJoin" not in plan_text(job(spark, sf0001))
+
+
+def test_matching_stops_of_one_form_spread_over_tasks(spark, sf0001):
+    plan = plan_text(prediction.matching_stops(spark, sf0001))
+    assert "BroadcastHashJoin" not in plan
+    assert re.search(r"hashpartitioning\([^)]*_part", plan)
