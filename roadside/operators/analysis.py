@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadside.functions import count_true, pct, pct_units, time_of_day
 from roadside.functions.text import country_key, strip_space
+from roadside.operators.copies import together
 from roadside.operators.oracle_sql import (
     STOPS_CTE,
     TIME_OF_DAY_SQL,
@@ -384,7 +385,7 @@ def duplicate_stop_rows(stops: DataFrame) -> DataFrame:
     """Sets of stops equal in all 16 columns but id (NULL equals NULL)."""
     others = [c for c in STOP_COLUMN_NAMES if c != "id"]
     return (
-        stops.groupBy(*others)
+        together(stops, others).groupBy(*others)
         .agg(
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),

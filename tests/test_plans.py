@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from roadside.operators.analysis import duplicate_stop_rows
+from roadside.operators.copies import together
 from roadside.plans import analysis, approximate, dashboard, prediction
+from roadside.sources.stops import load_stops
 
 MODULES = [dashboard, analysis, prediction, approximate]
 SKIP = {"dashboard_reports"}  # writes tables; its reports are covered one by one
@@ -68,3 +71,11 @@ def test_matching_stops_of_one_form_spread_over_tasks(spark, sf0001):
     plan = plan_text(prediction.matching_stops(spark, sf0001))
     assert "BroadcastHashJoin" not in plan
     assert re.search(r"hashpartitioning\([^)]*_part", plan)
+
+
+def test_wide_stops_are_grouped_after_the_shuffle_only(spark, sf0001):
+    stops = load_stops(spark, sf0001)
+    for grouped in (duplicate_stop_rows(stops),):
+        _, before_shuffle = plan_text(grouped).split("Exchange hashpartitioning")
+        assert "Aggregate" not in before_shuffle
+    assert together(stops, ["id"], rows_per_task=50).rdd.getNumPartitions() >= stops.count() / 50
