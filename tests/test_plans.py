@@ -9,6 +9,7 @@ import pytest
 
 from roadside.operators.analysis import duplicate_stop_rows
 from roadside.operators.copies import together
+from roadside.operators.predict import match_table
 from roadside.plans import analysis, approximate, dashboard, prediction
 from roadside.sources.stops import load_stops
 
@@ -73,6 +74,11 @@ def test_matching_stops_of_one_form_spread_over_tasks(spark, sf0001):
     assert re.search(r"hashpartitioning\([^)]*_part", plan)
 
 
+def test_past_stops_are_shuffled_once_to_be_counted(spark, sf0001):
+    plan = plan_text(match_table(load_stops(spark, sf0001)))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
 def test_wide_stops_are_grouped_after_the_shuffle_only(spark, sf0001):
     stops = load_stops(spark, sf0001)
     for grouped in (duplicate_stop_rows(stops),):
