@@ -8,6 +8,7 @@ import re
 import pytest
 
 from roadside.operators.analysis import duplicate_stop_rows
+from roadside.operators.cleaning import clean_stops
 from roadside.operators.copies import together
 from roadside.operators.predict import match_table
 from roadside.plans import analysis, approximate, dashboard, prediction
@@ -81,7 +82,7 @@ def test_past_stops_are_shuffled_once_to_be_counted(spark, sf0001):
 
 def test_wide_stops_are_grouped_after_the_shuffle_only(spark, sf0001):
     stops = load_stops(spark, sf0001)
-    for grouped in (duplicate_stop_rows(stops),):
+    for grouped in (duplicate_stop_rows(stops), clean_stops(stops)):
         _, before_shuffle = plan_text(grouped).split("Exchange hashpartitioning")
         assert "Aggregate" not in before_shuffle
     assert together(stops, ["id"], rows_per_task=50).rdd.getNumPartitions() >= stops.count() / 50
