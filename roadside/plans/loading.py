@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import Counter
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ from roadside.sources.tables import add_columns, append_once, append_rows, creat
 
 LOAD_ORDER = ["received_at", "file_name", "line_number"]
 
+# Commits of one run of the resumable load, each of many deliveries if there are more.
+LOAD_COMMITS = 256
+
 
 def numbered_accepted_rows(accepted: DataFrame, after_id: int) -> DataFrame:
     """Accepted rows with consecutive ids after `after_id` in load order."""
@@ -293,12 +297,13 @@ def resume_stop_load(
     from a first id that the first run records, so they depend neither on
     where an earlier run stopped nor on stops stored since. Pending
     deliveries are written in one job into a fresh attempt folder (ignored
-    by readers, since its name starts with '_'), then each delivery's
-    folder is renamed into `deliveries/`; the rename is the delivery's
-    atomic commit and its presence is the record that it was committed. A
-    run stopped before a rename leaves that delivery uncommitted, and the
-    next run writes it again from scratch. `stop_after` stops a run after
-    that many commits, to rehearse interruptions.
+    by readers, since its name starts with '_'), dealt over at most
+    LOAD_COMMITS folders. Each folder is renamed into `deliveries/`; the
+    rename is the atomic commit of all deliveries in it, and the name of its
+    delivery in every row is the record that it was committed. A run stopped
+    before a rename leaves those deliveries uncommitted, and the next run
+    writes them again from scratch. `stop_after` stops a run after that many
+    commits, to rehearse interruptions.
     """
     table_dir = table_dir or fresh_path(spark, "resumable_stop_table")
     committed_dir = f"{table_dir}/deliveries"
@@ -309,24 +314,41 @@ def resume_stop_load(
         key = F.substring(
             F.sha2(F.concat_ws("|", "file_name", F.col("received_at").cast("string")), 256), 1, 32
         )
-        rows = rows.withColumn("delivery", key)
-        done = [f.split("=", 1)[1] for f in files.list_folders(spark, committed_dir)]
-        if done:
-            done_df = spark.createDataFrame([(d,) for d in done], "delivery string")
-            rows = rows.join(done_df, "delivery", "left_anti")
+        # A delivery always has the same part of the load, and a part's folders are numbered. So of
+        # two runs at the same time only one can commit it.
+        earlier = files.list_folders(spark, committed_dir)
+        numbers = Counter(name.removeprefix("delivery=").split("-")[0] for name in earlier)
+        part = F.pmod(F.xxhash64("loaded"), F.lit(LOAD_COMMITS)).cast("int")
+        number = F.array(*[F.lit(numbers[f"{i:03d}"]) for i in range(LOAD_COMMITS)])[part]
+        folder = F.format_string("%03d-%06d", part, number)
+        rows = rows.withColumn("loaded", key)
+        counted = accepted.select(key.alias("loaded")).select(folder.alias("delivery"))
+        if earlier:
+            rows = rows.join(_committed(spark, committed_dir).select("loaded").distinct(), "loaded", "left_anti")
         attempt = f"{table_dir}/_attempts/{uuid.uuid4().hex}"
-        counted = accepted.select(key.alias("delivery"))
-        write_partitioned(rows.select(*LOADED_COLUMNS, "delivery"), attempt, ["delivery"], counted=counted)
+        rows = rows.select(*LOADED_COLUMNS, "loaded", folder.alias("delivery"))
+        write_partitioned(rows, attempt, ["delivery"], counted=counted)
     finally:
         accepted.unpersist()
     commits = 0
-    for folder in sorted(files.list_folders(spark, attempt)):
-        if not folder.startswith("delivery="):
+    for name in sorted(files.list_folders(spark, attempt)):
+        if not name.startswith("delivery="):
             continue
         if stop_after is not None and commits >= stop_after:
-            raise LoadInterrupted(f"stopped after {commits} deliveries")
-        files.rename(spark, f"{attempt}/{folder}", f"{committed_dir}/{folder}")
+            raise LoadInterrupted(f"stopped after {commits} commits")
+        if not files.rename(spark, f"{attempt}/{name}", f"{committed_dir}/{name}"):
+            raise RuntimeError(f"another run has committed {name}; run again to load what it left")
         commits += 1
     if not files.exists(spark, committed_dir):
         return spark.createDataFrame([], stop_schema())
-    return spark.read.schema(stop_schema()).parquet(committed_dir).select(*LOADED_COLUMNS)
+    return _committed(spark, committed_dir).select(*LOADED_COLUMNS)
+
+
+def _committed(spark: SparkSession, committed_dir: str) -> DataFrame:
+    """The committed rows, with the delivery that each was `loaded` from.
+
+    Folders of tables begun when each delivery had its own are named by it.
+    """
+    schema = stop_schema().add("loaded", "string").add("delivery", "string")
+    rows = spark.read.schema(schema).parquet(committed_dir)
+    return rows.withColumn("loaded", F.coalesce("loaded", "delivery"))

@@ -16,7 +16,7 @@ from roadside.plans import storage as S
 from roadside.schema import LOADED_COLUMNS, STOP_COLUMN_NAMES, csv_text_schema
 from roadside.sources import tables
 from roadside.sources.csv import read_csv_text
-from roadside.sources.stops import conform_layout, load_stops, merge_layouts
+from roadside.sources.stops import conform_layout, load_landed, load_stops, merge_layouts
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -135,6 +135,20 @@ def test_resumed_load_equals_one_shot_load(spark, sf0001):
     assert_same_rows(spark_rows(again), expected)
 
 
+def test_resumed_load_commits_many_deliveries_together(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(LJ, "LOAD_COMMITS", 2)
+    landed = load_landed(spark, sf0001)
+    arrivals = sorted(r[0] for r in landed.select("received_at").distinct().collect())
+    first_days = landed.filter(F.col("received_at") < arrivals[len(arrivals) // 2])
+    table_dir = os.path.join(tempfile.mkdtemp(prefix="commits-", dir=spark.conf.get("spark.checkpoint.dir")), "t")
+    monkeypatch.setattr(LJ, "load_landed", lambda *_: first_days)
+    assert LJ.resume_stop_load(spark, sf0001, table_dir=table_dir).count() > 0
+    assert len(os.listdir(os.path.join(table_dir, "deliveries"))) <= 2
+    monkeypatch.setattr(LJ, "load_landed", lambda *_: landed)
+    later = LJ.resume_stop_load(spark, sf0001, table_dir=table_dir)
+    assert_same_rows(spark_rows(later), spark_rows(LJ.load_stop_csv(spark, sf0001)))
+
+
 def test_csv_files_read_as_text(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="csv-", dir=spark.conf.get("spark.checkpoint.dir"))
     landed = spark.read.parquet(os.path.join(sf0001, "stop_csv_drops.parquet")).limit(50)
