@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadside.functions.bands import known_age_group
+from roadside.operators import copies
 from roadside.operators.cleaning import CLEAN_STOP_TABLE_SQL
 from roadside.operators.oracle_sql import AGE_GROUP_SQL
 
@@ -35,7 +36,7 @@ def anonymous_stops(cleaned: DataFrame, min_vehicles: int = 10) -> DataFrame:
     )
     plates = Window.partitionBy(*PROFILE).orderBy(F.asc_nulls_last("vehicle_number"))
     profiles = (
-        stops.select(*PROFILE, "vehicle_number").distinct()
+        copies.together(stops.select(*PROFILE, "vehicle_number"), [*PROFILE, "vehicle_number"]).distinct()
         .withColumn("n", F.row_number().over(plates)).filter(F.col("n") <= min_vehicles)
         .groupBy(*PROFILE).agg(F.collect_list("vehicle_number").alias("plates"))
         .withColumn("level", F.lit(None).cast("int"))
