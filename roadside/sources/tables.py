@@ -72,21 +72,27 @@ def by_partition(
 
     A value with more than `records_per_file` rows is split over as many tasks as
     it needs. Rows are counted in `counted`, if given: the same rows, or at least
-    their partition columns, where they cost less to compute.
+    their partition columns, where they cost less to compute. There are several tasks
+    for each file that fills up, so that few of them meet in one task.
     """
     counts = (counted or df).groupBy(*partition_cols).agg(F.ceil(F.count(F.lit(1)) / records_per_file).alias("_files"))
     counts = counts.select("_files", *[F.col(c).alias(f"_of_{c}") for c in partition_cols])
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partition_cols]
     files = df.join(counts, reduce(and_, same), "left")
     part = F.pmod(F.xxhash64(*df.columns), F.col("_files")).alias("_file")
-    return files.select(*df.columns, part).repartition(*partition_cols, "_file").drop("_file")
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, 4 * (counted or df).count() // records_per_file)
+    return files.select(*df.columns, part).repartition(tasks, *partition_cols, "_file").drop("_file")
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_cols: list[str], records_per_file: int = 5_000_000,
+    df: DataFrame, path: str, partition_cols: list[str], records_per_file: int = 1_000_000,
     counted: DataFrame | None = None,
 ) -> None:
-    """Write a new folder partitioned by `partition_cols`, with files sized by row count."""
+    """Write a new folder partitioned by `partition_cols`, with files sized by row count.
+
+    The rows of a file are sorted in one task, so they should fit into its memory.
+    """
     (
         by_partition(df, partition_cols, records_per_file, counted)
         .sortWithinPartitions(*partition_cols)

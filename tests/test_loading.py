@@ -303,6 +303,14 @@ def test_database_round_trip(spark, sf0001):
     assert back.rdd.getNumPartitions() > 1
 
 
+def test_files_of_a_partitioned_folder_get_tasks_by_their_rows(spark):
+    rows = spark.range(4000).withColumn("month", F.col("id") % 3)
+    dealt = tables.by_partition(rows, ["month"], records_per_file=100)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert dealt.rdd.getNumPartitions() == 160 and sizes < 700
+    assert_same_rows(spark_rows(dealt), spark_rows(rows))
+
+
 def test_partitioned_by_month_round_trip(spark, sf0001):
     folder = os.path.join(tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir")), "m")
     S.write_stops_partitioned_by_month(spark, sf0001, folder)
