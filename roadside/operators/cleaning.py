@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadside.functions import canonical_plate, count_true, country_key, pct
 from roadside.functions.bands import time_since_midnight
 from roadside.functions.text import strip_space
-from roadside.operators.copies import together
+from roadside.operators.copies import packed, together, unpacked
 from roadside.operators.oracle_sql import STOPS_CTE, country_key_sql, pct_sql, plate_sql, trim_sql
 from roadside.schema import STOP_COLUMN_NAMES
 
@@ -27,7 +27,9 @@ def clean_stops(stops: DataFrame) -> DataFrame:
         "stop_time": midnight + time_since_midnight("stop_time"),
     })
     others = [c for c in STOP_COLUMN_NAMES if c != "id"]
-    return together(cleaned, others).groupBy(*others).agg(F.min("id").alias("id")).select(*STOP_COLUMN_NAMES)
+    lines = together(cleaned.select("id", packed(cleaned, others).alias("stop")), ["stop"])
+    first = lines.groupBy("stop").agg(F.min("id").alias("id"))
+    return unpacked(first, "stop", cleaned.schema, others).select(*STOP_COLUMN_NAMES)
 
 
 def repeat_stops_by_outcome(cleaned: DataFrame, within_days: int = 90) -> DataFrame:

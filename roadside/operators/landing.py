@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadside.functions import count_true
 from roadside.functions.parsing import FIELD_RULES, is_missing, is_missing_trimmed, parse_date
 from roadside.functions.text import strip_space
+from roadside.operators.copies import packed, together, unpacked
 from roadside.operators.oracle_sql import trim_sql
 from roadside.schema import CSV_FIELDS, LANDING_KEYS, STOP_TYPES
 
@@ -165,11 +166,12 @@ def latest_versions(parsed: DataFrame, newest_by: tuple[str, ...] = ("received_a
     Copies of a line within one delivery are identical, so any of them is
     the version. The result still carries `rejected_fields`.
     """
-    fields = [c for c in parsed.columns if c not in ("file_name", "line_number")]
-    best = parsed.groupBy("file_name", "line_number").agg(
-        F.max_by(F.struct(*fields), F.struct(*newest_by)).alias("v")
-    )
-    return best.select("file_name", "line_number", *[F.col(f"v.{c}").alias(c) for c in fields])
+    keys = ["file_name", "line_number"]
+    fields = [c for c in parsed.columns if c not in (*keys, "rejected_fields")]
+    version = F.struct(packed(parsed, fields).alias("line"), "rejected_fields")
+    lines = together(parsed.select(*keys, F.struct(*newest_by).alias("newest"), version.alias("version")), keys)
+    best = lines.groupBy(*keys).agg(F.max_by("version", "newest").alias("v")).select(*keys, "v.*")
+    return unpacked(best, "line", parsed.schema, fields).select(*parsed.columns)
 
 
 def redelivery_corrections(landed: DataFrame) -> DataFrame:

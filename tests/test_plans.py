@@ -9,10 +9,11 @@ import pytest
 
 from roadside.operators.analysis import duplicate_stop_rows
 from roadside.operators.cleaning import clean_stops
-from roadside.operators.copies import together
+from roadside.operators.copies import packed, together, unpacked
+from roadside.operators.landing import latest_versions, parse_landed
 from roadside.operators.predict import match_table
 from roadside.plans import analysis, approximate, dashboard, prediction
-from roadside.sources.stops import load_stops
+from roadside.sources.stops import load_landed, load_stops
 
 MODULES = [dashboard, analysis, prediction, approximate]
 SKIP = {"dashboard_reports"}  # writes tables; its reports are covered one by one
@@ -86,3 +87,25 @@ def test_wide_stops_are_grouped_after_the_shuffle_only(spark, sf0001):
         _, before_shuffle = plan_text(grouped).split("Exchange hashpartitioning")
         assert "Aggregate" not in before_shuffle
     assert together(stops, ["id"], rows_per_task=50).rdd.getNumPartitions() >= stops.count() / 50
+
+
+def test_cleaned_stops_and_landed_versions_are_shuffled_as_packed_lines(spark, sf0001):
+    for grouped in (clean_stops(load_stops(spark, sf0001)), latest_versions(parse_landed(load_landed(spark, sf0001)))):
+        _, before_shuffle = plan_text(grouped).split("Exchange hashpartitioning")
+        assert "concat_ws" in before_shuffle
+        assert "Aggregate" not in before_shuffle
+
+
+def test_packed_values_come_back_unchanged(spark):
+    # Texts made up to hold the characters and marks that packing uses itself.
+    texts = ["", None, "\\N", "\\", "\t", "\\t", "\\b", "a\tb\\\tc\\\\", " x\n", "\\bN", "é"]
+    rows = [(i, a, b, i if a else None, bool(i % 2)) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    made = spark.createDataFrame(rows, "id long, a string, b string, n int, flag boolean").selectExpr(
+        "*", "date'2019-07-01' + n as day", "timestamp_ntz'2019-07-01 10:11:12.000345' as moment"
+    )
+    columns = made.columns[1:]
+    lines = made.select("id", packed(made, columns).alias("line"))
+    assert lines.select("line").distinct().count() == made.select(*columns).distinct().count()
+    back = unpacked(lines, "line", made.schema, columns)
+    assert back.dtypes == made.dtypes
+    assert sorted(back.collect()) == sorted(made.collect())
