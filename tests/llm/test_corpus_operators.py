@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadside.llm import quality
+from roadside.llm import near_duplicates, quality
 from roadside.llm.archive import derive_records, derived_records
 from roadside.llm.chats import format_reply_trees, linear_threads, read_learned, read_turns
 from roadside.llm.components import connected_components
@@ -81,6 +81,22 @@ def test_near_duplicates_equal_brute_force(documents, n, percent):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_edited_copies_are_told_apart_without_intersecting_sets(monkeypatch):
+    made, ids = random.Random(5), range(150)
+    edited = [set(range(400)) - {made.randrange(400) for _ in range(made.randrange(50))} for _ in ids]
+    sets = [np.array(sorted(s | {1000 * (i + 1)}), np.uint64) for i, s in enumerate(edited)]
+    group = list(ids)
+    for a, b in itertools.combinations(ids, 2):
+        if 100 * len(edited[a] & edited[b]) >= 90 * (len(edited[a] | edited[b]) + 2):
+            group = [group[a] if g == group[b] else g for g in group]
+    monkeypatch.setattr(near_duplicates.np, "intersect1d", None)
+    found = list(ids)
+    for a, b in near_duplicates.linked_sets(list(ids), sets, 90):
+        found = [found[a] if g == found[b] else g for g in found]
+    assert len(set(group)) > 1
+    assert {frozenset(i for i in ids if group[i] == g) for g in group} == {frozenset(i for i in ids if found[i] == g) for g in found}
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     near = a.replace("a59", "changed")
