@@ -41,7 +41,12 @@ def packed(rows: DataFrame, columns: list[str]) -> Column:
 
 
 def unpacked(rows: DataFrame, line: str, schema: StructType, columns: list[str]) -> DataFrame:
-    """The rows with the columns that were packed in `line`, of their types in `schema`, in its place."""
+    """The rows with the columns that were packed in `line`, of their types in `schema`, in its place.
+
+    The values come from an array with one element per line, which keeps later filters
+    on them above it. Worked back into the packed line, two such filters took Spark
+    gigabytes to plan.
+    """
     def value(at: int, name: str) -> Column:
         text = F.col("_values")[at]
         kind = schema[name].dataType
@@ -52,5 +57,5 @@ def unpacked(rows: DataFrame, line: str, schema: StructType, columns: list[str])
         return F.when(text != "\\N", whole).alias(name)
 
     others = [c for c in rows.columns if c != line]
-    split = rows.select(*others, F.split(line, "\t").alias("_values"))
+    split = rows.select(*others, F.explode(F.array(F.split(line, "\t"))).alias("_values"))
     return split.select(*others, *[value(i, c) for i, c in enumerate(columns)])

@@ -109,3 +109,12 @@ def test_packed_values_come_back_unchanged(spark):
     back = unpacked(lines, "line", made.schema, columns)
     assert back.dtypes == made.dtypes
     assert sorted(back.collect()) == sorted(made.collect())
+
+
+def test_filters_on_unpacked_values_are_not_worked_back_into_the_line(spark, sf0001):
+    stops = load_stops(spark, sf0001)
+    columns = ["vehicle_number", "stop_date"]
+    back = unpacked(stops.select("id", packed(stops, columns).alias("line")), "line", stops.schema, columns)
+    plan = plan_text(back.filter("vehicle_number is not null"))
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("concat_ws" in line for line in filters)
