stream_load_stop_csv: parse each batch once and shuffle its rows less

Symptom: a batch of landed rows was parsed by several stages at the same time, and its rows were grouped by all columns three times to number them.
Evidence: for 124,974 landed rows on three executors, two stages each read and parsed all of them, and three shuffles held the same grouped rows.
Fix: the rejected rows are written first, which parses and keeps the batch in one pass; the rows of each chunk of ids are counted on a few columns, not on the grouped rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 1087 s, shuffle 5.91 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 6.07 GB, longest task 64 -> 65 s, peak JVM execution memory of a task 369 -> 287 MB; at 6 GB of input CPU 9196 -> 5426 s, shuffle 37.14 -> 7.20 GB, spill 19.47 -> 0.00 GB, read 44.47 -> 36.49 GB, longest task 201 -> 203 s, peak JVM execution memory of a task 872 -> 185 MB; with hot keys, at 1 GB of input CPU 1826 -> 1137 s, shuffle 6.66 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 5.97 GB, longest task 67 -> 74 s, peak JVM execution memory of a task 537 -> 354 MB.

@@ -61,12 +61,10 @@ def assign_ids(
     *lead, last = order_by
     others = [f.name for f in df.schema.fields if f.name not in order_by and _orderable(f)]
     chunk_cols = [*lead, "_chunk"]
-    distinct = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_chunk", F.floor(F.col(last) / chunk_span))
-    )
-    totals = distinct.groupBy(*chunk_cols).agg(F.sum("_copies").alias("_chunk_rows"))
+    chunk = F.floor(F.col(last) / chunk_span).alias("_chunk")
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", chunk)
+    # Counted on the rows themselves: the distinct rows would be shuffled again for every use of the totals.
+    totals = df.groupBy(*lead, chunk).agg(F.count(F.lit(1)).alias("_chunk_rows"))
     totals = totals.withColumn("_span", _span(df, lead))
     earlier_chunks = Window.partitionBy("_span").orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     earlier_spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)

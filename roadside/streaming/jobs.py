@@ -312,13 +312,15 @@ def stream_load_stop_csv(
         start = spark.read.schema("first_id long").parquet(sinks.batch_folder(offsets, batch_id)).first()[0]
         parsed = L.parse_landed(batch, keep_text=True).persist()
         try:
-            accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
-            numbered = assign_ids(accepted, ["received_at", "file_name", "line_number"], start)
-            sinks.write_batch(numbered.select(*STREAM_LOAD_COLUMNS), table, batch_id)
+            # Written first: this parses every row once and keeps it. Numbering reads the rows in
+            # several stages at the same time, which would each parse what isn't kept yet.
             rejected = L.rejected_rows(parsed).select(
                 *LANDING_KEYS, *[F.col(f"raw_{c}").alias(c) for c in CSV_FIELDS]
             )
             sinks.write_batch(rejected, quarantine, batch_id)
+            accepted = L.accepted_rows(parsed.drop(*[f"raw_{c}" for c in CSV_FIELDS]))
+            numbered = assign_ids(accepted, ["received_at", "file_name", "line_number"], start)
+            sinks.write_batch(numbered.select(*STREAM_LOAD_COLUMNS), table, batch_id)
         finally:
             parsed.unpersist()
 

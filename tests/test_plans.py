@@ -10,6 +10,7 @@ import pytest
 from roadside.operators.analysis import duplicate_stop_rows
 from roadside.operators.cleaning import clean_stops
 from roadside.operators.copies import packed, together, unpacked
+from roadside.operators.ids import assign_ids
 from roadside.operators.landing import latest_versions, parse_landed
 from roadside.operators.predict import match_table
 from roadside.plans import analysis, approximate, dashboard, prediction
@@ -118,3 +119,9 @@ def test_filters_on_unpacked_values_are_not_worked_back_into_the_line(spark, sf0
     plan = plan_text(back.filter("vehicle_number is not null"))
     filters = [line for line in plan.splitlines() if "Filter " in line]
     assert filters and not any("concat_ws" in line for line in filters)
+
+
+def test_ids_shuffle_whole_rows_for_their_copies_only_once(spark):
+    lines = spark.createDataFrame([("f.csv", 1, "a")], "file_name string, line_number long, text string")
+    plan = plan_text(assign_ids(lines, ["file_name", "line_number"], 1))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*text#", plan)) <= 1

@@ -210,3 +210,15 @@ def test_replayed_batch_is_written_once(spark):
     got = sorted(r[0] for r in sinks.read_batches(spark, base, "x int").collect())
     assert got == [1, 2, 3]
     assert [r[0] for r in sinks.read_latest(spark, base, "x int").collect()] == [3]
+
+
+def test_stream_load_parses_a_batch_before_numbering_it(spark, sf0001, monkeypatch):
+    written, write = [], S.sinks.write_batch
+
+    def recorded(df, base, *args):
+        written.append(os.path.basename(base))
+        write(df, base, *args)
+
+    monkeypatch.setattr(S.sinks, "write_batch", recorded)
+    S.stream_load_stop_csv(spark, sf0001)
+    assert written == ["_offsets", "quarantine", "table"]
