resume_stop_load: move whole rows through two shuffles instead of four

Symptom: the load shuffled every row four times: to collapse copies, to number the rows, to spread copies again, and to write them by delivery.
Evidence: on 124,974 landed rows each of these shuffles wrote 11 MB, though few rows had copies; the rows were also parsed once to drop rejected ones and again for their values.
Fix: copies are collapsed and spread only where they crowd a chunk of ids; the row counts of output folders, one row per folder, are broadcast; parsed rows are kept before rejected ones are left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1739 -> 1057 s, shuffle 7.07 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.67 GB, longest task 78 -> 51 s, peak JVM execution memory of a task 369 -> 321 MB; at 6 GB of input CPU 8973 -> 4649 s, shuffle 44.75 -> 13.83 GB, spill 17.98 -> 0.00 GB, read 12.49 -> 16.02 GB, longest task 283 -> 149 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 1817 -> 1149 s, shuffle 7.98 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.60 GB, longest task 83 -> 57 s, peak JVM execution memory of a task 537 -> 388 MB.

@@ -2,22 +2,24 @@
 
 A global row_number() moves every row into one task. Instead:
 
-1. identical rows collapse into one row with its number of copies (partial
-   aggregation first, so a group of copies never meets in one task as rows);
-2. distinct rows are cut into chunks (the leading order columns plus ranges
-   of the last, numeric, order column); chunk totals get running offsets in
-   two levels: chunks within a span of the first order column (a day, if it is
-   a time), then the spans, so that one task sees one row per span only;
-3. inside a chunk, each distinct row's first id is the chunk offset plus the
-   copies of the rows before it;
-4. copies are expanded back in blocks, which are spread over tasks first, so a
-   large group of copies is written by many tasks.
+1. rows are cut into chunks (the leading order columns plus ranges of the
+   last, numeric, order column); chunk totals get running offsets in two
+   levels: chunks within a span of the first order column (a day, if it is a
+   time), then the spans, so that one task sees one row per span only;
+2. inside a chunk, each row's id is the chunk offset plus the rows before it.
+
+Only copies can make a chunk large. If they do, two more steps keep it in bounds:
+
+* before the numbering, identical rows collapse into one row with its number of
+  copies (partial aggregation first, so a group of copies never meets in one
+  task as rows);
+* after it, copies are expanded back in blocks, which are spread over tasks
+  first, so a large group of copies is written by many tasks.
 
 Rows equal in every column are interchangeable, so which copy receives which
 id does not matter; rows with equal order keys but different content are
 ordered by a hash of their other columns, which keeps the ids repeatable.
-Compared with numbering rows directly, this costs two more shuffles (of the
-distinct rows) and removes the one-task hot spot of a large group of copies.
+The two steps for copies cost two more shuffles of all distinct rows.
 """
 
 from __future__ import annotations
@@ -56,15 +58,20 @@ def assign_ids(
 ) -> DataFrame:
     """Add `id_col` = start, start + 1, ... in the order of `order_by`.
 
-    The last order column must be integral.
+    The last order column must be integral. Rows are counted right away, so rows that
+    are costly to compute should be persisted or stored.
     """
     *lead, last = order_by
     others = [f.name for f in df.schema.fields if f.name not in order_by and _orderable(f)]
     chunk_cols = [*lead, "_chunk"]
     chunk = F.floor(F.col(last) / chunk_span).alias("_chunk")
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", chunk)
-    # Counted on the rows themselves: the distinct rows would be shuffled again for every use of the totals.
     totals = df.groupBy(*lead, chunk).agg(F.count(F.lit(1)).alias("_chunk_rows"))
+    # Without copies, a chunk has about one row for each value of the last order column at most.
+    crowded = (totals.agg(F.max("_chunk_rows")).first()[0] or 0) > 2 * chunk_span
+    if crowded:
+        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", chunk)
+    else:
+        distinct = df.select("*", F.lit(1).cast("bigint").alias("_copies"), chunk)
     totals = totals.withColumn("_span", _span(df, lead))
     earlier_chunks = Window.partitionBy("_span").orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     earlier_spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,10 +88,12 @@ def assign_ids(
     before = Window.partitionBy(*chunk_cols).orderBy(last, tie).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    firsts = distinct.join(offsets, chunk_cols).withColumn(
-        "_first",
-        F.lit(start) + F.col("_offset") + F.coalesce(F.sum("_copies").over(before), F.lit(0)),
-    )
+    # Numbered before the join, which then finds the rows sorted.
+    numbered = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    firsts = numbered.join(offsets, chunk_cols).withColumn("_first", F.lit(start) + F.col("_offset") + F.col("_before"))
+    firsts = firsts.drop("_chunk", "_offset", "_before")
+    if not crowded:
+        return firsts.withColumn(id_col, F.col("_first").cast("bigint")).drop("_copies", "_first")
     # Copies are cut into blocks that spread over tasks before they are expanded.
     block = F.lit(copy_block).cast("long")
     blocks = firsts.withColumn(
@@ -94,5 +103,5 @@ def assign_ids(
     return (
         blocks.withColumn("_k", F.explode(F.sequence(F.col("_b") * block, last_in_block)))
         .withColumn(id_col, (F.col("_first") + F.col("_k")).cast("bigint"))
-        .drop("_copies", "_chunk", "_offset", "_first", "_b", "_k")
+        .drop("_copies", "_first", "_b", "_k")
     )

@@ -308,7 +308,9 @@ def resume_stop_load(
     table_dir = table_dir or fresh_path(spark, "resumable_stop_table")
     committed_dir = f"{table_dir}/deliveries"
     landed = load_landed(spark, tables_dir)
-    accepted = L.accepted_rows(L.parse_landed(landed)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept before rejected rows are left out: Spark would parse once to filter and once more for the values.
+    parsed = L.parse_landed(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = L.accepted_rows(parsed)
     try:
         rows = numbered_accepted_rows(accepted, _recorded_first_id(spark, tables_dir, table_dir) - 1)
         key = F.substring(
@@ -329,7 +331,7 @@ def resume_stop_load(
         rows = rows.select(*LOADED_COLUMNS, "loaded", folder.alias("delivery"))
         write_partitioned(rows, attempt, ["delivery"], counted=counted)
     finally:
-        accepted.unpersist()
+        parsed.unpersist()
     commits = 0
     for name in sorted(files.list_folders(spark, attempt)):
         if not name.startswith("delivery="):

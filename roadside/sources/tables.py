@@ -78,7 +78,8 @@ def by_partition(
     counts = (counted or df).groupBy(*partition_cols).agg(F.ceil(F.count(F.lit(1)) / records_per_file).alias("_files"))
     counts = counts.select("_files", *[F.col(c).alias(f"_of_{c}") for c in partition_cols])
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partition_cols]
-    files = df.join(counts, reduce(and_, same), "left")
+    # One row for each folder to write, which stay few however many rows there are.
+    files = df.join(F.broadcast(counts), reduce(and_, same), "left")
     part = F.pmod(F.xxhash64(*df.columns), F.col("_files")).alias("_file")
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(usual, 4 * (counted or df).count() // records_per_file)

@@ -358,13 +358,15 @@ def test_ids_with_a_hot_group_of_copies(spark):
     assert keys == sorted(keys)
 
 
-def test_ids_leave_out_rows_without_a_key_but_keep_their_numbers(spark):
+@pytest.mark.parametrize("chunk_span", [1, 1000])  # with 1, the copies crowd their chunk
+def test_ids_leave_out_rows_without_a_key_but_keep_their_numbers(spark, chunk_span):
     from roadside.operators.ids import assign_ids
 
     # Made-up rows: some lack a file name or line number, one line comes three times.
     rows = [(None, 1, "a"), ("f.csv", None, "b"), ("f.csv", 1, None), ("f.csv", 2, "c"), ("g.csv", 1, "d")]
     df = spark.createDataFrame(rows + [("f.csv", 2, "c")] * 2, "file_name string, line_number long, text string")
-    got = assign_ids(df, ["file_name", "line_number"], 1).select("id", "file_name", "line_number", "text").collect()
+    numbered = assign_ids(df, ["file_name", "line_number"], 1, chunk_span=chunk_span)
+    got = numbered.select("id", "file_name", "line_number", "text").collect()
     assert sorted(map(tuple, got)) == [
         (3, "f.csv", 1, None), (4, "f.csv", 2, "c"), (5, "f.csv", 2, "c"), (6, "f.csv", 2, "c"), (7, "g.csv", 1, "d"),
     ]

@@ -15,6 +15,7 @@ from roadside.operators.landing import latest_versions, parse_landed
 from roadside.operators.predict import match_table
 from roadside.plans import analysis, approximate, dashboard, prediction
 from roadside.sources.stops import load_landed, load_stops
+from roadside.sources.tables import by_partition
 
 MODULES = [dashboard, analysis, prediction, approximate]
 SKIP = {"dashboard_reports"}  # writes tables; its reports are covered one by one
@@ -121,7 +122,14 @@ def test_filters_on_unpacked_values_are_not_worked_back_into_the_line(spark, sf0
     assert filters and not any("concat_ws" in line for line in filters)
 
 
-def test_ids_shuffle_whole_rows_for_their_copies_only_once(spark):
-    lines = spark.createDataFrame([("f.csv", 1, "a")], "file_name string, line_number long, text string")
-    plan = plan_text(assign_ids(lines, ["file_name", "line_number"], 1))
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*text#", plan)) <= 1
+def test_ids_group_whole_rows_only_for_crowded_chunks_and_once(spark):
+    lines = spark.createDataFrame([("f.csv", 1, "a")] * 3, "file_name string, line_number long, text string")
+    for chunk_span, times in ((1000, 0), (1, 1)):
+        plan = plan_text(assign_ids(lines, ["file_name", "line_number"], 1, chunk_span=chunk_span))
+        assert len(re.findall(r"Exchange hashpartitioning\([^)]*text#", plan)) == times
+        assert len(re.findall(r"Exchange hashpartitioning\(_first#", plan)) == times
+
+
+def test_rows_for_partitioned_folders_are_shuffled_once(spark):
+    plan = plan_text(by_partition(spark.range(10).selectExpr("id", "id % 3 AS part"), ["part"], 1000))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
